@@ -38,6 +38,9 @@ GIFT_PRICES = {
     "fragrance": 300,
 }
 
+# Columns that are stored in their own table and copied into no record of outcomes.
+SECRET_COLUMNS = ("password_hash",)
+
 # The most that a decimal(8,2) balance holds.
 MAX_BALANCE_CENTS = 99_999_999
 
@@ -68,15 +71,15 @@ class Field:
 class Table:
     """A table's columns, its keys and the order in which its files are laid out.
 
-    ``serial`` is the column that counts upwards, ``unique`` the natural key that no two rows may
-    share, ``check`` a SQL condition that no row may make false, and ``editable`` the columns that
+    ``serial`` says that new rows get the next ``id``. ``unique`` is the natural key that no two rows
+    may share, ``check`` a SQL condition that no row may make false, and ``editable`` the columns that
     an edit may set.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ("id",)
-    serial: str | None = "id"
+    serial: bool = True
     unique: tuple[str, ...] = ()
     check: str | None = None
     editable: tuple[str, ...] = ()
@@ -156,7 +159,7 @@ STORED_TABLES = _by_name(
             Field("role_id", "int", default=str(MEMBER), references="roles"),
         ),
         key=("user_id", "server_id"),
-        serial=None,
+        serial=False,
         unique=("user_id", "server_id"),
         cluster_by=("server_id", "user_id"),
     ),
@@ -230,13 +233,13 @@ LOOKUP_TABLES = _by_name(
     Table(
         "roles",
         (Field("id", "int", required=True), Field("name"), Field("permissions", "array<string>")),
-        serial=None,
+        serial=False,
     ),
     Table(
         "gift_inventory",
         (Field("type", required=True), Field("price", "decimal(7,2)", required=True)),
         key=("type",),
-        serial=None,
+        serial=False,
     ),
 )
 LOOKUP_KEYS = {"roles": tuple(ROLES), "gift_inventory": tuple(GIFT_PRICES)}
@@ -254,7 +257,7 @@ REQUEST_LOGS = _by_name(
             Field("server_id", "bigint"),
         ),
         key=("seq",),
-        serial="seq",
+        serial=False,
     ),
     Table(
         "row_writes",
@@ -274,13 +277,8 @@ REQUEST_LOGS = _by_name(
             Field("sent_at", "timestamp"),
         ),
         key=("seq",),
-        serial="seq",
+        serial=False,
     ),
 )
 
 TABLES = STORED_TABLES | LOOKUP_TABLES | REQUEST_LOGS
-
-
-def serial_column(table: str) -> str | None:
-    """The column that counts upwards. The tables that jobs add for themselves count by seq."""
-    return TABLES[table].serial if table in TABLES else "seq"

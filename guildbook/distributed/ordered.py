@@ -82,7 +82,7 @@ class Slicing:
         """
         split = bool(self.cuts) or not self.by
         keys = [*self.by, "_slice"] if split else list(self.by)
-        rows = with_columns(frame, _slice=self._slice()) if split else frame
+        rows = with_columns(frame, _slice=self.slice_number()) if split else frame
         window = _window(keys, self.order, include_current)
         result = rows.selectExpr(
             "*", *(f"{how}({value}) {window} AS {name}" for name, (how, value) in totals.items())
@@ -99,7 +99,7 @@ class Slicing:
             ),
         )
 
-    def _slice(self) -> str:
+    def slice_number(self) -> str:
         """A binary search for the row among the cuts; -1 for the rows of ordinary groups."""
         group = _group_hash(self.by)
         position = f"array({group}, {', '.join(f'bigint({part})' for part in self.order)})"

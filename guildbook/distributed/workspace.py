@@ -11,13 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.functions.expressions import named
 
 TASK_ROWS_SETTING = "spark.guildbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_JOBS = 8
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -40,31 +41,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def write_measured(frame: DataFrame, path: str, /, **aggregates: str) -> dict[str, Any]:
-    """Write a new Parquet folder and return SQL aggregates taken over the rows on their way."""
-    if not aggregates:
-        frame.write.parquet(path)
-        return {}
-    observation = Observation()
-    frame.observe(observation, *named(**aggregates)).write.parquet(path)
-    return observation.get
-
-
-def measure(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a frame and return it with SQL aggregates that cost no further pass."""
-    path = scratch_folder(frame.sparkSession, "step")
-    figures = write_measured(frame, path, **aggregates)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path), figures
-
-
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, into the shared folder, and read it back from there.
 
     This cuts lineage and survives the loss of executors. It also helps the join that follows:
     Spark sees the true size, so it broadcasts only what is small, and it can split a hot key,
     which it cannot do while the other side of the join is an unfinished aggregation.
     """
-    return measure(frame)[0]
+    spark = spark or frame.sparkSession
+    path = scratch_folder(spark, "step")
+    frame.write.options(**_NO_MARKER).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def measure(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame, and return it together with the values of some aggregates."""
+    frame = materialize(frame)
+    return frame, aggregate(frame, **aggregates)
+
+
+def aggregate(frame: DataFrame, /, **aggregates: str) -> dict[str, Any]:
+    """The values of SQL aggregates over a whole frame."""
+    columns = (f"{sql} AS `{name}`" for name, sql in aggregates.items())
+    return frame.selectExpr(*columns).collect()[0].asDict()
 
 
 def concurrently(spark: SparkSession, *calls: tuple) -> list:

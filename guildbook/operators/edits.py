@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from guildbook.catalog import TABLES
+from guildbook.catalog import SECRET_COLUMNS, TABLES
 from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import named, with_columns
 from guildbook.functions.rules import listed
@@ -45,8 +45,9 @@ def apply_updates(
     rows = check_not_null(check_lengths(check_enums(rows, table), table), table, only_listed=True)
     rows = materialize(with_outcome(rows, SKIPPED_REASONS))
     accepted = rows.where("reason IS NULL")
+    outcomes = with_columns(rows, **{c: f"if(reason IS NULL, NULL, {c})" for c in editable})
     return Change(
-        with_columns(rows, **{c: f"if(reason IS NULL, NULL, {c})" for c in editable}),
+        outcomes.drop(*SECRET_COLUMNS),
         updated={table: materialize(_merge(snapshot[table], accepted, earlier, editable))},
         edits={table: accepted},
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from guildbook.catalog import TABLES
+from guildbook.catalog import SECRET_COLUMNS, TABLES
 from guildbook.distributed.ordered import running
 from guildbook.distributed.workspace import concurrently, materialize
 from guildbook.functions.expressions import with_columns
@@ -33,7 +33,7 @@ def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
     values = {}
     for field in TABLES[table].fields:
         default = f"CAST({field.default or 'NULL'} AS {field.type})"
-        if field.name not in present and field.name != TABLES[table].serial:
+        if field.name not in present and field.name != "id":
             values[field.name] = default
         elif field.default and "column_list" in present:
             values[field.name] = f"if({listed(field.name)}, {field.name}, {default})"
@@ -47,12 +47,12 @@ def assign_ids(snapshot: Snapshot, rows: DataFrame, needs: Mapping[str, str]) ->
     ``id`` is the first of them. The result is materialized, so an id never changes on a retry.
     """
     rows, *last_ids = concurrently(
-        snapshot.spark, (materialize, rows), *((snapshot.highest, table) for table in needs)
+        snapshot.spark, (materialize, rows), *((snapshot.last_id, table) for table in needs)
     )
     taken = {table: f"if(reason IS NULL, int({n}), 0)" for table, n in needs.items()}
     counted = running(rows, [], ["seq"], **{f"n_{t}": ("sum", n) for t, n in taken.items()})
     branches = " ".join(
-        f"WHEN {n} > 0 THEN {last_id or 0}L + n_{table} - {n} + 1"
+        f"WHEN {n} > 0 THEN {last_id}L + n_{table} - {n} + 1"
         for (table, n), last_id in zip(taken.items(), last_ids)
     )
     return materialize(counted.selectExpr(*rows.columns, f"CASE {branches} END AS id"))
@@ -77,7 +77,7 @@ def insert_rows(
         rows = check_unique_keys(rows, spec.unique, snapshot[table])
     rows = with_outcome(rows, skipped)
     rows = assign_ids(snapshot, rows, {table: "1"}) if spec.serial else materialize(rows)
-    return Change(rows.drop("password_hash"), inserted={table: rows.where("reason IS NULL")})
+    return Change(rows.drop(*SECRET_COLUMNS), inserted={table: rows.where("reason IS NULL")})
 
 
 def insert_users(snapshot: Snapshot, requests: DataFrame) -> Change:

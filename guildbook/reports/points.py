@@ -30,7 +30,7 @@ def user_balances(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def balances_above(
-    spark: SparkSession, source: Source, threshold: Decimal | int | str = 3000
+    spark: SparkSession, source: Source, threshold: Decimal | int | str = Decimal(3000)
 ) -> DataFrame:
     """The balance rows that hold strictly more than a threshold, with their owners."""
     return user_balances(spark, source).where(F.col("balance") > Decimal(str(threshold)))

@@ -21,15 +21,13 @@ from guildbook.sources.folders import Folder
 class TableFiles:
     """Where a table's rows lie.
 
-    The rows of each of the ``patches`` supersede all older rows with the same ``key``. ``highest``
-    is the greatest value of the table's serial column, where a write has observed it.
+    The rows of each of the ``patches`` supersede all older rows with the same ``key``.
     """
 
     ddl: str
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
-    highest: int | None = None
     n_appends: int = 0
     n_upserts: int = 0
 

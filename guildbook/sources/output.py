@@ -9,8 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.catalog import serial_column
-from guildbook.distributed.workspace import concurrently, scratch_folder, write_measured
+from guildbook.distributed.workspace import concurrently, scratch_folder
 from guildbook.sources.folders import Folder
 from guildbook.sources.manifest import Manifest, TableFiles
 from guildbook.sources.snapshot import Snapshot, Source
@@ -89,10 +88,8 @@ class Output:
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         path = self.folder / self.new_entry(name)
-        serial = serial_column(name)
-        figures = {"highest": f"max({serial})"} if serial in rows.columns else {}
-        ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return TableFiles(ddl, (path,), **write_measured(rows, path, **figures))
+        rows.write.parquet(path)
+        return TableFiles(", ".join(f"{column} {kind}" for column, kind in rows.dtypes), [path])
 
     def _append(self, name: str, rows: DataFrame, files: TableFiles | None) -> TableFiles:
         if files is None:
@@ -101,10 +98,8 @@ class Output:
         kept, merged = _due_for_merge(files.parts, files.n_appends + 1)
         if merged:
             rows = files.scan(self.spark, *merged).unionByName(rows)
-        added = self._write(name, rows)
-        highest = max((n for n in (files.highest, added.highest) if n is not None), default=None)
-        parts = [*kept, *added.parts]
-        return replace(files, parts=parts, highest=highest, n_appends=files.n_appends + 1)
+        parts = [*kept, *self._write(name, rows).parts]
+        return replace(files, parts=parts, n_appends=files.n_appends + 1)
 
     def _upsert(
         self, name: str, rows: DataFrame, key: tuple[str, ...], files: TableFiles | None

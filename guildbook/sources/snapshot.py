@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.catalog import serial_column
+from guildbook.distributed.workspace import aggregate
 from guildbook.sources.folders import Folder
 from guildbook.sources.manifest import Manifest, TableFiles, export_files
 from guildbook.sources.tables import seed_gifts, seed_roles
@@ -66,13 +66,14 @@ class Snapshot:
         snapshot._scans = {name: scan for name, scan in self._scans.items() if name not in files}
         return snapshot
 
-    def highest(self, name: str) -> int | None:
-        """The greatest serial number in a table; None if the table is empty or missing."""
-        if name in self.files and self.files[name].highest is not None:
-            return self.files[name].highest
-        if name not in self:
-            return None
-        return self[name].selectExpr(f"max({serial_column(name)})").collect()[0][0]
+    def last_id(self, name: str) -> int:
+        """A table's greatest id, 0 if it is empty. It lies in the latest append, if that has rows."""
+        files = self.files.get(name)
+        latest = [files.scan(self.spark, files.parts[-1])] if files and files.n_appends else []
+        for rows in (*latest, self[name]):
+            if (greatest := aggregate(rows, id="max(id)")["id"]) is not None:
+                return greatest
+        return 0
 
     def lookup(self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str):
         """Give each row columns of the stored row that it names; nulls if there is none.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from guildbook.distributed.workspace import scratch_folder, write_measured
+from guildbook.distributed.workspace import aggregate, materialize
 from guildbook.plans.steps import Step
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Source
@@ -49,11 +49,10 @@ def publish_each_batch(
         target = Output(spark, source, output)
         if number <= target.batches.get(name, -1):
             return
-        # Written out once, because handlers read a batch many times.
-        path = scratch_folder(spark, "batch")
-        extent = {"first": f"nvl(min({position}), 0)", "last": f"nvl(max({position}), 0)"}
-        extent = write_measured(rows.distinct() if distinct else rows, path, **extent)
-        handle(target, Batch(spark.read.schema(rows.schema).parquet(path), **extent))
+        # Handlers read a batch many times, and outside the stream's own restricted session.
+        rows = materialize(rows.distinct() if distinct else rows, spark)
+        extent = aggregate(rows, first=f"nvl(min({position}), 0)", last=f"nvl(max({position}), 0)")
+        handle(target, Batch(rows, **extent))
         target.batches[name] = number
         target.publish()
 

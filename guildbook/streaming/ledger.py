@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.distributed.ordered import Slicing
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import aggregate, materialize
 from guildbook.functions.expressions import named, union_all
 from guildbook.functions.points import total
 from guildbook.operators.validation import refuse
@@ -34,8 +34,10 @@ def settle_in_batches(
     def handle(target: Output, batch: Batch) -> None:
         snapshot = target.snapshot
         new_calls = step.unseen(snapshot, batch.rows, since=batch.first)
-        if (last_applied := snapshot.highest(step.outcomes)) is not None:
-            new_calls = refuse(new_calls, ("late_command", f"seq < {last_applied}"))
+        if step.outcomes in snapshot:
+            recent = snapshot[step.outcomes].where(f"seq >= {batch.first}")
+            applied = aggregate(recent, last=f"nvl(max(seq), {batch.first})")
+            new_calls = refuse(new_calls, ("late_command", f"seq < {applied['last']}"))
         change = step.apply(snapshot, new_calls)
         step.record(target, change, rewrite=False).append("balance_activity", change.activity)
 
