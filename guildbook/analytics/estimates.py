@@ -18,6 +18,8 @@ PERCENTILE_ACCURACY = 2000
 # With this many counters per expected heavy hitter, a count is off by under 5% of the threshold.
 COUNTERS_PER_HITTER = 60
 HITTER_MARGIN = 0.9
+# Every input partition yields a sketch. They are merged in two steps, first by this many tasks.
+SKETCH_MERGERS = 512
 
 
 def approx_active_posters(
@@ -76,8 +78,11 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.0
         Snapshot.open(spark, source)["messages_in_servers"]
         .selectExpr(fan_out("entity, entity_id", "'server', server_id", "'user', user_id"))
         .where("entity_id IS NOT NULL")
+        .selectExpr("*", f"spark_partition_id() % {SKETCH_MERGERS} AS merger")
+        .groupBy("entity", "merger")
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(entity_id, {counters})"))
         .groupBy("entity")
-        .agg(*named(n_all="count(*)", top=f"approx_top_k(entity_id, {k}, {counters})"))
+        .agg(*named(n_all="sum(n)", top=f"approx_top_k_estimate(approx_top_k_combine(sketch), {k})"))
         .selectExpr("entity", "n_all", "inline(top) AS (entity_id, n_messages)")
         .where(f"n_messages >= {HITTER_MARGIN * share}D * n_all")
         .drop("n_all")

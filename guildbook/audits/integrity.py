@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import STORED_TABLES
+from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import fan_out, named, union_all
 from guildbook.functions.points import as_total, gift_price, total
 from guildbook.operators.references import REFERRING_TABLES, mark_broken, missing_ids, orphans
+from guildbook.operators.validation import check_columns
 from guildbook.sources.output import publish_table
 from guildbook.sources.snapshot import Snapshot, Source
 
+_FAULTS = ("invalid_enum", "too_long", "not_null", "check_violation")
+
 
 def check_foreign_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check all nineteen references and publish the rows that break one as ``orphans``.
@@ -30,6 +34,18 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     return sizes.join(failures, ["table_name", "column_name"], "left").fillna(0)
 
 
+def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """For each table, how many stored rows break a constraint other than a reference.
+
+    Parquet enforces none of them, so this vouches for an export or for another program's output.
+    A row counts under its first fault. ``n_duplicate_key`` counts the surplus rows of every key.
+    """
+    snapshot = Snapshot.open(spark, source)
+    counts = union_all(_faults(snapshot, table) for table in STORED_TABLES)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts.columns if name != "table_name"}
+    return counts.groupBy("table_name").agg(*named(**sums))
+
+
 def audit_one_way_friends(spark: SparkSession, source: Source) -> DataFrame:
     """Friendships stored in one direction only. One is repairable if both users exist."""
     snapshot = Snapshot.open(spark, source)
@@ -80,6 +96,33 @@ def reconcile_balances(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def audit_lost_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Points that each user has sent to nobody, or to users without a balance row.
+
+    The service debits and logs such a transfer but credits no one, so these are owed a refund.
+    """
+    snapshot = Snapshot.open(spark, source)
+    holders = materialize(snapshot["points_balance"].selectExpr("user_id AS receiver_id").distinct())
+    return (
+        snapshot["points_transactions"]
+        .where("sender_id IS NOT NULL")
+        .join(holders, "receiver_id", "left_anti")
+        .groupBy(*named(user_id="sender_id"))
+        .agg(*named(n_transfers="count(*)", points_lost=total("amount_sent"), last_id="max(id)"))
+    )
+
+
+def _faults(snapshot: Snapshot, table: str) -> DataFrame:
+    """One row with a table's counts of bad values, and one for each of its keys."""
+    spec = STORED_TABLES[table]
+    by_reason = {f"n_{reason}": f"count_if(reason = '{reason}')" for reason in _FAULTS}
+    counts = [check_columns(snapshot[table], table).agg(*named(n_rows="count(*)", **by_reason))]
+    for key in dict.fromkeys([spec.key, spec.unique or spec.key]):
+        copies = snapshot[table].groupBy(*key).count()
+        counts.append(copies.selectExpr("sum(count - 1) AS n_duplicate_key"))
+    return union_all(counts).selectExpr(f"'{table}' AS table_name", "*")
+
+
 def _reference_sizes(snapshot: Snapshot, table: str) -> DataFrame:
     """A table's row count and null count for each of its references, from one scan."""
     columns = [field.name for field in STORED_TABLES[table].references]

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import TABLES, Field
-from guildbook.functions.expressions import fan_out, named, one_of, union_all
+from guildbook.functions.expressions import literal, named, one_of, union_all, with_columns
+from guildbook.functions.points import gift_price, storable
 from guildbook.functions.rules import cut_to_fit, listed, too_long, unknown_label
+from guildbook.operators.validation import refuse
 from guildbook.sources.output import publish_table
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -17,6 +19,7 @@ _INSERTS = {
     "dm": "messages_in_dms",
 }
 _EDITS = {"edit_user": "users", "edit_server": "servers", "edit_message": "messages_in_servers"}
+_CALLS = ("open", "transfer", "gift", "friend", "delete")
 _JOIN_NAMES = ("username", "server_name")
 
 
@@ -32,10 +35,13 @@ def check_column_rules(spark: SparkSession, source: Source, output: str | None =
         if field.name in TABLES["row_writes"].columns
         and (field.required or field.max_length or field.labels)
     }
-    findings = (f"'{name}', {_violation(field)}" for name, field in fields.items())
+    reasons = f"array({', '.join(map(_violation, fields.values()))}) AS reasons"
+    findings = f"inline(arrays_zip({literal(tuple(fields))}, reasons)) AS (column_name, reason)"
     violations = (
         Snapshot.open(spark, source)["row_writes"]
-        .selectExpr("seq", "kind", fan_out("column_name, reason", *findings))
+        .selectExpr("seq", "kind", reasons)
+        .where("array_max(reasons) IS NOT NULL")
+        .selectExpr("seq", "kind", findings)
         .where("reason IS NOT NULL")
         .select("seq", "column_name", "kind", "reason")
         .distinct()
@@ -49,6 +55,29 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_contested_names(snapshot, kind) for kind in ("signup", "new_server"))
 
 
+def check_call_arguments(spark: SparkSession, source: Source) -> DataFrame:
+    """Pending calls whose arguments are wrong whatever the tables hold, which points to a client.
+
+    Besides the reasons for which a call is bound to fail, ``problem`` may be ``unknown_kind``, for
+    a call that no job will take, or ``rounded``, for an amount finer than cents.
+    """
+    pays = "kind IN ('open', 'transfer')"
+    calls = Snapshot.open(spark, source)["procedure_calls"]
+    judged = refuse(
+        with_columns(calls, points=storable("amount")),
+        ("unknown_kind", f"NOT {one_of('kind', _CALLS)}"),
+        ("not_null", f"{pays} AND amount IS NULL"),
+        ("numeric_overflow", f"{pays} AND points IS NULL"),
+        ("non_positive_amount", "kind = 'transfer' AND points <= 0"),
+        ("rounded", f"{pays} AND points <> amount"),
+        ("no_such_gift", "kind = 'gift' AND gift_type IS NULL"),
+        ("invalid_enum", f"kind = 'gift' AND {gift_price()} IS NULL"),
+        ("self_friend", "kind = 'friend' AND user_id = other_id"),
+        ("not_null", "kind = 'friend' AND (user_id IS NULL OR other_id IS NULL)"),
+    )
+    return judged.where("reason IS NOT NULL").selectExpr("seq", "kind", "reason problem").distinct()
+
+
 def _violation(field: Field) -> str:
     """The reason why a request's value for the column is bad; null if it is fine."""
 

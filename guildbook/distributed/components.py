@@ -88,7 +88,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
     nodes = list(parent)
     leaders = [root(node) for node in nodes]
     yield pa.record_batch(

@@ -1,21 +1,24 @@
-"""Running totals and top-k lists in which no task has to hold a whole group."""
+"""Row numbers, running totals and top-k lists for which no task has to hold a whole group."""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import named, one_of, with_columns
 
 MAX_SLICES = 4096
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 SMALLEST_GROUP_TO_SPLIT = 10_000
+# Spark's increasing ids hold a row's place in this many low bits, and its partition above them.
+_PLACE_BITS = 33
 
 _CARRY_OVER = {
     "sum": "coalesce({inside}, 0) + coalesce({carried}, 0)",
@@ -33,6 +36,31 @@ def top_k(frame: DataFrame, by: Sequence[str], order: str, k: int, rank: str = "
     return frame.selectExpr("*", number).where(f"{rank} <= {int(k)}")
 
 
+def number_rows(frame: DataFrame, series: str, order: Sequence[str]) -> DataFrame:
+    """Add ``number``: 0, 1, 2 and so on along the unique key ``order``, within each series.
+
+    ``series`` is an integer expression with a handful of values, null for rows that get no number.
+    Ranges of the order are sorted side by side and materialized; only their sizes are collected.
+    """
+    ranges = with_columns(frame, _series=series).repartitionByRange(*order)
+    placed = materialize(
+        ranges.sortWithinPartitions("_series", *order).selectExpr(
+            "*", "monotonically_increasing_id() AS _place"
+        )
+    )
+    partition = f"int(shiftright(_place, {_PLACE_BITS}))"
+    runs = placed.where("_series IS NOT NULL").groupBy("_series", *named(partition=partition))
+    shifts, counted = defaultdict(list), Counter()
+    for key, at, first, size in sorted(runs.agg(*named(first="min(_place)", n="count(*)")).collect()):
+        shifts[key] += [None] * (at - len(shifts[key])) + [counted[key] - first]
+        counted[key] += size
+    shift = (
+        f"if(_series = {key}, get({_array(values, 'bigint')}, {partition}), NULL)"
+        for key, values in shifts.items()
+    )
+    return placed.selectExpr(*frame.columns, f"_place + coalesce({', '.join([*shift, 'NULL'])}) number")
+
+
 @dataclass(frozen=True)
 class Slicing:
     """A way to cut the hot groups of a frame into consecutive slices of similar size.
@@ -103,7 +131,7 @@ class Slicing:
         """A binary search for the row among the cuts; -1 for the rows of ordinary groups."""
         group = _group_hash(self.by)
         position = f"array({group}, {', '.join(f'bigint({part})' for part in self.order)})"
-        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>')"
+        cuts = _array(self.cuts, "array<bigint>")
         steps = ", ".join(str(1 << bit) for bit in range(len(self.cuts).bit_length(), -1, -1))
         search = f"""aggregate(array({steps}), 0, (passed, step) ->
             if(get({cuts}, passed + step - 1) <= {position}, passed + step, passed))"""
@@ -132,6 +160,11 @@ def running(frame: DataFrame, by: Sequence[str], order: Sequence[str], **totals)
     return Slicing.of(frame, by, order).running(frame, **totals)
 
 
+def _array(values: Sequence, element_type: str) -> str:
+    """A constant array of integers. As JSON, even a long one is a single node in the plan."""
+    return f"from_json('{json.dumps(values)}', 'array<{element_type}>')"
+
+
 def _group_hash(by: Sequence[str]) -> str:
     return f"xxhash64({', '.join(by)})" if by else "0L"
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from guildbook.distributed.ordered import top_k
 from guildbook.distributed.workspace import materialize, measure
-from guildbook.functions.expressions import literal, named, one_of, union_all
+from guildbook.functions.expressions import literal, named, one_of, union_all, with_columns
 
 SMALLEST_HUB = 256
 MAX_HUBS = 1024
@@ -27,6 +27,7 @@ MAX_HUBS = 1024
 DEEPENING = 8
 DEEPEST_SHORTLIST = 1000
 _WORD = 64
+_PAIR = ("item", "other", "size", "other_size")
 
 
 def best_matches(
@@ -47,30 +48,39 @@ def best_matches(
     largest = sizes.orderBy(["count", "group_id"], ascending=False).limit(MAX_HUBS).collect()
     hubs = tuple(row.group_id for row in largest)
     ordinary = members.where(f"NOT {one_of('group_id', hubs)}")
-    pairs = (
-        ordinary.join(ordinary.selectExpr("item AS other", "group_id"), "group_id")
-        .where("item <> other")
-        .groupBy("item", "other")
-        .agg(*named(n_shared="count(*)"))
-    )
-    pairs = _without(pairs, excluded)
+    score = "n_shared / (size + other_size - n_shared)" if jaccard else "n_shared"
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_k(with_columns(pairs, score=score), ["item"], "score DESC, other", k)
+
     if hubs or jaccard:
         profiles = materialize(_profiles(members, hubs))
-        others = profiles.selectExpr("item AS other", "size AS other_size", "mask AS other_mask")
-        pairs = pairs.join(others, "other").join(profiles, "item")
-        pairs = pairs.selectExpr(
-            "item", "other", "size", "other_size", f"n_shared + {_shared_hubs(hubs)} AS n_shared"
-        )
+        ordinary = ordinary.join(profiles, "item")
+    else:
+        ordinary = with_columns(ordinary, size="0L", mask="array(0L)")
+    matches = best(_without(_pairs_in_groups(ordinary, hubs), excluded))
     if hubs:
         order = "other_size, other" if jaccard else "other"
-        pairs = (
-            union_all([pairs, *_matches_in_hubs(profiles, hubs, k, order, excluded)])
-            .groupBy("item", "other", "size", "other_size")
+        matches = best(
+            union_all([matches, *_matches_in_hubs(profiles, hubs, k, order, excluded)])
+            .groupBy(*_PAIR)
             .agg(*named(n_shared="max(n_shared)"))
         )
-    score = "n_shared / (size + other_size - n_shared)" if jaccard else "n_shared"
-    scored = pairs.selectExpr("item", "other", "n_shared", f"{score} AS score")
-    return top_k(scored, ["item"], "score DESC, other", k)
+    return matches.select("item", "other", "n_shared", "score", "rank")
+
+
+def _pairs_in_groups(members: DataFrame, hubs: tuple[int, ...]) -> DataFrame:
+    """The pairs that share an ordinary group, with the full count of what they share."""
+    return (
+        members.join(_as_others(members, "group_id"), "group_id")
+        .where("item <> other")
+        .groupBy(*_PAIR)
+        .agg(*named(n_shared=f"count(*) + max({_shared_hubs(hubs)})"))
+    )
+
+
+def _as_others(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(key, "item AS other", "size AS other_size", "mask AS other_mask")
 
 
 def _without(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:
@@ -122,7 +132,7 @@ def _matches_in_hubs(
 ) -> list[DataFrame]:
     """For each item, hub and count of shared hubs, at least the first k others that it may take."""
     seats = materialize(_seats(profiles))
-    offers = seats.selectExpr("hub", "item AS other", "size AS other_size", "mask AS other_mask")
+    offers = _as_others(seats, "hub")
     found, asking = [], seats
     depth = k + 1 if excluded is None else 2 * (k + 1)
     while True:

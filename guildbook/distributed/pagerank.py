@@ -79,18 +79,20 @@ def _prepare(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
 
 def _iterate(state: DataFrame, links: DataFrame) -> DataFrame:
     """The state with ``x``, the result of iterating from its ``guess``."""
-    own_unit = state.selectExpr("*", "1D AS x")
-    carried = {column: f"max({column})" for column in state.columns if column != "node"}
-    sums = named(x="sum(x)", **carried)
-    current = state.selectExpr("*", "guess AS x")
-    for _ in range(ITERATIONS_PER_JOB):
-        inflow = (
-            current.selectExpr("node", "x", "explode(sequence(0, shards - 1)) AS shard")
+    own_units = state.selectExpr("node", "shards", "1D AS x")
+    sums = named(shards="max(shards)", x="sum(x)")
+
+    def inflow(scores: DataFrame) -> DataFrame:
+        return (
+            scores.selectExpr("node", "x", "explode(sequence(0, shards - 1)) AS shard")
             .join(links, ["node", "shard"])
-            .selectExpr("target AS node", "share * x AS x")
+            .selectExpr("target AS node", "0 AS shards", "share * x AS x")
         )
-        current = union_all([own_unit, inflow]).groupBy("node").agg(*sums)
-    return current
+
+    scores = state.selectExpr("node", "shards", "guess AS x")
+    for _ in range(ITERATIONS_PER_JOB):
+        scores = own_units.union(inflow(scores)).groupBy("node").agg(*sums)
+    return state.join(scores.drop("shards"), "node")
 
 
 def _cancelling_weights(products: np.ndarray) -> list[float]:

@@ -6,19 +6,20 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.functions.expressions import named
-
 TASK_ROWS_SETTING = "spark.guildbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_JOBS = 8
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -41,16 +42,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized in the block in a new folder, and remove that folder afterwards.
+
+    For work whose results are all published by the end of the block, such as a stream's batch.
+    """
+    own_folder = scratch_folder(spark, "steps")
+    token = _steps_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _steps_folder.reset(token)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once, into the shared folder, and read it back from there.
+    """Compute a frame once, into the shared folder, and read it back, in ``spark`` if given.
 
     This cuts lineage and survives the loss of executors. It also helps the join that follows:
     Spark sees the true size, so it broadcasts only what is small, and it can split a hot key,
     which it cannot do while the other side of the join is an unfinished aggregation.
     """
     spark = spark or frame.sparkSession
-    path = scratch_folder(spark, "step")
-    frame.write.options(**_NO_MARKER).parquet(path)
+    folder = _steps_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "step")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -72,13 +90,13 @@ def concurrently(spark: SparkSession, *calls: tuple) -> list:
         return [function(*arguments) for function, *arguments in calls]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [
-            pool.submit(inheritable_thread_target(spark)(function), *arguments)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *arguments)
             for function, *arguments in calls
         ]
         return [future.result() for future in futures]
 
 
 def shipped(function: Callable) -> Callable:
-    """Send a task function's code along with its tasks, so executors need no copy of the package."""
+    """Send a task function's code with its tasks, so that executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

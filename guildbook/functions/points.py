@@ -4,6 +4,11 @@ from guildbook.catalog import GIFT_PRICES
 from guildbook.functions.expressions import mapped
 
 
+def storable(amount: str) -> str:
+    """An amount rounded to cents, halves away from zero; null if no balance could hold it."""
+    return f"try_cast({amount} AS decimal(8,2))"
+
+
 def to_cents(points: str) -> str:
     """An amount with two decimals as a whole number of cents."""
     return f"bigint({points} * 100)"

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.analytics.activity import timed_messages
 from guildbook.distributed.workspace import measure
-from guildbook.functions.expressions import floor_div, literal, named, with_columns
+from guildbook.functions.expressions import floor_div, literal, named
 from guildbook.functions.times import MICROS_PER_DAY
+from guildbook.models.logistic import fit_chance
 from guildbook.sources.snapshot import Snapshot, Source
 
 # Weeks by which the cutoffs for training lie before the latest one whose outcome is known.
 TRAINING_WEEKS = (0, 1, 2)
 # With fewer examples of either outcome, the length of the silence is a safer guide than a fit.
 FEWEST_EXAMPLES = 30
+SIGNS = (
+    "silent_days",
+    "log1p(silent_days)",
+    "log1p(n_recent)",
+    "log1p(active_days)",
+    "log1p(earlier_days)",
+)
 
 
 def predict_poster_churn(spark: SparkSession, source: Source, horizon_days: int = 28) -> DataFrame:
@@ -31,17 +37,11 @@ def predict_poster_churn(spark: SparkSession, source: Source, horizon_days: int
         stayed=f"count_if(cutoff > {horizon_days} AND NOT churned)",
     )
     if min(examples.values()) < FEWEST_EXAMPLES:
-        scored = with_columns(users, score=f"silent_days / {horizon_days}")
+        chance = f"silent_days / {horizon_days}"
     else:
-        (signs,) = named(
-            signs="""array(silent_days, log1p(silent_days), log1p(n_recent), log1p(active_days),
-                           log1p(earlier_days))"""
-        )
-        rows = with_columns(users, label="int(churned)").withColumn("features", array_to_vector(signs))
-        model = LogisticRegression(maxIter=15, regParam=0.01, tol=1e-4)
-        predicted = model.fit(rows.where(f"cutoff > {horizon_days}")).transform(rows)
-        scored = predicted.withColumn("score", vector_to_array("probability")[1])
-    return scored.where(f"cutoff = {horizon_days}").select("user_id", "n_recent", "churned", "score")
+        chance = fit_chance(users.where(f"cutoff > {horizon_days}"), "churned", SIGNS)
+    current = users.where(f"cutoff = {horizon_days}")
+    return current.selectExpr("user_id", "n_recent", "churned", f"{chance} AS score")
 
 
 def _users_at_cutoffs(messages: DataFrame, horizon: int) -> DataFrame:

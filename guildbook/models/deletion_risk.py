@@ -2,65 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildbook.distributed.workspace import measure
-from guildbook.functions.expressions import named, with_columns
+from guildbook.distributed.workspace import aggregate, concurrently, materialize
+from guildbook.functions.expressions import named
+from guildbook.models.logistic import fit_chance
 from guildbook.sources.snapshot import Snapshot, Source
 
-TOKEN_BUCKETS = 1 << 16
-# An author's record counts as much as the overall rate once it is this many messages long.
+# Words are hashed into this many buckets, which bounds the table of their records.
+WORD_BUCKETS = 1 << 18
+# A word's or an author's record counts as much as the overall rate at this many messages.
 PRIOR_MESSAGES = 10
 
+_WORDS = r"array_distinct(split(lower(message), r'[\s\p{Punct}]+'))"
+
 
 def predict_message_deletion(
     spark: SparkSession, source: Source, held_out: str = "id % 5 = 0"
 ) -> DataFrame:
     """The chance of deletion of each held-out message, beside whether it was in fact deleted.
 
-    All other messages train a logistic regression on their words, their shouting and how often
-    their author's other messages were deleted. ``held_out`` is a SQL condition on the messages.
+    All other messages give every word and every author a record of deletions. A logistic regression
+    then weighs a message's worst word, its words on average and its author. So the texts are read
+    twice, however long the fit takes. ``held_out`` is a SQL condition on the messages.
     """
     messages = Snapshot.open(spark, source)["messages_in_servers"].selectExpr(
         "*", f"if({held_out}, NULL, int(is_deleted)) AS label"
     )
-    authors, overall = measure(
-        messages.groupBy("user_id").agg(*named(n_known="count(label)", n_deleted="sum(label)")),
-        n_known="coalesce(sum(n_known), 0)",
-        n_deleted="coalesce(sum(n_deleted), 0)",
+    words = messages.selectExpr("*", f"explode({_WORDS}) AS word").selectExpr(
+        "id", "user_id", "is_deleted", "label", f"pmod(hash(word), {WORD_BUCKETS}) AS bucket"
+    )
+    by_word, by_author = concurrently(
+        spark, (_records, words, "bucket"), (_records, messages, "user_id")
     )
-    rate = overall["n_deleted"] / max(overall["n_known"], 1)
+    rate = aggregate(by_author, rate="nvl(try_divide(sum(n_deleted), sum(n_known)), 0)")["rate"]
     if rate in (0, 1):
-        scored = with_columns(messages.where("label IS NULL"), score=f"{rate}D")
+        rows, chance = messages, f"{rate!r}D"
     else:
-        rows = _describe(messages.join(authors, "user_id", "left"), rate)
-        model = _pipeline(overall["n_known"]).fit(rows.where("label IS NOT NULL"))
-        predicted = model.transform(rows.where("label IS NULL"))
-        scored = predicted.withColumn("score", vector_to_array("probability")[1])
-    return scored.selectExpr("id AS message_id", "is_deleted", "score")
+        rows = materialize(
+            words.join(F.broadcast(by_word), "bucket")
+            .selectExpr("*", f"{_risk(rate)} AS risk")
+            .groupBy("id", "user_id", "is_deleted", "label")
+            .agg(*named(worst_word="max(risk)", all_words="avg(risk)"))
+            .join(by_author, "user_id", "left")
+            .selectExpr("*", f"nvl({_risk(rate)}, 0) AS author")
+        )
+        signs = ("worst_word", "all_words", "author")
+        chance = fit_chance(rows.where("label IS NOT NULL"), "label", signs)
+    return rows.where("label IS NULL").selectExpr("id message_id", "is_deleted", f"{chance} score")
 
 
-def _describe(messages: DataFrame, rate: float) -> DataFrame:
-    """A message's own label is taken out of its author's record, or the record would leak it."""
-    deleted = f"nvl(n_deleted, 0) - nvl2(user_id, nvl(label, 0), 0) + {PRIOR_MESSAGES * rate}D"
-    known = f"nvl(n_known, 0) - nvl2(user_id, nvl2(label, 1, 0), 0) + {PRIOR_MESSAGES}"
-    return with_columns(
-        messages,
-        tokens=r"regexp_extract_all(lower(message), r'[\p{L}\p{M}\p{N}]+|\S', 0)",
-        author_risk=f"ln(({deleted}) / ({known}) / {rate}D)",
-        shouting=r"regexp_count(message, r'\p{Lu}') / (length(message) + 1)",
-    )
+def _records(rows: DataFrame, key: str) -> DataFrame:
+    counts = named(n_known="count(label)", n_deleted="count_if(label = 1)")
+    return materialize(rows.groupBy(key).agg(*counts))
 
 
-def _pipeline(n_examples: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="words", numFeatures=TOKEN_BUCKETS, binary=True),
-            VectorAssembler(inputCols=["words", "author_risk", "shouting"], outputCol="features"),
-            LogisticRegression(maxIter=20, regParam=5 / n_examples, standardization=False),
-        ]
-    )
+def _risk(rate: float) -> str:
+    """A record against the overall rate, without the message's own label, which it would leak."""
+    deleted = f"n_deleted - nvl(label, 0) + {PRIOR_MESSAGES * rate!r}D"
+    return f"ln(({deleted}) / (n_known - nvl2(label, 1, 0) + {PRIOR_MESSAGES}) / {rate!r}D)"

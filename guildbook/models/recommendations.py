@@ -12,7 +12,7 @@ from guildbook.functions.rules import barred_by_gate
 from guildbook.sources.snapshot import Snapshot, Source
 
 # The size of the nearest-neighbour model: each server is described by this many related ones.
-NEIGHBOURS = 50
+NEIGHBOURS = 10
 # Overlap with a server of few members is weak evidence, so its size counts as this much larger.
 PRIOR_MEMBERS = 5
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from guildbook.catalog import SECRET_COLUMNS, TABLES
-from guildbook.distributed.ordered import running
+from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import concurrently, materialize
 from guildbook.functions.expressions import with_columns
 from guildbook.functions.rules import listed
@@ -40,22 +40,25 @@ def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
     return with_columns(rows, **values)
 
 
-def assign_ids(snapshot: Snapshot, rows: DataFrame, needs: Mapping[str, str]) -> DataFrame:
+def assign_ids(
+    snapshot: Snapshot, rows: DataFrame, goes_to: Mapping[str, str], ids_per_row: int = 1
+) -> DataFrame:
     """Add ``id``: consecutive over accepted rows in seq order, after a table's greatest id.
 
-    ``needs`` maps each table to a SQL expression for the number of its ids that a row takes, and
-    ``id`` is the first of them. The result is materialized, so an id never changes on a retry.
+    ``goes_to`` maps each table to the SQL condition under which a row takes its id from that table.
+    The result is materialized, so an id never changes on a retry.
     """
-    rows, *last_ids = concurrently(
-        snapshot.spark, (materialize, rows), *((snapshot.last_id, table) for table in needs)
-    )
-    taken = {table: f"if(reason IS NULL, int({n}), 0)" for table, n in needs.items()}
-    counted = running(rows, [], ["seq"], **{f"n_{t}": ("sum", n) for t, n in taken.items()})
-    branches = " ".join(
-        f"WHEN {n} > 0 THEN {last_id}L + n_{table} - {n} + 1"
-        for (table, n), last_id in zip(taken.items(), last_ids)
+
+    def by_table(values: Iterable[int]) -> str:
+        cases = zip(goes_to.values(), values)
+        return f"CASE {' '.join(f'WHEN reason IS NULL AND {c} THEN {v}L' for c, v in cases)} END"
+
+    numbered, *last_ids = concurrently(
+        snapshot.spark,
+        (number_rows, rows, by_table(range(len(goes_to))), ["seq"]),
+        *((snapshot.last_id, table) for table in goes_to),
     )
-    return materialize(counted.selectExpr(*rows.columns, f"CASE {branches} END AS id"))
+    return numbered.selectExpr(*rows.columns, f"{by_table(last_ids)} + 1 + {ids_per_row} * number id")
 
 
 def insert_rows(
@@ -76,7 +79,7 @@ def insert_rows(
     if spec.unique:
         rows = check_unique_keys(rows, spec.unique, snapshot[table])
     rows = with_outcome(rows, skipped)
-    rows = assign_ids(snapshot, rows, {table: "1"}) if spec.serial else materialize(rows)
+    rows = assign_ids(snapshot, rows, {table: "true"}) if spec.serial else materialize(rows)
     return Change(rows.drop(*SECRET_COLUMNS), inserted={table: rows.where("reason IS NULL")})
 
 

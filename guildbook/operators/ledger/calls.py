@@ -20,7 +20,7 @@ from guildbook.catalog import MAX_BALANCE_CENTS, TABLES
 from guildbook.distributed.ordered import top_k
 from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import fan_out, named, union_all, with_columns
-from guildbook.functions.points import from_cents, gift_price, to_cents
+from guildbook.functions.points import from_cents, gift_price, storable, to_cents
 from guildbook.operators.change import Change
 from guildbook.operators.inserts import assign_ids
 from guildbook.operators.ledger.settlement import settle
@@ -50,7 +50,7 @@ class LedgerChange(Change):
 def open_balances(snapshot: Snapshot, calls: DataFrame) -> Change:
     """Apply calls of kind open. They depend on no balance, so they need no settlement."""
     rows = with_columns(_screen(snapshot, calls), balance_after="if(reason IS NULL, points, NULL)")
-    rows = assign_ids(snapshot, with_outcome(rows), {"points_balance": "1"})
+    rows = assign_ids(snapshot, with_outcome(rows), {"points_balance": "true"})
     return Change(rows.selectExpr(*OUTCOME_COLUMNS), {"points_balance": _opened_rows(rows)})
 
 
@@ -64,7 +64,9 @@ def settle_calls(
     adds) and ``balance_after`` (of the opened or debited row). Accepted calls of the ``logged``
     kinds are added to their logs.
     """
-    calls = materialize(_attach_accounts(snapshot, _screen(snapshot, calls)))
+    screened = _screen(snapshot, calls)
+    accounts = materialize(_accounts(snapshot, calls, screened))
+    calls = materialize(_as_moves(screened, accounts))
     touches_account = "(payer IS NOT NULL OR payee IS NOT NULL)"
     calls = union_all([settle(calls.where(touches_account)), calls.where(f"NOT {touches_account}")])
     needs = {TABLE_OF_KIND[kind]: f"kind = '{kind}'" for kind in ("open", *logged)}
@@ -124,13 +126,13 @@ def _opened_rows(calls: DataFrame, *extra: str) -> DataFrame:
 
 def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     """Price the calls and apply the guards that come before any look at a balance."""
-    rows = snapshot.lookup(calls, "users", {"user_id": "id"}, caller="id", verified="verified")
-    rows = snapshot.lookup(rows, "users", {"other_id": "id"}, receiver="id")
+    rows = snapshot.lookup(calls, "users", {"user_id": "id"}, verified="verified")
+    rows = snapshot.lookup(rows, "users", {"other_id": "id"}, other_verified="verified")
     rows = with_columns(
         rows,
-        points=f"if(kind = 'gift', {gift_price()}, try_cast(amount AS decimal(8,2)))",
-        dangling="""user_id IS NOT NULL AND caller IS NULL
-            OR kind <> 'open' AND other_id IS NOT NULL AND receiver IS NULL""",
+        points=f"if(kind = 'gift', {gift_price()}, {storable('amount')})",
+        dangling="""user_id IS NOT NULL AND verified IS NULL
+            OR kind <> 'open' AND other_id IS NOT NULL AND other_verified IS NULL""",
     )
     return refuse(
         rows,
@@ -141,14 +143,14 @@ def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
         ("non_positive_amount", "kind = 'transfer' AND points <= 0"),
         ("no_such_gift", "kind = 'gift' AND gift_type IS NULL"),
         ("invalid_enum", "kind = 'gift' AND points IS NULL"),
-    ).drop("caller", "verified", "receiver")
+    ).drop("verified", "other_verified")
 
 
-def _accounts(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
+def _accounts(snapshot: Snapshot, calls: DataFrame, screened: DataFrame) -> DataFrame:
     """Per user in the calls: the starting balance, and when a first and a second row appear."""
     parties = calls.selectExpr(fan_out("user_id", "user_id", "other_id")).distinct()
     stored = snapshot["points_balance"].join(parties, "user_id", "left_semi")
-    opened = calls.where("reason IS NULL AND kind = 'open' AND user_id IS NOT NULL")
+    opened = screened.where("reason IS NULL AND kind = 'open' AND user_id IS NOT NULL")
     rows = stored.selectExpr("user_id", f"{_BEFORE_ALL_CALLS} AS seq", "balance").union(
         opened.select("user_id", "seq", "points")
     )
@@ -165,13 +167,12 @@ def _accounts(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     )
 
 
-def _attach_accounts(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
+def _as_moves(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     """Apply the guards on balance rows, and describe each remaining call as a move.
 
     A call that can move no points whatever the balance is enters settlement already decided. It is
     there only to learn the balance, on which its reason may still depend.
     """
-    accounts = materialize(_accounts(snapshot, calls))
     details = "struct(start, first_row, second_row)"
     rows = calls.join(accounts.selectExpr("user_id", f"{details} AS own"), "user_id", "left").join(
         accounts.selectExpr("user_id AS other_id", f"{details} AS other"), "other_id", "left"

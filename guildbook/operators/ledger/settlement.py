@@ -139,7 +139,7 @@ def _along_accounts(moves: DataFrame, slicing: Slicing, **sums: str) -> DataFram
 
 def _replay(moves: DataFrame) -> DataFrame:
     """Run each component's moves in order. No component may exceed the limit for one task."""
-    return (
+    return materialize(
         moves.selectExpr("component", *MOVE_COLUMNS)
         .drop("moved")
         .repartition("component")

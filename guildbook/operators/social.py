@@ -59,7 +59,7 @@ def befriend(snapshot: Snapshot, calls: DataFrame) -> Change:
     rows = check_references(snapshot, check_not_null(rows, "friends"), TABLES["friends"].references)
     stored = with_columns(snapshot["friends"], **_UNORDERED_PAIR)
     rows = check_unique_keys(rows, list(_UNORDERED_PAIR), stored).drop(*_UNORDERED_PAIR)
-    rows = assign_ids(snapshot, with_outcome(rows), {"friends": "2"})
+    rows = assign_ids(snapshot, with_outcome(rows), {"friends": "true"}, ids_per_row=2)
     return Change(rows, inserted={"friends": new_edges(rows)})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.distributed.workspace import materialize
 from guildbook.operators.moderation import check_roles, judge_deletions
 from guildbook.operators.validation import with_outcome
 from guildbook.plans.results import if_accepted
@@ -35,7 +36,7 @@ def feed_after_moderation(
     """Publish the message feed that users will see once the pending deletions are applied."""
     snapshot = Snapshot.open(spark, source)
     accepted = judge_deletions(snapshot, DELETIONS.pending(snapshot)).where("reason IS NULL")
-    hidden = accepted.selectExpr("message_id AS id").distinct()
+    hidden = materialize(accepted.selectExpr("message_id AS id").distinct())
     feed = visible_messages(snapshot).join(hidden, "id", "left_anti")
     columns = ("id", "username", "server_name", "message", "attachment", "sent_at")
     return publish_table(feed.select(*columns), "message_feed", output)

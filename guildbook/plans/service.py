@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import STORED_TABLES
-from guildbook.distributed.workspace import concurrently
+from guildbook.distributed.workspace import concurrently, temporary_steps
 from guildbook.functions.expressions import named, union_all
 from guildbook.operators.change import Change
 from guildbook.plans import steps
@@ -35,7 +35,7 @@ def run_request_batch(
     registers in this batch can also join a server in it. ``requests`` is the folder with the logs,
     if they do not lie beside the tables. Returns the number of requests per kind and outcome.
     """
-    outcomes = _apply_logs(spark, source, output, requests, in_order=False)
+    outcomes = _run(spark, source, output, requests, in_order=False)
     return outcomes.groupBy("kind", "outcome").agg(
         *named(n_requests="count(*)", first_seq="min(seq)", last_seq="max(seq)")
     )
@@ -51,31 +51,39 @@ def replay_requests_in_order(
     the join. Publishes the same tables as ``run_request_batch``. Returns one row per request, with
     its outcome, its reason and ``new_id``, the id of the (first) row that it added.
     """
-    return _apply_logs(spark, source, output, requests, in_order=True)
+    return _run(spark, source, output, requests, in_order=True)
 
 
-def _apply_logs(spark, source, output, requests, in_order: bool) -> DataFrame:
-    """Nothing is visible until the last line publishes, so a stopped run can simply start again."""
+def _run(
+    spark: SparkSession, source: Source, output: str | None, requests: Source | None, in_order: bool
+) -> DataFrame:
+    """Nothing is visible until it is all published, so a stopped run can simply start again."""
     source = Snapshot.open(spark, source)
-    logs = Snapshot.open(spark, requests or source)
     target = Output(spark, source, output)
-    state = Timeline(target.snapshot) if in_order else target.snapshot
+    with temporary_steps(spark):
+        state = _apply_logs(target, Snapshot.open(spark, requests or source), in_order)
+        for table in STORED_TABLES:
+            target.replace(table, clustered(state[table], table))
+        written = target.flush()
+    for report in REPORTS:
+        target.replace(report.__name__, report(spark, written))
+    snapshot = target.publish()
+    return union_all(_outcomes(snapshot, step) for wave in WAVES for step in wave)
+
+
+def _apply_logs(target: Output, logs: Snapshot, in_order: bool) -> Snapshot:
+    """Queue every step's outcomes, and return the tables as the last step leaves them."""
 
     def apply(step: steps.Step, state: Snapshot) -> Change:
         return step.apply(state, step.pending(state, logs))
 
+    state = Timeline(target.snapshot) if in_order else target.snapshot
     for wave in WAVES:
-        for step, change in zip(wave, concurrently(spark, *((apply, s, state) for s in wave))):
+        changes = concurrently(target.spark, *((apply, step, state) for step in wave))
+        for step, change in zip(wave, changes):
             target.append(step.outcomes, change.outcomes)
-            state = state.record(change) if in_order else change.applied_to(state)
-
-    for table in STORED_TABLES:
-        target.replace(table, clustered(state[table], table))
-    written = target.flush()
-    for report in REPORTS:
-        target.replace(report.__name__, report(spark, written))
-    snapshot = target.publish()
-    return union_all(_outcomes(snapshot, step) for wave in WAVES for step in wave)
+            state = state.after(change) if in_order else change.applied_to(state)
+    return state
 
 
 def _outcomes(snapshot: Snapshot, step: steps.Step) -> DataFrame:

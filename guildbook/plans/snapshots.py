@@ -1,4 +1,4 @@
-"""Jobs that lay the stored tables out for lookups."""
+"""Jobs that load, mend and lay out the stored tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.audits.integrity import audit_one_way_friends
 from guildbook.catalog import LOOKUP_TABLES, STORED_TABLES
+from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import concurrently
 from guildbook.functions.expressions import literal, named, one_of, union_all, with_columns
 from guildbook.functions.times import utc_month
@@ -72,6 +74,21 @@ def compact_snapshot(spark: SparkSession, source: Source, output: str | None = N
     )
 
 
+def repair_friendships(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Add the missing reverse of every one-way friendship between stored users.
+
+    A one-way edge blocks the friend request that would mend it. Returns the edges that it added.
+    """
+    target = Output(spark, source, output)
+    one_way = audit_one_way_friends(spark, target.snapshot).where("repairable")
+    reverses = one_way.selectExpr("user_2_id AS user_1_id", "user_1_id AS user_2_id")
+    added = number_rows(reverses, series="0", order=reverses.columns).selectExpr(
+        f"{target.snapshot.last_id('friends')}L + 1 + number AS id", *reverses.columns
+    )
+    target.append("friends", added).publish()
+    return added
+
+
 def archive_messages(
     spark: SparkSession,
     source: Source,

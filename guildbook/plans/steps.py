@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import TABLES
+from guildbook.distributed.workspace import temporary_steps
 from guildbook.functions.expressions import one_of
 from guildbook.operators import inserts, moderation, social
 from guildbook.operators.change import Change
@@ -52,17 +53,17 @@ class Step:
         """This step's rows and columns of a log or a stream, redeliveries included."""
         return log.where(one_of("kind", self.kinds)).selectExpr("seq", "kind", *self.columns)
 
-    def unseen(self, snapshot: Snapshot, requests: DataFrame, since: int | None = None):
+    def unseen(self, snapshot: Snapshot, requests: DataFrame, since: int | None = None) -> DataFrame:
         """The requests that have no outcome yet.
 
-        ``since`` is the least seq among them, if known; older outcomes are then not read.
+        ``since`` is the least seq among them, if known. Older outcomes are then not read. The same
+        filter on the requests drops nothing, but lets Spark build Bloom filters from them, so that
+        a small batch does not shuffle the large tables in which it looks things up.
         """
+        recent = "true" if since is None else f"seq >= {since}"
         if self.outcomes not in snapshot:
-            return requests
-        seen = snapshot[self.outcomes].select("seq")
-        if since is not None:
-            seen = seen.where(f"seq >= {since}")
-        return requests.join(seen, "seq", "left_anti")
+            return requests.where(recent)
+        return requests.where(recent).join(snapshot[self.outcomes].where(recent), "seq", "left_anti")
 
     def pending(self, snapshot: Snapshot, logs: Snapshot | None = None) -> DataFrame:
         """Each request that is still to be applied, once however often it was delivered."""
@@ -89,8 +90,9 @@ class Step:
         """Apply the source's pending requests and publish the result."""
         source = Snapshot.open(spark, source)
         target = Output(spark, source, output)
-        requests = self.pending(target.snapshot, source)
-        return self.record(target, self.apply(target.snapshot, requests), rewrite=True).publish()
+        with temporary_steps(spark):
+            change = self.apply(target.snapshot, self.pending(target.snapshot, source))
+            return self.record(target, change, rewrite=True).publish()
 
 
 def _write_step(kind: str, columns: str, apply: Callable) -> Step:

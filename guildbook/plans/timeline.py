@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,19 +24,16 @@ class Timeline(Snapshot):
     tables it consults.
     """
 
-    def __init__(self, stored: Snapshot):
-        super().__init__(stored.spark, stored.files, stored._frames)
-        self._stored = stored
-        self._created: dict[str, DataFrame] = {}
-        self._edits: dict[str, DataFrame] = {}
+    def __init__(self, stored: Snapshot, changes: Sequence[Change] = (), final: Snapshot | None = None):
+        final = final or stored
+        super().__init__(final.spark, final.files, final.frames)
+        self._stored, self._changes = stored, changes
+        self._created = {t: rows for change in changes for t, rows in change.inserted.items()}
+        self._edits = {t: rows for change in changes for t, rows in change.edits.items()}
 
-    def record(self, change: Change) -> Timeline:
-        """Add a change. Each table may get new rows from one change and edits from one."""
-        self._frames |= {table: change.table_after(self, table) for table in change.tables}
-        self.files = {name: at for name, at in self.files.items() if name not in self._frames}
-        self._created |= change.inserted
-        self._edits |= change.edits
-        return self
+    def after(self, change: Change) -> Timeline:
+        """The timeline with one more change. A table may get new rows from one and edits from one."""
+        return Timeline(self._stored, [*self._changes, change], change.applied_to(self))
 
     def lookup(self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str):
         edited = {

@@ -33,9 +33,7 @@ def audit_report(spark: SparkSession, source: Source, server_ids: Keys = None) -
         .where("server_id IS NOT NULL")
         .selectExpr("id AS message_id", "server_id", "message AS message_deleted")
     )
-    audits = snapshot["audit_logs"].drop("server_id")
+    audits = snapshot["audit_logs"].drop("server_id").join(messages, "message_id")
     audits = with_username(snapshot, audits, "deleted_of_id", "victim")
     audits = with_username(snapshot, audits, "deleted_by_id", "deleter")
-    return audits.join(messages, "message_id").select(
-        "server_id", "victim", "deleter", "message_deleted"
-    )
+    return audits.select("server_id", "victim", "deleter", "message_deleted")

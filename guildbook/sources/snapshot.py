@@ -28,8 +28,8 @@ class Snapshot:
         frames: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
-        self._frames = dict(frames or {})
-        self.files = {name: at for name, at in (files or {}).items() if name not in self._frames}
+        self.frames = dict(frames or {})
+        self.files = {name: at for name, at in (files or {}).items() if name not in self.frames}
         self._scans: dict[str, DataFrame] = {}
 
     @classmethod
@@ -41,11 +41,11 @@ class Snapshot:
         return cls(spark, Manifest.latest(folder).tables or export_files(folder))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._frames or name in self.files or name in _SEEDS
+        return name in self.frames or name in self.files or name in _SEEDS
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._frames:
-            return self._frames[name]
+        if name in self.frames:
+            return self.frames[name]
         if name not in self._scans:
             read = _SEEDS[name] if name in _SEEDS else self.files[name].read
             self._scans[name] = read(self.spark)
@@ -57,11 +57,11 @@ class Snapshot:
 
     def with_tables(self, frames: Mapping[str, DataFrame]) -> Snapshot:
         """This snapshot with some tables swapped. Nothing is written."""
-        return Snapshot(self.spark, self.files, {**self._frames, **frames})
+        return Snapshot(self.spark, self.files, {**self.frames, **frames})
 
     def with_files(self, files: Mapping[str, TableFiles]) -> Snapshot:
         """This snapshot with some tables read from other files."""
-        frames = {name: frame for name, frame in self._frames.items() if name not in files}
+        frames = {name: frame for name, frame in self.frames.items() if name not in files}
         snapshot = Snapshot(self.spark, {**self.files, **files}, frames)
         snapshot._scans = {name: scan for name, scan in self._scans.items() if name not in files}
         return snapshot

@@ -4,7 +4,7 @@ Each job comes as two functions. The first takes streams and returns a ``DataStr
 given a trigger and started. The second, named ``stream_...``, backfills the job from stored tables
 and returns what it has published once it has caught up.
 
-These jobs must count every row however late it comes, which rules out watermarks, and without them
-a state store only grows. So they keep their state in Parquet tables instead, of which a batch reads
-only the range that it touches.
+Most jobs must count every row however late it comes. That rules out watermarks, and without them a
+state store only grows. So those jobs keep their state in Parquet tables instead, of which a batch
+reads only the range that it touches.
 """

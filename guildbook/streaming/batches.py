@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from guildbook.distributed.workspace import aggregate, materialize
+from guildbook.distributed.workspace import aggregate, materialize, temporary_steps
 from guildbook.plans.steps import Step
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Source
 
 
-@dataclass(frozen=True)
+@dataclass
 class Batch:
     """A micro-batch's rows, and the least and greatest position among them (0 if it is empty)."""
 
     rows: DataFrame
-    first: int
-    last: int
+    position: str
+
+    @property
+    def first(self) -> int:
+        return self._extent["first"] or 0
+
+    @property
+    def last(self) -> int:
+        return self._extent["last"] or 0
+
+    @cached_property
+    def _extent(self) -> dict[str, int | None]:
+        return aggregate(self.rows, first=f"min({self.position})", last=f"max({self.position})")
 
 
 def checkpoint_folder(output: str, name: str) -> str:
@@ -49,12 +61,12 @@ def publish_each_batch(
         target = Output(spark, source, output)
         if number <= target.batches.get(name, -1):
             return
-        # Handlers read a batch many times, and outside the stream's own restricted session.
-        rows = materialize(rows.distinct() if distinct else rows, spark)
-        extent = aggregate(rows, first=f"nvl(min({position}), 0)", last=f"nvl(max({position}), 0)")
-        handle(target, Batch(rows, **extent))
-        target.batches[name] = number
-        target.publish()
+        with temporary_steps(spark):
+            # Handlers read a batch many times, and outside the stream's own restricted session.
+            rows = materialize(rows.distinct() if distinct else rows, spark)
+            handle(target, Batch(rows, position))
+            target.batches[name] = number
+            target.publish()
 
     writer = stream.writeStream.foreachBatch(publish)
     return writer.option("checkpointLocation", checkpoint_folder(output, name))

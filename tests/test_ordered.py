@@ -1,8 +1,8 @@
-"""Running totals over sliced groups equal those of a plain window."""
+"""Row numbers and running totals over sliced groups equal those of a plain window."""
 
 import pytest
 
-from guildbook.distributed.ordered import Slicing, running
+from guildbook.distributed.ordered import Slicing, number_rows, running
 from guildbook.functions.expressions import with_columns
 
 
@@ -37,5 +37,14 @@ def test_only_the_hot_group_is_split_and_evenly(skewed):
     assert sizes.where("count > 9000").isEmpty()
 
 
+def test_numbers_run_on_across_partitions(spark):
+    rows = spark.range(400_000).selectExpr("xxhash64(id) AS position", "nullif(id % 3, 0) AS series")
+    numbered = number_rows(rows, "series", ["position"])
+    plain = "nvl2(series, row_number() OVER (PARTITION BY series ORDER BY position) - 1, NULL)"
+    assert len(numbered.inputFiles()) > 1
+    assert rows.selectExpr("*", plain).exceptAll(numbered).isEmpty()
+
+
 def test_no_rows(skewed):
+    assert number_rows(skewed.limit(0), "0", ["position"]).isEmpty()
     assert running(skewed.limit(0), [], ["position"], n=("sum", "1")).isEmpty()

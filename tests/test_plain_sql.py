@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what its plain statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from guildbook.jobs import all_jobs
@@ -9,11 +11,23 @@ from tests.support.tables import ask_duckdb, bag
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
-@pytest.mark.parametrize("data", ["sample_export", "odd_export"])
+@pytest.fixture(scope="module", params=["sample_export", "odd_export"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, source, request):
+    """Runs the selected jobs a few at a time, since none of them alone fills the cores."""
+    items = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {n: pool.submit(lambda job: job(spark, source).toArrow(), STATED[n]) for n in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_plain_statement(spark, request, name, data):
-    source = request.getfixturevalue(data)
-    result = STATED[name](spark, source).toArrow()
+def test_job_equals_its_plain_statement(source, results, name):
+    result = results[name].result()
     expected = ask_duckdb(source, plain_sql(STATED[name]))
     assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected.schema]
     assert bag(result) == bag(expected)

@@ -9,9 +9,9 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from guildbook.audits.integrity import check_foreign_keys
+from guildbook.audits.integrity import check_foreign_keys, check_stored_rows
 from guildbook.plans.ingestion import post_messages, register_users
-from guildbook.plans.snapshots import archive_messages, load_snapshot
+from guildbook.plans.snapshots import archive_messages, compact_snapshot, load_snapshot
 from guildbook.sources import output
 from guildbook.sources.csv_dump import export_dump, import_dump
 from guildbook.sources.output import Output
@@ -20,6 +20,7 @@ from guildbook.sources.tables import SchemaMismatch, load_table, write_table
 from tests.support.tables import (
     bag,
     column_by,
+    edges,
     in_order,
     message,
     read_export,
@@ -74,6 +75,32 @@ def test_a_wrong_schema_stops_the_load(spark, export, damage, complaint):
         load_snapshot(spark, source)
 
 
+def test_stored_rows_that_break_constraints_are_counted(spark, export):
+    source = export(
+        users=[user(1), user(2, username="u1"), user(3, badge="?", bio="x" * 501), user(4, None)],
+        servers=[server(1, description="x" * 501)],
+        friends=edges([(1, 1), (1, 2), (1, 2), (1, 2)]),
+    )
+    found = {row[0]: row[1:] for row in bag(check_stored_rows(spark, source))}
+    assert found.pop("users") == (4, 1, 0, 1, 0, 1)
+    assert found.pop("servers") == (1, 0, 1, 0, 0, 0)
+    assert found.pop("friends") == (4, 0, 0, 0, 1, 2)
+    assert list(found.values()) == [(0,) * 6] * 7
+
+
+def test_compaction_keeps_the_rows_and_leaves_one_folder(spark, export, tmp_path):
+    target = Output(spark, export(servers=[server(1), server(2)]), str(tmp_path))
+    newer = Snapshot.open(spark, export(servers=[server(2, icon="new.png"), server(3)]))["servers"]
+    target.upsert("servers", newer.where("id = 2"), ["id"]).append("servers", newer.where("id = 3"))
+    target.publish()
+
+    sizes = compact_snapshot(spark, str(tmp_path), str(tmp_path))
+    files = Snapshot.open(spark, str(tmp_path)).files["servers"]
+    assert column_by(sizes, "table_name", "n_rows")["servers"] == 3
+    assert (len(files.parts), len(files.patches)) == (1, 0)
+    assert column_by(files.read(spark), "id", "icon") == {1: None, 2: "new.png", 3: None}
+
+
 def test_written_files_are_sorted_on_their_lookup_keys(spark, sample_export, tmp_path):
     users = load_table(spark, f"{sample_export}/users.parquet", "users")
     write_table(users, str(tmp_path / "users"), "users")
