@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.functions.expressions import floor_div, named, with_columns
+from guildbook.functions.expressions import floor_div, named
 from guildbook.functions.times import MICROS_PER_SECOND, period_number, utc_day, utc_week
 from guildbook.sources.snapshot import Snapshot, Source
 

@@ -74,6 +74,7 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.0
     """
     k = int(1 / (HITTER_MARGIN * share)) + 2
     counters = int(COUNTERS_PER_HITTER / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch), {k})"
     return (
         Snapshot.open(spark, source)["messages_in_servers"]
         .selectExpr(fan_out("entity, entity_id", "'server', server_id", "'user', user_id"))
@@ -82,7 +83,7 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.0
         .groupBy("entity", "merger")
         .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(entity_id, {counters})"))
         .groupBy("entity")
-        .agg(*named(n_all="sum(n)", top=f"approx_top_k_estimate(approx_top_k_combine(sketch), {k})"))
+        .agg(*named(n_all="sum(n)", top=top))
         .selectExpr("entity", "n_all", "inline(top) AS (entity_id, n_messages)")
         .where(f"n_messages >= {HITTER_MARGIN * share}D * n_all")
         .drop("n_all")

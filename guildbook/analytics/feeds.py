@@ -52,7 +52,8 @@ def home_feed(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
         .selectExpr("id AS message_id", "server_id", "username AS author", "sent_at")
     )
     kth_newest = f"max(if(rank = {int(k)}, sent_at, NULL)) OVER (PARTITION BY server_id) AS kth"
-    recent = materialize(top_k(messages, ["server_id"], newest_first, k).selectExpr("*", kth_newest))
+    recent = top_k(messages, ["server_id"], newest_first, k)
+    recent = materialize(recent.selectExpr("*", kth_newest))
     readable = (
         snapshot["users_in_servers"]
         .where(permits("Read"))
@@ -73,10 +74,11 @@ def home_feed(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
 def direct_message_inbox(spark: SparkSession, source: Source) -> DataFrame:
     """One line per user and direct-message partner, with counts and the latest message."""
     snapshot = Snapshot.open(spark, source)
+    pair = named(low="least(author_id, receiver_id)", high="greatest(author_id, receiver_id)")
     conversations = (
         snapshot["messages_in_dms"]
         .where("author_id <> receiver_id")
-        .groupBy(*named(low="least(author_id, receiver_id)", high="greatest(author_id, receiver_id)"))
+        .groupBy(*pair)
         .agg(
             *named(
                 upwards="count_if(author_id < receiver_id)",

@@ -32,8 +32,8 @@ def audit_deletions(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = Snapshot.open(spark, source)
     audits = snapshot["audit_logs"]
     # Joined back on the audit id, so a message that is deleted over and over is no hot key.
-    firsts = audits.groupBy("message_id").agg(*named(id="min(id)")).selectExpr("id", "1 AS is_first")
-    rows = audits.join(firsts, "id", "left")
+    firsts = audits.groupBy("message_id").agg(*named(id="min(id)"))
+    rows = audits.join(firsts.selectExpr("id", "true AS is_first"), "id", "left")
     rows = snapshot.lookup(rows, "messages_in_servers", {"message_id": "id"}, home="server_id")
     membership = {"deleted_by_id": "user_id", "server_id": "server_id"}
     rows = snapshot.lookup(rows, "users_in_servers", membership, member="user_id")

@@ -82,10 +82,11 @@ def reconcile_balances(spark: SparkSession, source: Source) -> DataFrame:
     """
     snapshot = Snapshot.open(spark, source)
     transfer_legs = fan_out("user_id, due", "sender_id, -amount_sent", "receiver_id, amount_sent")
+    gift_leg = f"-{gift_price()} AS due"
     legs = [
         snapshot["points_balance"].selectExpr("user_id", "opened_with AS due", "balance AS held"),
         snapshot["points_transactions"].selectExpr(transfer_legs),
-        snapshot["gifts_transactions"].selectExpr("sender_id AS user_id", f"-{gift_price()} AS due"),
+        snapshot["gifts_transactions"].selectExpr("sender_id AS user_id", gift_leg),
     ]
     return (
         union_all(legs)
@@ -102,11 +103,11 @@ def audit_lost_points(spark: SparkSession, source: Source) -> DataFrame:
     The service debits and logs such a transfer but credits no one, so these are owed a refund.
     """
     snapshot = Snapshot.open(spark, source)
-    holders = materialize(snapshot["points_balance"].selectExpr("user_id AS receiver_id").distinct())
+    holders = snapshot["points_balance"].selectExpr("user_id AS receiver_id").distinct()
     return (
         snapshot["points_transactions"]
         .where("sender_id IS NOT NULL")
-        .join(holders, "receiver_id", "left_anti")
+        .join(materialize(holders), "receiver_id", "left_anti")
         .groupBy(*named(user_id="sender_id"))
         .agg(*named(n_transfers="count(*)", points_lost=total("amount_sent"), last_id="max(id)"))
     )

@@ -71,9 +71,9 @@ class Field:
 class Table:
     """A table's columns, its keys and the order in which its files are laid out.
 
-    ``serial`` says that new rows get the next ``id``. ``unique`` is the natural key that no two rows
-    may share, ``check`` a SQL condition that no row may make false, and ``editable`` the columns that
-    an edit may set.
+    ``serial`` says that new rows get the next ``id``. ``unique`` is the natural key that no two
+    rows may share, ``check`` a SQL condition that no row may make false, and ``editable`` the
+    columns that an edit may set.
     """
 
     name: str
@@ -188,7 +188,10 @@ STORED_TABLES = _by_name(
         ),
         cluster_by=("message_id",),
     ),
-    Table("messages_in_dms", (_ID, _user("author_id"), _user("receiver_id"), _MESSAGE, _ATTACHMENT)),
+    Table(
+        "messages_in_dms",
+        (_ID, _user("author_id"), _user("receiver_id"), _MESSAGE, _ATTACHMENT),
+    ),
     Table(
         "friends",
         (_ID, _user("user_1_id", required=True), _user("user_2_id", required=True)),

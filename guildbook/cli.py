@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from guildbook.jobs import all_jobs
 from guildbook.session import build_session
+from guildbook.sources.snapshot import Snapshot
 
 # How to read the options whose default, None, does not tell.
 _OPTIONS = {
+    "output": {"help": "publish the changed tables in this folder"},
     "user_ids": {"type": int, "nargs": "+"},
     "server_ids": {"type": int, "nargs": "+"},
     "names": {"nargs": "+"},
@@ -26,7 +28,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job, in the given session or else in one with the recommended settings."""
     options = vars(_parser().parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
-    result = job(spark or build_session(), **options)
+    spark = spark or build_session()
+    source = Snapshot.open(spark, options.pop("source")).with_requests(options.pop("requests"))
+    result = job(spark, source, **options)
     if result_folder:
         result.write.parquet(result_folder)
     else:
@@ -37,10 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="guildbook")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("source", help="a database export, or the output of another job")
+        command.add_argument("--requests", help="take the request logs from this folder instead")
         command.add_argument("--result", help="write the result to this new folder, not the screen")
         _add_options(command, job)
     return parser
@@ -49,10 +54,11 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's optional parameters under its own name."""
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is parameter.empty:
+        if parameter.default is parameter.empty or name == "requests":
             continue
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if default is None:
             command.add_argument(flag, **_OPTIONS.get(name, {}))
         else:
-            command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            shown = "default: %(default)s"
+            command.add_argument(flag, type=type(default), default=default, help=shown)

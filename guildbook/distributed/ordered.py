@@ -50,15 +50,17 @@ def number_rows(frame: DataFrame, series: str, order: Sequence[str]) -> DataFram
     )
     partition = f"int(shiftright(_place, {_PLACE_BITS}))"
     runs = placed.where("_series IS NOT NULL").groupBy("_series", *named(partition=partition))
+    sizes = runs.agg(*named(first="min(_place)", size="count(*)")).collect()
     shifts, counted = defaultdict(list), Counter()
-    for key, at, first, size in sorted(runs.agg(*named(first="min(_place)", n="count(*)")).collect()):
+    for key, at, first, size in sorted(sizes):
         shifts[key] += [None] * (at - len(shifts[key])) + [counted[key] - first]
         counted[key] += size
     shift = (
         f"if(_series = {key}, get({_array(values, 'bigint')}, {partition}), NULL)"
         for key, values in shifts.items()
     )
-    return placed.selectExpr(*frame.columns, f"_place + coalesce({', '.join([*shift, 'NULL'])}) number")
+    number = f"_place + coalesce({', '.join([*shift, 'NULL'])})"
+    return placed.selectExpr(*frame.columns, f"{number} AS number")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Each item's exact best matches by shared groups, without pairing up the members of large groups.
 
 Items are users who share friends, or servers that share members. Counting through every group
-would cost the square of its size, which one hub makes impossible. So groups are treated in two ways:
+would cost the square of its size, which one hub makes impossible. So there are two kinds of group:
 
 - Through an ordinary group, each member meets the others, of whom there are few.
 - Hubs become bits in a mask per item. Inside a hub, members that agree on all larger hubs are

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from guildbook.distributed.workspace import materialize, measure, task_rows
-from guildbook.functions.expressions import fan_out, named, union_all
+from guildbook.functions.expressions import fan_out, named
 
 ITERATIONS_PER_JOB = 6
 RESULTS_COMBINED = 6
@@ -22,7 +22,7 @@ MAX_JOBS = 200
 
 
 def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """``node`` and ``score``, summing to 1, for distinct ``source``, ``target`` with ``weight`` > 0.
+    """Each ``node``'s ``score``, for distinct ``source``, ``target`` with ``weight`` > 0.
 
     Stops when a job changes no score by more than the fraction ``tolerance`` of itself.
     """
@@ -33,9 +33,9 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     for job in range(MAX_JOBS):
         kept = [*kept[1 - RESULTS_COMBINED :], job]
         history = [f"{part}_{earlier}" for earlier in kept[:-1] for part in ("x", "error")]
-        iterated = _iterate(state.selectExpr("node", "shards", *history, f"{guess} AS guess"), links)
+        state = state.selectExpr("node", "shards", *history, f"{guess} AS guess")
         state, figures = measure(
-            iterated.selectExpr(
+            _iterate(state, links).selectExpr(
                 "node", "shards", *history, f"x AS x_{job}", f"x - guess AS error_{job}"
             ),
             total=f"sum(x_{job})",

@@ -1,4 +1,12 @@
-"""Earliest arrival along chains of any length: breadth-first search and time-respecting paths."""
+"""Earliest arrival along chains of any length: breadth-first search and time-respecting paths.
+
+Each pass moves one link on from the nodes that the last pass improved, which covers the bulk of a
+social network in a few passes. Every so often the links that can improve nothing more are dropped,
+and once the rest fits one task, that task finishes the search.
+
+A search that is still going after many passes is following long chains. The remaining links are
+then packed into blocks that keep chains together, and a pass crosses a whole block at a time.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.distributed.components import split_by_component_size
+from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import materialize, measure, shipped, task_rows
 from guildbook.functions.expressions import named, union_all, with_columns
 
 PASSES_PER_PRUNING = 4
-PASSES_PER_SPLIT = 16
-_ARRIVALS = "node bigint, time bigint, via bigint"
+PASSES_BEFORE_BLOCKS = 16
 _ROWS_PER_BATCH = 10_000
 
 
@@ -29,47 +37,52 @@ def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
     link that departs at a given time can be taken only from a source reached before then. If
     ``departs`` is null it can be taken at any time and takes 1; either all links have a time or
     none has. Ties go to the smallest neighbour. ``links`` is read in every pass.
-
-    Each pass moves on from just the nodes that the last one improved. Every few passes the links
-    that can no longer improve anything are dropped. What remains is mostly long, thin chains, and
-    each part of it that fits one task is finished there instead of costing a pass per link.
     """
     limit = task_rows(links.sparkSession)
     frontier = starts.selectExpr("node", "bigint(time) AS time", "bigint(NULL) AS via")
     reached = frontier
     for passes in count(1):
-        frontier, latest = measure(_advance(frontier, links, reached), earliest="min(time)")
-        reached = reached.unionByName(frontier)
-        if latest["earliest"] is None:
+        offers = _improving(_earliest(_offers(links, frontier)), "node", "time, via", reached)
+        frontier, moved = measure(offers, earliest="min(time)")
+        if moved["earliest"] is None:
             return _earliest(reached)
+        reached = reached.unionByName(frontier)
         if passes % PASSES_PER_PRUNING:
             continue
 
         reached = materialize(_earliest(reached))
-        soonest = f"coalesce(departs, {latest['earliest']}L + 1)"
-        links, remaining = measure(_improving(links, soonest, reached), n="count(*)")
+        soonest = f"coalesce(departs, {moved['earliest']}L + 1)"
+        still_ahead = links.where(f"{soonest} > {moved['earliest']}")
+        links, remaining = measure(
+            _improving(still_ahead, "target", f"{soonest}, source", reached),
+            n="count(*)",
+            timed="count(departs) > 0",
+        )
         if remaining["n"] <= limit:
-            tail = _finish(with_columns(links, component="0L"), frontier)
+            tail = _search(with_columns(links, block="0L"), frontier)
             return _earliest(reached.unionByName(tail))
-        if passes % PASSES_PER_SPLIT == 0:
-            small_parts, links = split_by_component_size(links, "source", "target")
-            reached = reached.unionByName(materialize(_finish(small_parts, frontier)))
+        if passes == PASSES_BEFORE_BLOCKS:
+            links = materialize(_with_blocks(links, remaining["timed"], limit))
 
 
-def _advance(frontier: DataFrame, links: DataFrame, reached: DataFrame) -> DataFrame:
-    offers = (
-        links.join(frontier.selectExpr("node AS source", "time AS since"), "source")
-        .where("departs IS NULL OR departs > since")
-        .selectExpr("target AS node", "coalesce(departs, since + 1) AS time", "source AS via")
+def _offers(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The arrivals one link on from the frontier, and anywhere in the blocks that it touches."""
+    taken = links.join(frontier.selectExpr("node AS source", "time AS since"), "source").where(
+        "departs IS NULL OR departs > since"
     )
-    best = with_columns(_earliest(offers), target="node")
-    return _improving(best, "time", reached).drop("target")
+    offers = taken.selectExpr(
+        "target AS node", "coalesce(departs, since + 1) AS time", "source AS via"
+    )
+    if "block" not in links.columns:
+        return offers
+    touched = links.join(taken.select("block").distinct(), "block", "left_semi")
+    return offers.unionByName(_search(touched, frontier))
 
 
-def _improving(rows: DataFrame, time: str, reached: DataFrame) -> DataFrame:
-    """The rows whose ``target`` has not been reached by the given time."""
-    known = reached.selectExpr("node AS known_node", "time AS known_time")
-    return rows.join(known, F.expr(f"target = known_node AND known_time <= {time}"), "left_anti")
+def _improving(rows: DataFrame, node: str, arrival: str, reached: DataFrame) -> DataFrame:
+    """The rows whose arrival, a time and a neighbour, beats every known one at their node."""
+    known = reached.selectExpr("node AS known_node", "array(time, via) AS known")
+    return rows.join(known, F.expr(f"{node} = known_node AND known <= array({arrival})"), "anti")
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
@@ -77,19 +90,34 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
     return best.selectExpr("node", "best.*")
 
 
-def _finish(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Search each component to its end. No component may exceed the limit for one task."""
+def _with_blocks(links: DataFrame, timed: bool, limit: int) -> DataFrame:
+    """Add ``block``, which at most ``limit`` links share, or null for a link that is in none.
+
+    Timed links are cut into ranges of time. The others are cut into their components, after leaving
+    out a few links at random so that no chain is too long for a block.
+    """
+    if timed:
+        numbered = number_rows(links, series="0", order=["departs", "source", "target"])
+        return numbered.selectExpr(*links.columns, f"number DIV {limit} AS block")
+    ends = "least(source, target), greatest(source, target)"
+    left_out = f"pmod(xxhash64({ends}), {limit // 16 + 2}) = 0"
+    small, large = split_by_component_size(links.where(f"NOT {left_out}"), "source", "target")
+    return union_all([small.withColumnRenamed("component", "block"), large, links.where(left_out)])
+
+
+def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The arrivals that the frontier can make without leaving a block."""
     return (
         links.join(frontier.selectExpr("node AS source", "time"), "source", "left")
-        .select("component", "source", "target", "departs", "time")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(_search_components, _ARRIVALS)
+        .select("block", "source", "target", "departs", "time")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_search_blocks, "node bigint, time bigint, via bigint")
     )
 
 
 @shipped
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for b in batches for row in zip(*(column.to_pylist() for column in b.columns)))
     arrivals = (found for _, links in groupby(rows, itemgetter(0)) for found in _dijkstra(links))
     while chunk := list(islice(arrivals, _ROWS_PER_BATCH)):

@@ -10,7 +10,8 @@ from guildbook.functions.expressions import fan_out, named
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``node`` and ``degree`` for the distinct undirected edges ``a``, ``b``."""
-    return edges.selectExpr(fan_out("node", "a", "b")).groupBy("node").agg(*named(degree="count(*)"))
+    ends = edges.selectExpr(fan_out("node", "a", "b"))
+    return ends.groupBy("node").agg(*named(degree="count(*)"))
 
 
 def triangles(edges: DataFrame, node_degrees: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions. Everything they produce runs inside the JVM."""
+"""Builders of Spark SQL expressions. Everything that they produce runs inside the JVM.
+
+Expressions are text rather than Column objects, so that one rule serves DataFrames and SQL
+functions alike, and a long expression costs one call to the JVM instead of hundreds.
+"""

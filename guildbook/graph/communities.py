@@ -27,10 +27,11 @@ def friend_communities(spark: SparkSession, source: Source, merges: int = 3) ->
     snapshot = Snapshot.open(spark, source)
     ties, figures = measure(_ties(friendships(snapshot)), n="count(*)")
     closest = "max_by(friend, struct(weight, xxhash64(friend)))"
+    either_of_the_two = "if(xxhash64(node) > xxhash64(closest), node, closest)"
     labels = materialize(
         ties.groupBy("node")
         .agg(*named(degree="count(*)", closest=closest))
-        .selectExpr("node", "degree", "if(xxhash64(node) > xxhash64(closest), node, closest) label")
+        .selectExpr("node", "degree", f"{either_of_the_two} AS label")
     )
     labels = _vote(labels, ties, turn=0)
     for turn in range(1, merges + 1):
@@ -86,4 +87,5 @@ def _merge(labels: DataFrame, ties: DataFrame, n_ties: int) -> DataFrame:
         .groupBy("label")
         .agg(*named(joins="max_by(other, struct(gain, other))"))
     )
-    return labels.join(moves, "label", "left").selectExpr("node", "degree", "nvl(joins, label) label")
+    moved = labels.join(moves, "label", "left")
+    return moved.selectExpr("node", "degree", "nvl(joins, label) AS label")

@@ -63,7 +63,7 @@ def friend_triangles(spark: SparkSession, source: Source) -> DataFrame:
         "user_id",
         "coalesce(degree, 0) AS n_friends",
         "coalesce(count, 0) AS n_triangles",
-        "if(degree > 1, 2 * coalesce(count, 0) / (double(degree) * (degree - 1)), NULL) clustering",
+        "try_divide(coalesce(count, 0), double(degree) * (degree - 1) / 2) AS clustering",
     )
 
 
@@ -99,7 +99,8 @@ def friend_distance(spark: SparkSession, source: Source, origin: int | None = No
         materialize(start.selectExpr("user_id AS node", "0 AS time")),
         both_ways(edges, "source, target", "bigint(NULL) AS departs"),
     )
-    return for_every_user(snapshot, arrivals.selectExpr("node", "int(time) hops", "via via_id"))
+    distances = arrivals.selectExpr("node", "int(time) AS hops", "via AS via_id")
+    return for_every_user(snapshot, distances)
 
 
 def approx_friend_reach(spark: SparkSession, source: Source, steps: int = 3) -> DataFrame:

@@ -44,11 +44,11 @@ def friends_in_servers(spark: SparkSession, source: Source) -> DataFrame:
     def memberships_of(end: str) -> DataFrame:
         return memberships.selectExpr(f"user_id AS {end}", "server_id", f"role_id AS {end}_role")
 
-    friends_role = "if(fewer = user_id, more_role, fewer_role)"
+    friend_is_admin = f"if(fewer = user_id, more_role, fewer_role) = {ADMIN}"
     together = (
         edges.join(memberships_of("fewer"), "fewer")
         .join(memberships_of("more"), ["more", "server_id"])
         .groupBy("user_id", "server_id")
-        .agg(*named(n_friends_here="count(*)", n_admin_friends=f"count_if({friends_role} = {ADMIN})"))
+        .agg(*named(n_friends_here="count(*)", n_admin_friends=f"count_if({friend_is_admin})"))
     )
     return memberships.drop("role_id").join(together, ["user_id", "server_id"], "left").fillna(0)

@@ -50,6 +50,7 @@ def _users_at_cutoffs(messages: DataFrame, horizon: int) -> DataFrame:
     elapsed = f"({last or 0}L - unix_micros(sent_at))"
     cutoffs = (horizon, *(2 * horizon + 7 * weeks for weeks in TRAINING_WEEKS))
     recent = f"age >= cutoff AND age < cutoff + {horizon}"
+    earlier = f"age >= cutoff + {horizon} AND age < cutoff + {2 * horizon}"
     return (
         messages.groupBy("user_id", *named(age=floor_div(elapsed, MICROS_PER_DAY)))
         .agg(*named(n="count(*)", exact_age=f"min({elapsed}) / {MICROS_PER_DAY}"))
@@ -59,7 +60,7 @@ def _users_at_cutoffs(messages: DataFrame, horizon: int) -> DataFrame:
             *named(
                 n_recent=f"sum(if({recent}, n, 0))",
                 active_days=f"count_if({recent})",
-                earlier_days=f"count_if(age >= cutoff + {horizon} AND age < cutoff + {2 * horizon})",
+                earlier_days=f"count_if({earlier})",
                 silent_days=f"min(if({recent}, exact_age - cutoff, NULL))",
                 churned=f"NOT bool_or(age < cutoff AND age >= cutoff - {horizon})",
             )

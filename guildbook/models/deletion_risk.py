@@ -50,7 +50,8 @@ def predict_message_deletion(
         )
         signs = ("worst_word", "all_words", "author")
         chance = fit_chance(rows.where("label IS NOT NULL"), "label", signs)
-    return rows.where("label IS NULL").selectExpr("id message_id", "is_deleted", f"{chance} score")
+    unlabelled = rows.where("label IS NULL")
+    return unlabelled.selectExpr("id AS message_id", "is_deleted", f"{chance} AS score")
 
 
 def _records(rows: DataFrame, key: str) -> DataFrame:

@@ -18,5 +18,6 @@ def fit_chance(examples: DataFrame, outcome: str, signs: Sequence[str]) -> str:
     features = array_to_vector(F.expr(f"array({', '.join(f'double({s})' for s in signs)})"))
     rows = examples.select(features.alias("features"), F.expr(f"double({outcome}) AS label"))
     model = LogisticRegression(maxIter=15, regParam=0.005, tol=1e-4).fit(rows)
-    terms = (f"{weight!r}D * ({s})" for weight, s in zip(model.coefficients.toArray().tolist(), signs))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * ({sign})" for weight, sign in zip(weights, signs))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

@@ -58,10 +58,11 @@ def recommend_servers(
 
 def _votes(memberships: DataFrame, servers: DataFrame) -> DataFrame:
     rosters = memberships.selectExpr("server_id AS item", "user_id AS group_id")
+    share = f"n_shared / (n_voters + {PRIOR_MEMBERS})"
     related = materialize(
         best_matches(rosters, NEIGHBOURS)
         .join(servers.selectExpr("server_id AS item", "n_members AS n_voters"), "item")
-        .selectExpr("item", "other AS server_id", f"n_shared / (n_voters + {PRIOR_MEMBERS}) AS vote")
+        .selectExpr("item", "other AS server_id", f"{share} AS vote")
         .join(servers, "server_id")
     )
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def segment_users(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     if figures["n"] < 2:
         return users.selectExpr("*", "0 AS segment")
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         means = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment")
         return means.setMaxIter(50).setTol(0.02).fit(_with_features(points))
 

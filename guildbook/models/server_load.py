@@ -35,7 +35,9 @@ def forecast_server_load(spark: SparkSession, source: Source) -> DataFrame:
     factors = _weekday_factors(volumes, days_of_history=start - span["first"])
 
     actuals = {f"actual_{d}": f"sum(if(day = {start + d}, n, 0))" for d in _WEEK}
-    week = (f"date_from_unix_date({start + d}), actual_{d}, volume * {factors[d]!r}D" for d in _WEEK)
+    week = (
+        f"date_from_unix_date({start + d}), actual_{d}, volume * {factors[d]!r}D" for d in _WEEK
+    )
     return (
         daily.groupBy("server_id")
         .agg(*named(volume=f"sum({weighted})", **actuals))

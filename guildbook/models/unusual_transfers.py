@@ -60,7 +60,7 @@ def flag_unusual_transfers(
         "doubtful_receiver": rarity("doubtful"),
         "drains_account": "nvl(log1p(abs(amount_sent) / (held + usual_amount + 1)), 0)",
     }
-    ranked = ", ".join(f"struct({value} AS size, '{name}' AS name)" for name, value in surprises.items())
+    ranked = ", ".join(f"struct({v} AS size, '{name}' AS name)" for name, v in surprises.items())
     return with_columns(rows, score=f"round({' + '.join(surprises.values())}, 6)").selectExpr(
         *("id AS transaction_id", "sender_id", "receiver_id", "amount_sent"),
         "round(usual_amount, 2) AS usual_amount",
@@ -84,16 +84,17 @@ def _describe(snapshot: Snapshot) -> DataFrame:
         .agg(*named(id="min(id)"))
         .join(friends, pair, "left_anti")
     )
-    holders = snapshot["points_balance"].groupBy("user_id").agg(*named(held="sum(balance)"))
+    holdings = named(held="double(greatest(sum(balance), 0))")
+    holders = snapshot["points_balance"].groupBy("user_id").agg(*holdings)
     holders = materialize(snapshot.lookup(holders, "users", {"user_id": "id"}, verified="verified"))
     return (
         transfers.join(to_strangers.selectExpr("id", "1 AS stranger"), "id", "left")
-        .join(holders.selectExpr("user_id sender_id", "greatest(held, 0) held"), "sender_id", "left")
+        .join(holders.selectExpr("user_id AS sender_id", "held"), "sender_id", "left")
         .join(holders.selectExpr("user_id AS receiver_id", "verified"), "receiver_id", "left")
         .selectExpr(
             *transfers.columns,
             "log1p(abs(amount_sent)) AS size",
-            "double(held)",
+            "held",
             "nvl(stranger, 0) AS stranger",
             "int(verified IS NOT TRUE) AS doubtful",
         )
@@ -114,7 +115,8 @@ def _compare_with_habits(rows: DataFrame, everybody: dict[str, float]) -> DataFr
         doubtfuls="nvl(doubtfuls - doubtful, 0)",
     )
     mean = f"(sizes + {pull * everybody['mean']!r}D) / (n + {pull!r}D)"
-    scatter = f"greatest(squares - sizes * sizes / greatest(n, 1), 0) + {PRIOR_TRANSFERS * within!r}D"
+    own_scatter = "greatest(squares - sizes * sizes / greatest(n, 1), 0)"
+    scatter = f"{own_scatter} + {PRIOR_TRANSFERS * within!r}D"
     variance = f"({scatter}) / (greatest(n - 1, 0) + {PRIOR_TRANSFERS}) * (1 + 1 / (n + {pull!r}D))"
     return with_columns(
         others, usual_amount=f"expm1({mean})", amount_z=f"(size - {mean}) / sqrt({variance})"

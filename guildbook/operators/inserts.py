@@ -58,7 +58,8 @@ def assign_ids(
         (number_rows, rows, by_table(range(len(goes_to))), ["seq"]),
         *((snapshot.last_id, table) for table in goes_to),
     )
-    return numbered.selectExpr(*rows.columns, f"{by_table(last_ids)} + 1 + {ids_per_row} * number id")
+    new_id = f"{by_table(last_ids)} + 1 + {ids_per_row} * number"
+    return numbered.selectExpr(*rows.columns, f"{new_id} AS id")
 
 
 def insert_rows(

@@ -37,6 +37,7 @@ OUTCOME_COLUMNS = (
     *("seq", "kind", *CALL_COLUMNS),
     *("outcome", "reason", "points", "id", "balance_after"),
 )
+_TO_SELF = "(kind = 'transfer' AND other_id <=> user_id)"
 _BEFORE_ALL_CALLS = f"bigint({-(2**63)})"
 
 
@@ -94,7 +95,7 @@ def _balances_after(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     """
     sides = fan_out(
         "user_id, debited, n_debits, n_to_self, received, n_received",
-        "payer, moved, 1, int(kind = 'transfer' AND other_id <=> payer), 0L, 0",
+        f"payer, moved, 1, int({_TO_SELF}), 0L, 0",
         "payee, 0L, 0, 0, moved, 1",
     )
     legs = calls.where("reason IS NULL AND kind <> 'open'").selectExpr(sides)
@@ -149,7 +150,7 @@ def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
 def _accounts(snapshot: Snapshot, calls: DataFrame, screened: DataFrame) -> DataFrame:
     """Per user in the calls: the starting balance, and when a first and a second row appear."""
     parties = calls.selectExpr(fan_out("user_id", "user_id", "other_id")).distinct()
-    stored = snapshot["points_balance"].join(parties, "user_id", "left_semi")
+    stored = snapshot["points_balance"].where("user_id IS NOT NULL")
     opened = screened.where("reason IS NULL AND kind = 'open' AND user_id IS NOT NULL")
     rows = stored.selectExpr("user_id", f"{_BEFORE_ALL_CALLS} AS seq", "balance").union(
         opened.select("user_id", "seq", "points")
@@ -164,6 +165,7 @@ def _accounts(snapshot: Snapshot, calls: DataFrame, screened: DataFrame) -> Data
                 second_row="max(if(rank = 2, seq, NULL))",
             )
         )
+        .join(parties, "user_id", "left_semi")
     )
 
 
@@ -192,7 +194,7 @@ def _as_moves(calls: DataFrame, accounts: DataFrame) -> DataFrame:
             END""",
         payer_balance="own.start",
         payee_balance="if(kind = 'open', own.start, other.start)",
-        moved="if(dangling OR points IS NULL OR kind = 'transfer' AND other_id = user_id, 0L, NULL)",
+        moved=f"if(dangling OR points IS NULL OR {_TO_SELF}, 0L, NULL)",
     ).drop("own", "other")
 
 
@@ -209,7 +211,7 @@ def _judge(calls: DataFrame) -> DataFrame:
         ("numeric_overflow", f"payer IS NOT NULL AND payee_balance + cents > {MAX_BALANCE_CENTS}"),
         ("foreign_key", "dangling"),
     )
-    should_move = "reason IS NULL AND NOT (kind = 'transfer' AND other_id <=> user_id)"
+    should_move = f"reason IS NULL AND NOT {_TO_SELF}"
     rows = with_columns(
         rows,
         balance_after=f"""CASE

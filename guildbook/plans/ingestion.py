@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.catalog import TABLES
 from guildbook.plans import steps
 from guildbook.plans.results import if_accepted, tally
-from guildbook.sources.snapshot import Source
+from guildbook.sources.snapshot import Snapshot, Source
 
 
 def register_users(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Register pending signups. One row per request, with the user as stored if accepted."""
     stored = ("id", "username", "display_name", "badge", "pfp", "status", "verified")
-    return _insert(steps.SIGNUPS, spark, source, output, stored)
+    return _stored_rows(steps.SIGNUPS.outcomes_of_run(spark, source, output), stored)
 
 
 def create_servers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Create pending servers. One row per request, with the server as stored if accepted."""
-    stored = ("id", "server_name", "display_name", "banner", "icon", "description")
-    return _insert(steps.NEW_SERVERS, spark, source, output, (*stored, "security_level"))
+    stored = TABLES["servers"].columns
+    return _stored_rows(steps.NEW_SERVERS.outcomes_of_run(spark, source, output), stored)
 
 
 def post_messages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Validate, timestamp, number and append pending server messages. One row per request."""
     stored = ("id", "user_id", "server_id", "message", "attachment", "sent_at")
-    return _insert(steps.POSTS, spark, source, output, stored)
+    return _stored_rows(steps.POSTS.outcomes_of_run(spark, source, output), stored)
 
 
 def send_direct_messages(
@@ -32,7 +35,7 @@ def send_direct_messages(
 ) -> DataFrame:
     """Validate, number and append pending direct messages. One row per request."""
     stored = ("id", "author_id", "receiver_id", "message", "attachment")
-    return _insert(steps.DIRECT_MESSAGES, spark, source, output, stored)
+    return _stored_rows(steps.DIRECT_MESSAGES.outcomes_of_run(spark, source, output), stored)
 
 
 def admit_members(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -40,13 +43,13 @@ def admit_members(spark: SparkSession, source: Source, output: str | None = None
 
     One row per request, with the ids and the role that it came to.
     """
-    outcomes = steps.JOINS.run(spark, source, output)[steps.JOINS.outcomes]
+    outcomes = steps.JOINS.outcomes_of_run(spark, source, output)
     return outcomes.select("seq", "user_id", "server_id", "role_id", "outcome", "reason")
 
 
 def make_friends(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store pending friendships both ways. One row per call, with the ids of its two edges."""
-    outcomes = steps.FRIENDSHIPS.run(spark, source, output)[steps.FRIENDSHIPS.outcomes]
+    outcomes = steps.FRIENDSHIPS.outcomes_of_run(spark, source, output)
     return outcomes.selectExpr(
         "seq",
         "user_1_id AS user_id",
@@ -59,7 +62,8 @@ def make_friends(spark: SparkSession, source: Source, output: str | None = None)
 
 def update_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge profile and verification edits. One row per user, with counts of their edits."""
-    return _edit(steps.USER_EDITS, spark, source, output, "users", "left").drop("password_hash")
+    after = steps.USER_EDITS.run(spark, source, output)
+    return _with_edit_counts(after, steps.USER_EDITS, "users", "left").drop("password_hash")
 
 
 def update_servers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -67,21 +71,21 @@ def update_servers(spark: SparkSession, source: Source, output: str | None = Non
 
     Raising the security level evicts nobody; ``audit_membership_gate`` finds who stayed.
     """
-    return _edit(steps.SERVER_EDITS, spark, source, output, "servers", "left")
+    after = steps.SERVER_EDITS.run(spark, source, output)
+    return _with_edit_counts(after, steps.SERVER_EDITS, "servers", "left")
 
 
 def edit_messages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge text and attachment edits. One row per message that some edit names."""
-    edited = _edit(steps.MESSAGE_EDITS, spark, source, output, "messages_in_servers", "inner")
+    after = steps.MESSAGE_EDITS.run(spark, source, output)
+    edited = _with_edit_counts(after, steps.MESSAGE_EDITS, "messages_in_servers", "inner")
     return edited.drop("user_id", "server_id")
 
 
-def _insert(step: steps.Step, spark, source, output, stored: tuple[str, ...]) -> DataFrame:
-    outcomes = step.run(spark, source, output)[step.outcomes]
-    return outcomes.selectExpr("seq", "outcome", "reason", *if_accepted(*stored))
+def _stored_rows(outcomes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return outcomes.selectExpr("seq", "outcome", "reason", *if_accepted(*columns))
 
 
-def _edit(step: steps.Step, spark, source, output, table: str, how: str) -> DataFrame:
-    snapshot = step.run(spark, source, output)
+def _with_edit_counts(snapshot: Snapshot, step: steps.Step, table: str, how: str) -> DataFrame:
     rows = snapshot[table].join(tally(snapshot[step.outcomes], "id"), "id", how)
     return rows.fillna(0, ["n_accepted", "n_rejected"])

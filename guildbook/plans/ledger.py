@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.functions.expressions import one_of
 from guildbook.operators.ledger.calls import settle_calls
 from guildbook.plans import steps
 from guildbook.plans.results import if_accepted
@@ -14,21 +13,21 @@ from guildbook.sources.snapshot import Snapshot, Source
 
 def open_accounts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Open pending accounts, refusing unverified users. One row per call."""
-    return _settle(steps.OPENINGS, spark, source, output).selectExpr(
+    return steps.OPENINGS.outcomes_of_run(spark, source, output).selectExpr(
         "seq", "user_id", "outcome", "reason", "id AS balance_id", "balance_after AS balance"
     )
 
 
 def transfer_points(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Settle pending transfers alone, in order. One row per call, with the sender's balance."""
-    return _settle(steps.TRANSFERS, spark, source, output).selectExpr(
+    return steps.TRANSFERS.outcomes_of_run(spark, source, output).selectExpr(
         "seq", "outcome", "reason", "balance_after AS sender_balance"
     )
 
 
 def send_gifts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Settle pending gifts alone, in order. One row per call, with price and sender's balance."""
-    return _settle(steps.GIFTS, spark, source, output).selectExpr(
+    return steps.GIFTS.outcomes_of_run(spark, source, output).selectExpr(
         "seq",
         "outcome",
         "reason",
@@ -42,7 +41,7 @@ def settle_ledger(spark: SparkSession, source: Source, output: str | None = None
     One row per call, with the id of the row that it adds and the balance that it leaves. Running
     the three kinds one after another would give a different answer.
     """
-    return _settle(steps.LEDGER, spark, source, output).selectExpr(
+    return steps.LEDGER.outcomes_of_run(spark, source, output).selectExpr(
         "seq", "kind", "outcome", "reason", "id AS new_id", "balance_after"
     )
 
@@ -53,7 +52,3 @@ def closing_balances(spark: SparkSession, source: Source, output: str | None = N
     change = settle_calls(snapshot, steps.LEDGER.pending(snapshot), logged=())
     balances = change.table_after(snapshot, "points_balance")
     return publish_table(balances, "points_balance", output).select("id", "user_id", "balance")
-
-
-def _settle(step: steps.Step, spark, source, output) -> DataFrame:
-    return step.run(spark, source, output)[step.outcomes].where(one_of("kind", step.kinds))

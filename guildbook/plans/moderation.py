@@ -24,7 +24,7 @@ def authorize_deletes(spark: SparkSession, source: Source) -> DataFrame:
 
 def delete_messages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Flag the messages and append the audit log, both or neither. One row per call."""
-    outcomes = DELETIONS.run(spark, source, output)[DELETIONS.outcomes]
+    outcomes = DELETIONS.outcomes_of_run(spark, source, output)
     return outcomes.selectExpr(
         "seq", "message_id", "outcome", "reason", "id AS audit_id", *if_accepted("deleted_of_id")
     )

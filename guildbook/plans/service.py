@@ -58,10 +58,9 @@ def _run(
     spark: SparkSession, source: Source, output: str | None, requests: Source | None, in_order: bool
 ) -> DataFrame:
     """Nothing is visible until it is all published, so a stopped run can simply start again."""
-    source = Snapshot.open(spark, source)
-    target = Output(spark, source, output)
+    target = Output(spark, Snapshot.open(spark, source).with_requests(requests), output)
     with temporary_steps(spark):
-        state = _apply_logs(target, Snapshot.open(spark, requests or source), in_order)
+        state = _apply_logs(target, in_order)
         for table in STORED_TABLES:
             target.replace(table, clustered(state[table], table))
         written = target.flush()
@@ -71,11 +70,11 @@ def _run(
     return union_all(_outcomes(snapshot, step) for wave in WAVES for step in wave)
 
 
-def _apply_logs(target: Output, logs: Snapshot, in_order: bool) -> Snapshot:
+def _apply_logs(target: Output, in_order: bool) -> Snapshot:
     """Queue every step's outcomes, and return the tables as the last step leaves them."""
 
     def apply(step: steps.Step, state: Snapshot) -> Change:
-        return step.apply(state, step.pending(state, logs))
+        return step.apply(state, step.pending(state))
 
     state = Timeline(target.snapshot) if in_order else target.snapshot
     for wave in WAVES:

@@ -39,7 +39,7 @@ def load_snapshot(spark: SparkSession, source: Source, output: str | None = None
     missing |= missing_ids(export.with_tables({_MESSAGES: kept_messages}), _MESSAGES)
     marked = {table: mark_broken(export, table, missing) for table in STORED_TABLES}
 
-    target = Output(spark, None, output)
+    target = Output(spark, export, output)
     target.replace("quarantine", union_all(orphans(marked[t], t) for t in REFERRING_TABLES))
     for table, rows in marked.items():
         target.replace(table, clustered(rows.where("broken IS NULL").drop("broken"), table))

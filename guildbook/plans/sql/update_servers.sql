@@ -20,7 +20,8 @@ SELECT s.id, s.server_name,
        coalesce(arg_max([left(e.description, 500)], seq)
            FILTER (ok AND 'description' IN column_list), [s.description])[1] AS description,
        coalesce(arg_max([e.security_level], seq)
-           FILTER (ok AND 'security_level' IN column_list), [s.security_level])[1] AS security_level,
+           FILTER (ok AND 'security_level' IN column_list), [s.security_level])[1]
+           AS security_level,
        count(*) FILTER (ok) AS n_accepted, count(*) FILTER (NOT ok) AS n_rejected
 FROM servers s
 LEFT JOIN edits e ON e.server_id = s.id

@@ -53,7 +53,9 @@ class Step:
         """This step's rows and columns of a log or a stream, redeliveries included."""
         return log.where(one_of("kind", self.kinds)).selectExpr("seq", "kind", *self.columns)
 
-    def unseen(self, snapshot: Snapshot, requests: DataFrame, since: int | None = None) -> DataFrame:
+    def unseen(
+        self, snapshot: Snapshot, requests: DataFrame, since: int | None = None
+    ) -> DataFrame:
         """The requests that have no outcome yet.
 
         ``since`` is the least seq among them, if known. Older outcomes are then not read. The same
@@ -61,13 +63,14 @@ class Step:
         a small batch does not shuffle the large tables in which it looks things up.
         """
         recent = "true" if since is None else f"seq >= {since}"
+        requests = requests.where(recent)
         if self.outcomes not in snapshot:
-            return requests.where(recent)
-        return requests.where(recent).join(snapshot[self.outcomes].where(recent), "seq", "left_anti")
+            return requests
+        return requests.join(snapshot[self.outcomes].where(recent), "seq", "left_anti")
 
-    def pending(self, snapshot: Snapshot, logs: Snapshot | None = None) -> DataFrame:
+    def pending(self, snapshot: Snapshot) -> DataFrame:
         """Each request that is still to be applied, once however often it was delivered."""
-        return self.unseen(snapshot, self.select((logs or snapshot)[self.log]).distinct())
+        return self.unseen(snapshot, self.select(snapshot[self.log]).distinct())
 
     def record(self, output: Output, change: Change, rewrite: bool) -> Output:
         """Queue the outcomes and the changed tables.
@@ -88,12 +91,15 @@ class Step:
 
     def run(self, spark: SparkSession, source: Source, output: str | None) -> Snapshot:
         """Apply the source's pending requests and publish the result."""
-        source = Snapshot.open(spark, source)
         target = Output(spark, source, output)
         with temporary_steps(spark):
-            change = self.apply(target.snapshot, self.pending(target.snapshot, source))
+            change = self.apply(target.snapshot, self.pending(target.snapshot))
             return self.record(target, change, rewrite=True).publish()
 
+    def outcomes_of_run(self, spark: SparkSession, source: Source, output: str | None) -> DataFrame:
+        """Run the step, and return the published outcomes of all requests of its kinds."""
+        return self.run(spark, source, output)[self.outcomes].where(one_of("kind", self.kinds))
+
 
 def _write_step(kind: str, columns: str, apply: Callable) -> Step:
     used = ("received_at", "column_list", *columns.split())

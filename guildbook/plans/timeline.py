@@ -24,7 +24,9 @@ class Timeline(Snapshot):
     tables it consults.
     """
 
-    def __init__(self, stored: Snapshot, changes: Sequence[Change] = (), final: Snapshot | None = None):
+    def __init__(
+        self, stored: Snapshot, changes: Sequence[Change] = (), final: Snapshot | None = None
+    ):
         final = final or stored
         super().__init__(final.spark, final.files, final.frames)
         self._stored, self._changes = stored, changes
@@ -32,10 +34,12 @@ class Timeline(Snapshot):
         self._edits = {t: rows for change in changes for t, rows in change.edits.items()}
 
     def after(self, change: Change) -> Timeline:
-        """The timeline with one more change. A table may get new rows from one and edits from one."""
+        """Add a change. Each table may get new rows from one change, and edits from one."""
         return Timeline(self._stored, [*self._changes, change], change.applied_to(self))
 
-    def lookup(self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str):
+    def lookup(
+        self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str
+    ) -> DataFrame:
         edited = {
             ours: theirs
             for ours, theirs in columns.items()
@@ -46,7 +50,9 @@ class Timeline(Snapshot):
         rows = self._lookup_as_created(rows, table, on, {**columns, "_row": "id"})
         return self._apply_earlier_edits(rows, self._edits[table], edited).drop("_row")
 
-    def _lookup_as_created(self, rows, table, on, columns: Mapping[str, str]) -> DataFrame:
+    def _lookup_as_created(
+        self, rows: DataFrame, table: str, on: Mapping[str, str], columns: Mapping[str, str]
+    ) -> DataFrame:
         """Look up each row as it was first written, if that was before the request."""
         if table not in self._created:
             return self._stored.lookup(rows, table, on, **columns)
@@ -57,7 +63,9 @@ class Timeline(Snapshot):
         return with_columns(found, **visible).drop("_created_at")
 
     @staticmethod
-    def _apply_earlier_edits(rows, edits: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    def _apply_earlier_edits(
+        rows: DataFrame, edits: DataFrame, columns: Mapping[str, str]
+    ) -> DataFrame:
         """An as-of join: requests and edits are interleaved, and the last write is carried on."""
         writes = edits.where(" OR ".join(map(listed, columns.values()))).selectExpr(
             "id AS _row",

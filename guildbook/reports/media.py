@@ -23,7 +23,9 @@ def media_manifest(spark: SparkSession, source: Source) -> DataFrame:
     """
     snapshot = Snapshot.open(spark, source)
     uses = union_all(
-        snapshot[table].selectExpr(fan_out("path", *columns), f"'{use}' use", f"{deleted} deleted")
+        snapshot[table].selectExpr(
+            fan_out("path", *columns), f"'{use}' AS use", f"{deleted} AS deleted"
+        )
         for use, (table, columns, deleted) in _USES.items()
     )
     counts = {f"n_{use}_uses": f"count_if(use = '{use}')" for use in _USES}

@@ -26,4 +26,5 @@ def with_username(
     snapshot: Snapshot, rows: DataFrame, user: str, name: str, how: str = "inner"
 ) -> DataFrame:
     """Add, as ``name``, the username of the id in the column ``user``."""
-    return rows.join(snapshot["users"].selectExpr(f"id AS {user}", f"username AS {name}"), user, how)
+    names = snapshot["users"].selectExpr(f"id AS {user}", f"username AS {name}")
+    return rows.join(names, user, how)

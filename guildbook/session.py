@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Leave ``master`` out under spark-submit."""
     builder = SparkSession.builder.appName("guildbook")
     if master:

@@ -8,6 +8,8 @@ split a large file among tasks; files with raw line breaks must each be read by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import TABLES
@@ -55,7 +57,7 @@ def import_dump(spark: SparkSession, path: str, table: str, output: str | None =
     return target.publish()[table]
 
 
-def _with_text(rows: DataFrame, table: str, convert, *extra: str) -> DataFrame:
+def _with_text(rows: DataFrame, table: str, convert: Callable, *extra: str) -> DataFrame:
     fields = TABLES[table].fields
     columns = (f"{convert(f.name)} AS {f.name}" if f.type == "string" else f.name for f in fields)
     return rows.selectExpr(*columns, *extra)

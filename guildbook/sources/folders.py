@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -57,5 +58,5 @@ class Folder:
         if not self._files.rename(self._locate(entry), target):
             raise OSError(f"could not move {self / entry} to {self / to}")
 
-    def _locate(self, entry: str):
+    def _locate(self, entry: str) -> JavaObject:
         return self._path_class(self / entry)

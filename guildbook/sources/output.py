@@ -27,7 +27,7 @@ class Output:
     ``replace``, ``append`` and ``upsert`` queue writes, and ``publish`` runs them and makes them
     visible in one step. Every write goes to a new subfolder, so a job that stops halfway leaves
     the last version intact. Tables that are not written stay where they are, in ``source``, and
-    an output that already holds a version carries on from that version instead of the source.
+    an output that already holds a version carries on from that version, with the source's requests.
     One job at a time may write to a folder.
     """
 
@@ -36,10 +36,8 @@ class Output:
         self.folder = Folder(spark, path or scratch_folder(spark, "output"))
         last = Manifest.latest(self.folder)
         self.version, self.batches = last.version, dict(last.batches)
-        if last.version or source is None:
-            self.snapshot = Snapshot(spark, last.tables)
-        else:
-            self.snapshot = Snapshot.open(spark, source)
+        start = Snapshot.open(spark, source or Snapshot(spark))
+        self.snapshot = start.with_files(last.tables).with_requests(start)
         self._queued: dict[str, list[_Write]] = {}
 
     def replace(self, name: str, rows: DataFrame) -> Output:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.catalog import REQUEST_LOGS
 from guildbook.distributed.workspace import aggregate
 from guildbook.sources.folders import Folder
 from guildbook.sources.manifest import Manifest, TableFiles, export_files
@@ -55,6 +56,13 @@ class Snapshot:
         """A table, or None if no job has written it yet."""
         return self[name] if name in self else None
 
+    def with_requests(self, source: Source | None) -> Snapshot:
+        """This snapshot with the request logs of another source, if one is given."""
+        logs = Snapshot.open(self.spark, source or self)
+        files = {log: logs.files[log] for log in REQUEST_LOGS if log in logs.files}
+        frames = {log: logs.frames[log] for log in REQUEST_LOGS if log in logs.frames}
+        return self.with_files(files).with_tables(frames)
+
     def with_tables(self, frames: Mapping[str, DataFrame]) -> Snapshot:
         """This snapshot with some tables swapped. Nothing is written."""
         return Snapshot(self.spark, self.files, {**self.frames, **frames})
@@ -67,7 +75,7 @@ class Snapshot:
         return snapshot
 
     def last_id(self, name: str) -> int:
-        """A table's greatest id, 0 if it is empty. It lies in the latest append, if that has rows."""
+        """A table's greatest id, or 0. It lies in the latest append, unless that is empty."""
         files = self.files.get(name)
         latest = [files.scan(self.spark, files.parts[-1])] if files and files.n_appends else []
         for rows in (*latest, self[name]):
@@ -75,7 +83,9 @@ class Snapshot:
                 return greatest
         return 0
 
-    def lookup(self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str):
+    def lookup(
+        self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str
+    ) -> DataFrame:
         """Give each row columns of the stored row that it names; nulls if there is none.
 
         ``on`` maps columns of ``rows`` to a unique key of the table, and ``columns`` maps new

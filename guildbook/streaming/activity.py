@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.analytics.activity import number_sessions
-from guildbook.distributed.workspace import materialize, measure
+from guildbook.distributed.workspace import measure
 from guildbook.functions.expressions import named, union_all, with_columns
 from guildbook.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_number, utc_hour
 from guildbook.sources.output import Output
@@ -19,7 +19,7 @@ LONGEST_DELAY_SECONDS = 72 * SECONDS_PER_HOUR
 
 
 def count_server_hours(messages: DataFrame, source: Source | None, output: str) -> DataStreamWriter:
-    """Keep ``server_hours`` current: messages, exact posters and attachments per server and hour."""
+    """Keep ``server_hours`` current: messages, posters and attachments per server and hour."""
     hour = ["server_id", "hour_start"]
     counts = ("n_messages", "n_posters", "n_attachments")
 
@@ -44,7 +44,8 @@ def count_server_hours(messages: DataFrame, source: Source | None, output: str)
         "1 AS n_messages",
         "int(attachment IS NOT NULL) AS n_attachments",
     )
-    return publish_each_batch(rows, source, output, "server_hours", "unix_seconds(hour_start)", handle)
+    position = "unix_seconds(hour_start)"
+    return publish_each_batch(rows, source, output, "server_hours", position, handle)
 
 
 def stream_server_activity(
@@ -62,7 +63,9 @@ def track_sessions(messages: DataFrame, source: Source | None, output: str) -> D
     stay in the table, marked ``absorbed``.
     """
     key = ["user_id", "started_at"]
-    extent = named(started_at="min(started_at)", ended_at="max(ended_at)", n_messages="sum(n_messages)")
+    extent = named(
+        started_at="min(started_at)", ended_at="max(ended_at)", n_messages="sum(n_messages)"
+    )
 
     def handle(target: Output, batch: Batch) -> None:
         spans = batch.rows.groupBy("user_id", "period").agg(*extent)
@@ -82,7 +85,8 @@ def track_sessions(messages: DataFrame, source: Source | None, output: str) -> D
             earlier = target.snapshot["user_visits"].where(f"period >= {periods['first']}")
             visits = visits.unionByName(earlier)
             absorbed.append(with_columns(near.join(sessions, key, "left_anti"), absorbed="true"))
-        target.upsert("user_sessions", union_all([_count_servers(sessions, visits), *absorbed]), key)
+        changed = union_all([_count_servers(sessions, visits), *absorbed])
+        target.upsert("user_sessions", changed, key)
 
     rows = messages.where("user_id IS NOT NULL AND sent_at IS NOT NULL").selectExpr(
         "user_id",

@@ -90,13 +90,15 @@ def watch_late_calls(calls: DataFrame, source: Source | None, output: str) -> Da
         arrivals = batch.rows if marks is None else union_all([batch.rows, marks])
         instants = arrivals.groupBy("received_at").agg(*named(top="max(seq)"))
         slicing = Slicing.of(arrivals, by=[], order=["unix_micros(received_at)"])
-        highs = materialize(slicing.running(instants, include_current=False, high_seq=("max", "top")))
+        highs = slicing.running(instants, include_current=False, high_seq=("max", "top"))
+        highs = materialize(highs)
         late = batch.rows.join(highs, "received_at").where("seq < high_seq")
+        late = late.select("seq", "kind", "received_at", "high_seq").distinct()
         if quarantined is not None:
             late = late.join(quarantined.where(f"seq >= {batch.first}"), "seq", "left_anti")
-        last_two = highs.orderBy("received_at", ascending=False).limit(2)
-        target.append("late_calls", late.select("seq", "kind", "received_at", "high_seq").distinct())
-        target.replace("arrival_marks", last_two.selectExpr("received_at", "greatest(top, high_seq) seq"))
+        marks = highs.selectExpr("received_at", "greatest(top, high_seq) AS seq")
+        target.append("late_calls", late)
+        target.replace("arrival_marks", marks.orderBy("received_at", ascending=False).limit(2))
 
     envelopes = calls.select("seq", "kind", "received_at")
     return publish_each_batch(envelopes, source, output, "late_calls", "seq", handle)

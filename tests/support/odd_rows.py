@@ -12,7 +12,7 @@ from tests.support.tables import at
 AWKWARD_TEXTS = (
     *("", " ", "  padded  ", "plain", "a,b", '"', '""', 'say "hi"', "'", "#note", "null", "NULL"),
     *("\\", "\\\\", "\\N", "\\n", "\\b", '\\"', "end\\", "tab\there", "\n", "a\r\nb", "\r", "\0"),
-    *("﻿mark", "é", "🙂" * 30, " ", "x" * 2000),
+    *("\ufeffmark", "e\u0301", "🙂" * 30, "\u2028", "x" * 2000),
 )
 AMOUNTS = (None, 0, -5, "0.004", "0.005", 10, 30, 30, 50, 80, 120, "999999.99", "999999.995", 10**7)
 BALANCES = (0, -20, 40, 100, 100, 300, 700, "999950.00", "999999.99")
@@ -57,12 +57,17 @@ class _OddRows:
     def time(self):
         day = 86_400 * self.pick(-61, -30, -28, -7, -1, 0, 0, 0, 0, 0, 1)
         seconds = self.pick(-0.5, 0, 0, 1.499999, 1.5, 5, 10, 10.000001, 1810, 3610, 5410.5, 50_000)
-        return self.pick(*[at(day + seconds)] * 18, None, datetime(1969, 12, 31, 23, 59, 59, 5, UTC))
+        before_the_epoch = datetime(1969, 12, 31, 23, 59, 59, 5, UTC)
+        return self.pick(*[at(day + seconds)] * 18, None, before_the_epoch)
+
+    def path(self):
+        return self.pick(None, None, "", "a.jpg", "A.jpg", "xyz.jpg", f"{self.user()}.png")
+
+    def pairs(self, other, n):
+        return sorted({(self.user(False), other(False)) for _ in range(n)})
 
     def tables(self):
-        pick, user, server = self.pick, self.user, self.server
-        path = lambda: pick(None, None, "", "a.jpg", "A.jpg", "xyz.jpg", f"{user()}.png")
-        pairs = lambda other, n: sorted({(user(False), other(False)) for _ in range(n)})
+        pick, user, server, path, pairs = self.pick, self.user, self.server, self.path, self.pairs
         seqs = iter(self.random.sample(range(-50, 5000), 1100))
         return {
             "users": [
@@ -99,11 +104,13 @@ class _OddRows:
                 {"id": pick(1, 2, 3), "user_1_id": a, "user_2_id": b} for a, b in pairs(user, 60)
             ],
             "points_balance": [
-                {"id": n, "user_id": owner, "balance": pick(*BALANCES), "opened_with": pick(None, 50)}
+                {"id": n, "user_id": owner, "balance": pick(*BALANCES)}
+                | {"opened_with": pick(None, 50)}
                 for n, owner in enumerate([*self.user_ids[:-5], None, None, 777, 5, 6])
             ],
             "points_transactions": [
-                {"id": n, "sender_id": user(), "receiver_id": user(), "amount_sent": pick(*BALANCES)}
+                {"id": n, "sender_id": user(), "receiver_id": user()}
+                | {"amount_sent": pick(*BALANCES)}
                 for n in range(-10, 130)
             ],
             "gifts_transactions": [

@@ -94,12 +94,14 @@ class SerialService:
         return row | {column: row[column][: LIMITS[column]] for column in texts}
 
     def signup(self, request):
-        row = self.checked(request, ("username", *PROFILE), ("username", "password_hash", "verified"))
+        required = ("username", "password_hash", "verified")
+        row = self.checked(request, ("username", *PROFILE), required)
         refuse_if(self.find("users", username=row["username"]), "duplicate_key")
         return self.insert("users", **row)
 
     def new_server(self, request):
-        row = self.checked(request, ("server_name", *SERVER_DETAILS), ("server_name", "display_name"))
+        required = ("server_name", "display_name")
+        row = self.checked(request, ("server_name", *SERVER_DETAILS), required)
         refuse_if(self.find("servers", server_name=row["server_name"]), "duplicate_key")
         return self.insert("servers", **row)
 
@@ -141,7 +143,8 @@ class SerialService:
         self.edit(request, "servers", "server_id", SERVER_DETAILS, ["display_name"])
 
     def edit_message(self, request):
-        self.edit(request, "messages_in_servers", "message_id", ("message", "attachment"), ["message"])
+        editable = ("message", "attachment")
+        self.edit(request, "messages_in_servers", "message_id", editable, ["message"])
 
     def friend(self, call):
         a, b = call["user_id"], call["other_id"]

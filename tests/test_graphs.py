@@ -58,7 +58,7 @@ def hops_from(start, neighbours):
 def hub_with_chains(export, limit_task_rows, monkeypatch):
     """Too much for one task at first, and after the first passes still too much as a whole."""
     limit_task_rows(100)
-    monkeypatch.setattr(paths, "PASSES_PER_SPLIT", paths.PASSES_PER_PRUNING)
+    monkeypatch.setattr(paths, "PASSES_BEFORE_BLOCKS", paths.PASSES_PER_PRUNING)
     chains = [[0, *range(100 * n, 100 * n + 45)] for n in range(1, 7)]
     chains += [[0, *range(800, 857)], list(range(900, 930)), [110, 50, 112]]
     pairs = [pair for chain in chains for pair in pairwise(chain)]
@@ -127,7 +127,7 @@ def test_influence_solves_the_pagerank_equations(spark, export, limit_task_rows)
 
 @pytest.mark.parametrize("jaccard", [True, False])
 def test_best_matches_through_many_hubs(spark, monkeypatch, jaccard):
-    """More hubs than one mask word holds, and items that must pass over all the first candidates."""
+    """More hubs than one mask word holds, and items that must pass over the first candidates."""
     monkeypatch.setattr(overlap, "DEEPEST_SHORTLIST", 70)
     draw = random.Random(3)
     groups = defaultdict(set)

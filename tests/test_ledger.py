@@ -97,7 +97,7 @@ def test_transfers_alone_and_closing_balances(spark, odd_export):
 
 
 def test_chains_too_long_for_bounds_or_one_task(export, assert_serial, limit_task_rows):
-    """Each transfer needs the one before it. The short chains fit a task; the long one is halved."""
+    """Each transfer needs the one before it. Short chains fit a task; the long one is halved."""
     limit_task_rows(8)
     chains = [range(100, 124), range(200, 206), range(300, 307)]
     source = export(

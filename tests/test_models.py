@@ -69,7 +69,8 @@ def test_churn_matches_the_length_of_the_silence(spark, larger_export):
     messages = messages_in(larger_export).dropna(subset=["user_id", "sent_at"])
     horizon = timedelta(days=28)
     cutoff = messages.sent_at.max() - horizon
-    recent = messages[messages.sent_at.between(cutoff - horizon, cutoff, "right")].groupby("user_id")
+    is_recent = messages.sent_at.between(cutoff - horizon, cutoff, "right")
+    recent = messages[is_recent].groupby("user_id")
     returned = set(messages[messages.sent_at > cutoff].user_id)
 
     scored = frame(predict_poster_churn(spark, larger_export), "user_id")
@@ -180,5 +181,6 @@ def test_the_same_amount_is_unusual_only_for_a_sender_of_small_sums(spark, expor
 
 def test_every_odd_transfer_gets_a_finite_score(spark, odd_export):
     scored = records(flag_unusual_transfers(spark, odd_export))
-    assert bag(scored, "transaction_id") == bag(read_export(odd_export)["points_transactions"], "id")
+    logged = read_export(odd_export)["points_transactions"]
+    assert bag(scored, "transaction_id") == bag(logged, "id")
     assert np.isfinite([row["score"] for row in scored]).all()

@@ -38,7 +38,8 @@ def test_only_the_hot_group_is_split_and_evenly(skewed):
 
 
 def test_numbers_run_on_across_partitions(spark):
-    rows = spark.range(400_000).selectExpr("xxhash64(id) AS position", "nullif(id % 3, 0) AS series")
+    columns = "xxhash64(id) AS position", "nullif(id % 3, 0) AS series"
+    rows = spark.range(400_000).selectExpr(*columns)
     numbered = number_rows(rows, "series", ["position"])
     plain = "nvl2(series, row_number() OVER (PARTITION BY series ORDER BY position) - 1, NULL)"
     assert len(numbered.inputFiles()) > 1

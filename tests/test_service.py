@@ -94,11 +94,12 @@ def test_replay_shows_each_request_only_what_came_before_it(spark, export):
 
 def test_a_community_from_its_first_signup_to_its_reports(spark, export, tmp_path):
     authors_and_servers = [(1, 1), (1, 1), (3, 1), (1, 1), (3, 1), (4, 1), (2, 2), (1, 2)]
+    with_roles = [(1, 1, 3), (1, 2, 2), (2, 1, 3), (2, 2, 2), (4, 2, 1)]
     logs = both_logs(
         *(signup(f"u{n}", verified=n < 5) for n in range(1, 6)),
         request("new_server", server_name="s1", display_name="Hall 1", security_level="Level 2"),
         request("new_server", server_name="s2", display_name="Hall 2"),
-        *(join(u, s, role_id=r) for u, s, r in [(1, 1, 3), (1, 2, 2), (2, 1, 3), (2, 2, 2), (4, 2, 1)]),
+        *(join(u, s, role_id=role) for u, s, role in with_roles),
         *(join(u, 1) for u in (3, 4, 5)),
         *(
             request("post", user_id=u, server_id=s, message=f"m{n}")

@@ -20,7 +20,6 @@ from tests.support.tables import (
     message,
     read_export,
     reasons,
-    records,
     request,
     user,
     write_rows,

@@ -25,7 +25,8 @@ def test_only_an_excess_of_spaces_is_cut(spark):
 
 def test_amounts_round_away_from_zero(spark):
     amounts = Decimal("1.005"), Decimal("-1.005"), Decimal("999999.995"), None
-    rows = coerce_decimals(numbered(spark, "balance decimal(14,3)", *zip(amounts)), "points_balance")
+    requested = numbered(spark, "balance decimal(14,3)", *zip(amounts))
+    rows = coerce_decimals(requested, "points_balance")
     assert reasons(rows) == [None, None, "numeric_overflow", None]
     assert bag(rows, "balance") == Counter(zip([Decimal("1.01"), Decimal("-1.01"), None, None]))
 
@@ -39,7 +40,7 @@ def test_times_round_to_the_nearest_second(spark):
 
 def test_an_omitted_column_gets_its_default_but_a_null_stays(spark):
     rows = apply_defaults(numbered(spark, "badge string", [None]), "users")
-    assert bag(rows, "badge", "pfp", "status", "bio") == Counter([(None, "xyz.jpg", "Active", None)])
+    assert list(bag(rows, "badge", "pfp", "status", "bio")) == [(None, "xyz.jpg", "Active", None)]
 
 
 def test_any_table_can_be_inserted_into(spark, export):
