@@ -139,7 +139,7 @@ def _matches_in_hubs(
         asked = asking.select("hub", "mask").distinct()
         heads = _first(offers, ["hub", "other_mask"], order, depth).drop("rank")
         compared = asked.join(heads, "hub").selectExpr("*", f"{_shared_hubs(hubs)} AS n_shared")
-        shortlists = _first(compared, ["hub", "mask", "n_shared"], order, depth)
+        shortlists = materialize(_first(compared, ["hub", "mask", "n_shared"], order, depth))
         offered = materialize(asking.join(shortlists.drop("other_mask"), ["hub", "mask"]))
         usable = _without(offered.where("item <> other"), excluded)
         found.append(usable)

@@ -45,6 +45,10 @@ def stream_flood_alerts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``alert_on_floods`` in time order, so that no message is late. One row per alert."""
+    # Each state partition writes its own files in every batch and is never coalesced, so there
+    # should be no more of them than cores.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     in_time_order = {"messages_in_servers": "unix_micros(sent_at)"}
-    output = backfill(spark, source, output, alert_on_floods, **in_time_order)
+    output = backfill(session, source, output, alert_on_floods, **in_time_order)
     return Snapshot.open(spark, output)["flood_alerts"]

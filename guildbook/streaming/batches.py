@@ -59,7 +59,10 @@ def publish_each_batch(
 
     def publish(rows: DataFrame, number: int) -> None:
         target = Output(spark, source, output)
-        if number <= target.batches.get(name, -1):
+        published = target.batches.get(name, -1)
+        if number < published:
+            raise RuntimeError(f"the checkpoint of {name} is behind the tables in {output}")
+        if number == published:
             return
         with temporary_steps(spark):
             # Handlers read a batch many times, and outside the stream's own restricted session.

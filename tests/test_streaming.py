@@ -1,6 +1,7 @@
 """Streams give the batch answer however they are cut, redelivered, delayed or stopped."""
 
 from collections import Counter
+from functools import partial
 from itertools import count
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from guildbook.sources.manifest import Manifest
 from guildbook.sources.snapshot import Snapshot
-from guildbook.streaming import activity, ledger, requests
+from guildbook.streaming import activity, alerts, ledger, requests
 from guildbook.streaming.backfill import read_stream
 from tests.support.serial_service import LEDGER_KINDS, SerialService
 from tests.support.tables import (
@@ -85,6 +86,23 @@ def test_a_published_batch_is_not_counted_again(spark, export, tmp_path, stop_in
     assert bag(hours) == Counter([(1, at(0), 9, 2, 0)])
 
 
+def test_a_foreign_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, feed, tmp_path):
+    batches = [message(1, 1, 1)], [message(2, 1, 1)]
+    feed(activity.count_server_hours, "messages_in_servers", None, *batches)
+    stream = read_stream(spark, str(tmp_path / "in"), "messages_in_servers")
+    writer = activity.count_server_hours(stream, None, str(tmp_path / "out"))
+    writer = writer.option("checkpointLocation", str(tmp_path / "elsewhere"))
+    with pytest.raises(StreamingQueryException, match="is behind the tables"):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def test_a_flood_alert_appears_and_grows_across_batches(feed):
+    flood = [message(n, 1, 1, n) for n in range(5)]
+    job = partial(alerts.alert_on_floods, per_minute=3)
+    after = feed(job, "messages_in_servers", None, flood[:2], flood[2:4], flood[4:])
+    assert bag(after["flood_alerts"]) == Counter([(1, 1, at(0), 5)])
+
+
 def test_a_late_call_is_refused_and_a_redelivered_one_ignored(export, feed):
     source = export(users=[user(1)], points_balance=balances((1, 100)))
     first, second, third = in_order(*[request("transfer", user_id=1, amount=10)] * 3)
