@@ -13,7 +13,8 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from guildbook.distributed.workspace import materialize, measure, shipped, task_rows
+from guildbook.distributed.tasks import integer_rows, shipped
+from guildbook.distributed.workspace import materialize, measure, task_rows
 from guildbook.functions.expressions import fan_out, named, with_columns
 
 
@@ -87,7 +88,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+        for a, b in integer_rows(batch):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     nodes = list(parent)

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from guildbook.distributed.components import split_by_component_size
 from guildbook.distributed.ordered import number_rows
-from guildbook.distributed.workspace import materialize, measure, shipped, task_rows
+from guildbook.distributed.tasks import integer_rows, shipped
+from guildbook.distributed.workspace import materialize, measure, task_rows
 from guildbook.functions.expressions import named, union_all, with_columns
 
 PASSES_PER_PRUNING = 4
@@ -118,7 +119,7 @@ def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
 
 @shipped
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for b in batches for row in zip(*(column.to_pylist() for column in b.columns)))
+    rows = (row for batch in batches for row in integer_rows(batch))
     arrivals = (found for _, links in groupby(rows, itemgetter(0)) for found in _dijkstra(links))
     while chunk := list(islice(arrivals, _ROWS_PER_BATCH)):
         columns = [pa.array(values, pa.int64()) for values in zip(*chunk)]

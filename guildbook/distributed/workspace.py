@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import re
-import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.guildbook.taskRows"
@@ -94,9 +93,3 @@ def concurrently(spark: SparkSession, *calls: tuple) -> list:
             for function, *arguments in calls
         ]
         return [future.result() for future in futures]
-
-
-def shipped(function: Callable) -> Callable:
-    """Send a task function's code with its tasks, so that executors need no copy of the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function

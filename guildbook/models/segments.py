@@ -34,8 +34,8 @@ def segment_users(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
         return users.selectExpr("*", "0 AS segment")
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment")
-        return means.setMaxIter(50).setTol(0.02).fit(_with_features(points))
+        means = KMeans(k=min(k, figures["n"]), seed=seed, maxIter=50, tol=0.02, solver="row")
+        return means.setWeightCol("count").setPredictionCol("segment").fit(_with_features(points))
 
     fits = concurrently(spark, *((fit, seed) for seed in SEEDS))
     best = min(fits, key=lambda model: model.summary.trainingCost)

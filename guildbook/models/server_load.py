@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.analytics.activity import timed_messages
 from guildbook.distributed.workspace import measure
-from guildbook.functions.expressions import fan_out, named
+from guildbook.functions.expressions import fan_out, literal, named
 from guildbook.functions.times import SECONDS_PER_DAY, period_number
 from guildbook.sources.snapshot import Snapshot, Source
 
-# Each week of history counts this much of the week after it.
-WEEKLY_DECAY = 0.75
+# For a quiet server, each week of history counts this much of the week after it.
+SLOWEST_DECAY = 0.8
+# By this age a week has no weight left to speak of.
+WEEKS_OF_MEMORY = 52
+# From about this many messages a week, a server's counts say more than their noise.
+BUSY_WEEK = 2500
 _WEEK = range(7)
 
 
 def forecast_server_load(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast the last seven days from the days before them, beside the actual daily counts.
 
-    Most servers are too quiet to show a weekly rhythm of their own. So the rhythm is learnt from
-    the whole service, and each server gets its recent share of each weekday's expected volume.
+    Each server gets its recent share of the whole service's expected week. A quiet server is judged
+    over many weeks and borrows the service's weekly rhythm. The busier a server is, the more its
+    own latest week decides both its share and its rhythm.
     """
     daily, span = measure(
         timed_messages(Snapshot.open(spark, source), "server_id")
@@ -29,31 +35,57 @@ def forecast_server_load(spark: SparkSession, source: Source) -> DataFrame:
         last="nvl(max(day), 0)",
     )
     start = span["last"] - len(_WEEK) + 1
-    weighted = f"if(day < {start}, n * pow({WEEKLY_DECAY}, ({start} - 1 - day) DIV 7), NULL)"
-    on_weekday = [f"sum(if(pmod(day - ({start}), 7) = {d}, {weighted}, 0))" for d in _WEEK]
-    volumes = [volume or 0.0 for volume in daily.selectExpr(*on_weekday).collect()[0]]
-    factors = _weekday_factors(volumes, days_of_history=start - span["first"])
-
-    actuals = {f"actual_{d}": f"sum(if(day = {start + d}, n, 0))" for d in _WEEK}
-    week = (
-        f"date_from_unix_date({start + d}), actual_{d}, volume * {factors[d]!r}D" for d in _WEEK
+    # Week 0 is the one to forecast, week 1 the one before it, and so on.
+    daily = daily.selectExpr(
+        "*", f"({span['last']} - day) DIV 7 AS week", f"pmod(day - ({start}), 7) AS weekday"
     )
+    past_weeks, coming_week, rhythm = _service_outlook(daily, start - span["first"])
+
+    service_volume = f"aggregate({literal(past_weeks[::-1])}, 0D, (older, n) -> older * decay + n)"
+    volume = " + ".join(f"volume_{weekday}" for weekday in _WEEK)
+    expected = f"nvl(try_divide({volume}, {service_volume}), 0) * {coming_week!r}D"
+    days = (
+        f"date_from_unix_date({start + weekday}), actual_{weekday},"
+        f" expected * (volume_{weekday} + {BUSY_WEEK * share!r}D) / (volume + {BUSY_WEEK})"
+        for weekday, share in zip(_WEEK, rhythm)
+    )
+    return (
+        _server_histories(daily)
+        .selectExpr("*", f"{volume} AS volume", f"{expected} AS expected")
+        .selectExpr("server_id", fan_out("day, actual, forecast", *days))
+    )
+
+
+def _server_histories(daily: DataFrame) -> DataFrame:
+    """Per server with a past: its decay, and each weekday's weighted volume and actual count."""
+    usual_week = "sum(if(week BETWEEN 1 AND 4, n, 0)) OVER (PARTITION BY server_id) / 4"
+    weighted = f"if(week BETWEEN 1 AND {WEEKS_OF_MEMORY}, n * pow(decay, week - 1), 0)"
+    volumes = {f"volume_{d}": f"sum(if(weekday = {d}, {weighted}, 0))" for d in _WEEK}
+    actuals = {f"actual_{d}": f"sum(if(weekday = {d} AND week = 0, n, 0))" for d in _WEEK}
     return (
-        daily.groupBy("server_id")
-        .agg(*named(volume=f"sum({weighted})", **actuals))
-        .where("volume IS NOT NULL")
-        .selectExpr("server_id", fan_out("day, actual, forecast", *week))
+        daily.selectExpr("*", f"{SLOWEST_DECAY}D / (1 + {usual_week} / {BUSY_WEEK}) AS decay")
+        .groupBy("server_id")
+        .agg(*named(decay="max(decay)", has_past="max(week) > 0", **volumes, **actuals))
+        .where("has_past")
     )
 
 
-def _weekday_factors(volumes: list[float], days_of_history: int) -> list[float]:
-    """What turns a server's weighted volume into its forecast, for each day of the coming week."""
-    factors = []
-    for weekday, volume in zip(_WEEK, volumes):
-        weeks_seen = (days_of_history + weekday) // 7
-        if weeks_seen > 0 and sum(volumes) > 0:
-            total_weight = (1 - WEEKLY_DECAY**weeks_seen) / (1 - WEEKLY_DECAY)
-            factors.append(volume / total_weight / sum(volumes))
-        else:
-            factors.append(1 / max(days_of_history, 1))
-    return factors
+def _service_outlook(
+    daily: DataFrame, days_of_history: int
+) -> tuple[tuple[int, ...], float, list[float]]:
+    """The service's past weekly totals, newest first; its expected week; each weekday's share."""
+    counts = np.zeros((WEEKS_OF_MEMORY, len(_WEEK)), dtype=np.int64)
+    remembered = daily.where(f"week BETWEEN 1 AND {WEEKS_OF_MEMORY}")
+    for week, weekday, n in remembered.groupBy("week", "weekday").sum("n").collect():
+        counts[week - 1, weekday] = n
+    age, weekday = np.indices(counts.shape)
+    on_record = 7 * (age + 1) - weekday <= days_of_history
+
+    def typical_week(decay: float) -> np.ndarray:
+        weights = decay**age * on_record
+        days = np.ma.divide((weights * counts).sum(axis=0), weights.sum(axis=0))
+        return days.filled(counts.sum() / max(on_record.sum(), 1))
+
+    coming = typical_week(SLOWEST_DECAY / (1 + counts[:4].sum() / 4 / BUSY_WEEK))
+    rhythm = typical_week(SLOWEST_DECAY) + 1e-9
+    return tuple(counts.sum(axis=1).tolist()), float(coming.sum()), (rhythm / rhythm.sum()).tolist()

@@ -33,11 +33,15 @@ from pyspark.sql import DataFrame
 from guildbook.catalog import MAX_BALANCE_CENTS
 from guildbook.distributed.components import split_by_component_size
 from guildbook.distributed.ordered import Slicing
-from guildbook.distributed.workspace import materialize, measure, shipped, task_rows
+from guildbook.distributed.tasks import integer_rows, shipped
+from guildbook.distributed.workspace import materialize, measure, task_rows
 from guildbook.functions.expressions import fan_out, named, union_all, with_columns
 
 MOVE_COLUMNS = ("seq", "cents", "payer", "payee", "payer_balance", "payee_balance", "moved")
+# A pass has stalled if it leaves more than this share of its moves open.
 STALLED_SHARE = 0.8
+# After a stall, bounds are tried again only on more moves than this many tasks could replay.
+REPLAYS_WORTH_A_PASS = 8
 
 _NET = "if(pays, -moved, moved)"
 _OPEN_DEBITS = "if(moved IS NULL AND pays, cents, 0)"
@@ -91,23 +95,36 @@ def _successes(moves: DataFrame, slicing: Slicing, try_components: bool = True)
         if limit < n["open"] <= STALLED_SHARE * n["judged"]:
             continue
 
-        contested = _along_accounts(moves, slicing).where("moved IS NULL")
+        contested = _still_open(moves, slicing)
         if n["open"] <= limit:
-            return union_all([*found, _replay(with_columns(contested, component="0L"))])
-        if try_components:
-            independent, moves = split_by_component_size(materialize(contested), "payer", "payee")
-            found.append(_replay(independent))
-            try_components = False
-        else:
-            earlier, later = _halves(contested)
-            found.append(materialize(_successes(earlier, slicing, try_components=False)))
-            moves = union_all([later, found[-1]])
-
-
-def _halves(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    moves, seq = measure(moves, first="min(seq)", mean="avg(seq)", last="max(seq)")
+            return union_all([*found, _replay(contested)])
+        if not try_components:
+            return union_all([*found, _in_halves(contested, slicing)])
+        independent, moves = split_by_component_size(materialize(contested), "payer", "payee")
+        found.append(_replay(independent, group="component"))
+        try_components = False
+
+
+def _in_halves(moves: DataFrame, slicing: Slicing) -> DataFrame:
+    """The successes among moves that depend closely on one another, the earlier half first."""
+    limit = task_rows(moves.sparkSession)
+    moves, seq = measure(moves, n="count(*)", first="min(seq)", mean="avg(seq)", last="max(seq)")
+    if seq["n"] <= limit:
+        return _replay(moves)
     middle = min(max(int(seq["mean"]), seq["first"]), seq["last"] - 1)
-    return moves.where(f"seq <= {middle}"), moves.where(f"seq > {middle}")
+    earlier, later = moves.where(f"seq <= {middle}"), moves.where(f"seq > {middle}")
+    if seq["n"] <= REPLAYS_WORTH_A_PASS * limit:
+        done = _in_halves(earlier, slicing)
+        rest = _in_halves(_still_open(union_all([later, done]), slicing), slicing)
+        return union_all([done, rest])
+    done = _successes(earlier, slicing, try_components=False)
+    rest = _successes(union_all([later, done]), slicing, try_components=False)
+    return materialize(union_all([done, rest]))
+
+
+def _still_open(moves: DataFrame, slicing: Slicing) -> DataFrame:
+    """The open moves alone, with the decided ones folded into their balances."""
+    return _along_accounts(moves, slicing).where("moved IS NULL")
 
 
 def _legs(moves: DataFrame) -> DataFrame:
@@ -137,10 +154,10 @@ def _along_accounts(moves: DataFrame, slicing: Slicing, **sums: str) -> DataFram
     ).drop("payer_net", "payee_net")
 
 
-def _replay(moves: DataFrame) -> DataFrame:
-    """Run each component's moves in order. No component may exceed the limit for one task."""
+def _replay(moves: DataFrame, group: str = "0L") -> DataFrame:
+    """Run each group's moves in order. No group may exceed the limit for one task."""
     return materialize(
-        moves.selectExpr("component", *MOVE_COLUMNS)
+        moves.selectExpr(f"{group} AS component", *MOVE_COLUMNS)
         .drop("moved")
         .repartition("component")
         .sortWithinPartitions("component", "seq")
@@ -154,8 +171,7 @@ def _replay_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current, net = None, {}
     for batch in batches:
         verdicts = []
-        rows = zip(*(column.to_pylist() for column in batch.columns))
-        for component, _, cents, payer, payee, payer_balance, payee_balance in rows:
+        for component, _, cents, payer, payee, payer_balance, payee_balance in integer_rows(batch):
             if component != current:
                 current, net = component, {}
             held = 0 if payee is None else payee_balance + net.get(payee, 0)

@@ -96,9 +96,12 @@ def test_transfers_alone_and_closing_balances(spark, odd_export):
     assert bag(closing_balances(spark, odd_export)) == bag(closing, *CHANGED["points_balance"])
 
 
-def test_chains_too_long_for_bounds_or_one_task(export, assert_serial, limit_task_rows):
+def test_chains_too_long_for_bounds_or_one_task(
+    export, assert_serial, limit_task_rows, monkeypatch
+):
     """Each transfer needs the one before it. Short chains fit a task; the long one is halved."""
     limit_task_rows(8)
+    monkeypatch.setattr(settlement, "REPLAYS_WORTH_A_PASS", 2)
     chains = [range(100, 124), range(200, 206), range(300, 307)]
     source = export(
         users=[user(n) for chain in chains for n in chain],

@@ -163,6 +163,13 @@ def test_segments_are_as_tight_as_many_restarts_of_plain_k_means(spark, larger_e
     assert cost <= 1.15 * min(map(cost_from_a_random_start, range(20)))
 
 
+def test_fewer_kinds_of_user_than_segments(spark, export):
+    source = export(users=[user(n) for n in range(4)], friends=edges([(1, 2), (2, 1), (2, 3)]))
+    segments = column_by(segment_users(spark, source), "user_id", "segment")
+    assert segments[0] == segments[3]
+    assert set(segments.values()) == {0, 1, 2}
+
+
 def test_the_same_amount_is_unusual_only_for_a_sender_of_small_sums(spark, export):
     draw = random.Random(2)
     usual = {sender: 10 if sender % 2 else 3000 for sender in range(1, 21)}
