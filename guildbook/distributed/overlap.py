@@ -11,6 +11,9 @@ would cost the square of its size, which one hub makes impossible. So there are
 Nothing is lost. A pair that shares an ordinary group is counted there, and its masks add the hubs.
 A pair that shares only hubs gets its exact count inside the smallest of them, where all other
 counts are too low or exact, so a true best match is always among the first few.
+
+The masks have room for the ``MAX_HUBS`` largest groups. Any further ones are treated as ordinary,
+which is just as exact; none of them can hold as much as a thousandth of the rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.analytics.activity import timed_messages
 from guildbook.distributed.workspace import measure
-from guildbook.functions.expressions import fan_out, literal, named
+from guildbook.functions.expressions import fan_out, literal, named, with_columns
 from guildbook.functions.times import SECONDS_PER_DAY, period_number
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -39,19 +39,24 @@ def forecast_server_load(spark: SparkSession, source: Source) -> DataFrame:
     daily = daily.selectExpr(
         "*", f"({span['last']} - day) DIV 7 AS week", f"pmod(day - ({start}), 7) AS weekday"
     )
-    past_weeks, coming_week, rhythm = _service_outlook(daily, start - span["first"])
-
-    service_volume = f"aggregate({literal(past_weeks[::-1])}, 0D, (older, n) -> older * decay + n)"
-    volume = " + ".join(f"volume_{weekday}" for weekday in _WEEK)
-    expected = f"nvl(try_divide({volume}, {service_volume}), 0) * {coming_week!r}D"
-    days = (
-        f"date_from_unix_date({start + weekday}), actual_{weekday},"
-        f" expected * (volume_{weekday} + {BUSY_WEEK * share!r}D) / (volume + {BUSY_WEEK})"
-        for weekday, share in zip(_WEEK, rhythm)
-    )
+    counts, coming_week, rhythm = _service_outlook(daily, start - span["first"])
+
+    # The whole service's volume on each weekday, under the server's own decay.
+    service = {
+        f"service_{d}": f"aggregate({literal(tuple(by_week))}, 0D, (old, n) -> old * decay + n)"
+        for d, by_week in enumerate(counts[::-1].T.tolist())
+    }
+    share = f"try_divide({' + '.join(f'volume_{d}' for d in _WEEK)}, {' + '.join(service)})"
+
+    def forecast(d: int) -> str:
+        prior = f"{BUSY_WEEK * rhythm[d]!r}D"
+        own_rhythm = f"(volume_{d} + {prior}) / (share * service_{d} + {prior})"
+        return f"share * {coming_week * rhythm[d]!r}D * {own_rhythm}"
+
+    days = (f"date_from_unix_date({start + d}), actual_{d}, {forecast(d)}" for d in _WEEK)
     return (
-        _server_histories(daily)
-        .selectExpr("*", f"{volume} AS volume", f"{expected} AS expected")
+        with_columns(_server_histories(daily), **service)
+        .selectExpr("*", f"nvl({share}, 0) AS share")
         .selectExpr("server_id", fan_out("day, actual, forecast", *days))
     )
 
@@ -72,8 +77,8 @@ def _server_histories(daily: DataFrame) -> DataFrame:
 
 def _service_outlook(
     daily: DataFrame, days_of_history: int
-) -> tuple[tuple[int, ...], float, list[float]]:
-    """The service's past weekly totals, newest first; its expected week; each weekday's share."""
+) -> tuple[np.ndarray, float, list[float]]:
+    """The service's counts by past week and weekday, its expected week, and each day's share."""
     counts = np.zeros((WEEKS_OF_MEMORY, len(_WEEK)), dtype=np.int64)
     remembered = daily.where(f"week BETWEEN 1 AND {WEEKS_OF_MEMORY}")
     for week, weekday, n in remembered.groupBy("week", "weekday").sum("n").collect():
@@ -88,4 +93,4 @@ def _service_outlook(
 
     coming = typical_week(SLOWEST_DECAY / (1 + counts[:4].sum() / 4 / BUSY_WEEK))
     rhythm = typical_week(SLOWEST_DECAY) + 1e-9
-    return tuple(counts.sum(axis=1).tolist()), float(coming.sum()), (rhythm / rhythm.sum()).tolist()
+    return counts, float(coming.sum()), (rhythm / rhythm.sum()).tolist()

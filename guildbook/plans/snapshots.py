@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.audits.integrity import audit_one_way_friends
-from guildbook.catalog import LOOKUP_TABLES, STORED_TABLES
+from guildbook.catalog import LOOKUP_TABLES, REQUEST_LOGS, STORED_TABLES
 from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import concurrently
 from guildbook.functions.expressions import literal, named, one_of, union_all, with_columns
@@ -62,11 +62,13 @@ def load_snapshot(spark: SparkSession, source: Source, output: str | None = None
 def compact_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fold the appends and patches that streams leave behind into one clustered folder per table.
 
-    Returns each table's row count. Pass the same folder as source and output to compact in place.
+    Afterwards only the request logs still lie in the source. Returns each stored table's row count.
+    Pass the same folder as source and output to compact in place.
     """
     target = Output(spark, source, output)
-    for table in STORED_TABLES:
-        target.replace(table, clustered(target.snapshot[table], table))
+    for table in (target.snapshot.files.keys() | STORED_TABLES.keys()) - REQUEST_LOGS.keys():
+        rows = target.snapshot[table]
+        target.replace(table, clustered(rows, table) if table in STORED_TABLES else rows)
     snapshot = target.publish()
     return union_all(
         snapshot[table].selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows")

@@ -48,7 +48,7 @@ def friends_in(source):
 def hops_from(start, neighbours):
     hops, queue = {start: 0}, [start]
     for node in queue:
-        for other in neighbours[node] - hops.keys():
+        for other in neighbours[node].difference(hops):
             hops[other] = hops[node] + 1
             queue.append(other)
     return hops
@@ -94,15 +94,17 @@ def test_taint_follows_long_chains_but_never_backwards(spark, hub_with_chains):
     assert {856, 999} & {row["user_id"] for row in traced} == {856}
 
 
-def test_transfer_components(spark, sample_export):
-    tables = read_export(sample_export)
+@pytest.mark.parametrize("data", ["sample_export", "odd_export"])
+def test_transfer_components(spark, request, data):
+    source = request.getfixturevalue(data)
+    tables = read_export(source)
     calls = bag(tables["procedure_calls"], "seq", "kind", "user_id", "other_id")
     holders = {row["user_id"] for row in tables["points_balance"]}
     holders |= {caller for _, kind, caller, _ in calls if kind == "open"}
     links = neighbours_of(holders - {None}, (c[2:] for c in calls if c[1] == "transfer"))
     n_calls = Counter(c[2] for c in calls if c[1] in ("open", "transfer", "gift"))
     groups = {holder: hops_from(holder, links) for holder in links}
-    assert bag(transfer_components(spark, sample_export)) == Counter(
+    assert bag(transfer_components(spark, source)) == Counter(
         (holder, min(group), len(group), sum(n_calls[n] for n in group))
         for holder, group in groups.items()
     )
@@ -170,9 +172,11 @@ def test_a_hub_of_fifty_thousand_friends_is_never_paired_up(spark, export):
     assert column_by(closed, "user_id", "n_triangles") == {0: 2, 1: 2, 9: 1, size: 1}
 
 
-def test_reach_is_close_to_the_true_count(spark, larger_export):
-    friends = friends_in(larger_export)
-    estimates = records(approx_friend_reach(spark, larger_export))
+@pytest.mark.parametrize("data", ["larger_export", "odd_export"])
+def test_reach_is_close_to_the_true_count(spark, request, data):
+    source = request.getfixturevalue(data)
+    friends = friends_in(source)
+    estimates = records(approx_friend_reach(spark, source))
     assert {row["user_id"] for row in estimates} == friends.keys()
     for row in estimates:
         exact = sum(0 < hops <= 3 for hops in hops_from(row["user_id"], friends).values())
@@ -186,6 +190,7 @@ def test_communities_recover_planted_circles_around_a_celebrity(spark, export):
     pairs = {p for circle in circles for p in combinations(circle, 2) if draw.random() < 0.5}
     pairs |= {tuple(draw.sample(range(300), 2)) for _ in range(100)}
     pairs |= {(1000, n) for n in range(0, 300, 2)}
+    pairs |= {(2000, 2000), (2000, 9999), (9999, 0)}
     source = export(users=[user(n) for n in (*range(300), 1000, 2000)], friends=edges(pairs))
 
     found = records(friend_communities(spark, source))

@@ -21,6 +21,7 @@ from tests.support.tables import (
     balances,
     column_by,
     edges,
+    message,
     read_export,
     records,
     transfers,
@@ -81,6 +82,17 @@ def test_churn_matches_the_length_of_the_silence(spark, larger_export):
     assert area_under_roc(scored.churned, scored.score) >= baseline - 0.02
 
 
+def test_churn_at_the_edges_of_its_periods_with_too_little_to_learn_from(spark, export):
+    day = 86_400
+    posts = [(1, -56 * day), (2, -56 * day + 1), (2, -28 * day + 1), (3, -28 * day), (4, 0)]
+    rows = [message(n, author, None, time) for n, (author, time) in enumerate(posts)]
+    rows += [message(8, None, 1, 9 * day), message(9, 3, 1, sent_at=None)]
+    scored = frame(predict_poster_churn(spark, export(messages_in_servers=rows)), "user_id")
+    assert scored.churned.to_dict() == {2: False, 3: True}
+    assert scored.n_recent.to_dict() == {2: 1, 3: 1}
+    assert scored.score.between(0, 1).all()
+
+
 def test_churn_ignores_what_follows_the_cutoff(spark, larger_export):
     cutoff = messages_in(larger_export).dropna(subset="user_id").sent_at.max() - timedelta(days=28)
     other_future = with_messages_changed(
@@ -109,6 +121,15 @@ def test_forecast_beats_last_week_and_zero(spark, larger_export):
     assert np.allclose(forecast.forecast, again.forecast)
 
 
+@pytest.mark.parametrize("days_of_history", [3, 17])
+def test_a_steady_server_is_forecast_to_stay_steady(spark, export, days_of_history):
+    days = [*range(-days_of_history, 7)] * 4
+    rows = [message(n, None, 1, day * 86_400) for n, day in enumerate(days)]
+    rows += [message(-1, 1, None, 10**7), message(-2, 1, 1, sent_at=None), message(-3, 1, 2)]
+    forecast = forecast_server_load(spark, export(messages_in_servers=rows))
+    assert bag(forecast, "server_id", "actual", "forecast") == {(1, 4, 4.0): 7}
+
+
 @pytest.mark.parametrize("data", ["larger_export", "odd_export"])
 def test_recommendations_are_allowed_and_beat_popularity(spark, request, data):
     source = request.getfixturevalue(data)

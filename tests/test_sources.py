@@ -174,6 +174,15 @@ def test_rewriting_a_month_replaces_that_month_only(spark, export, tmp_path):
     assert months == ["2024-02-01", "2024-03-01", "unknown"]
 
 
+def test_archived_files_are_sorted_by_server_and_time(spark, sample_export, tmp_path):
+    archive_messages(spark, sample_export, str(tmp_path))
+    files = list(tmp_path.glob("*/*/month=2024-*/*.parquet"))
+    assert len(files) >= 4
+    for file in files:
+        keys = pq.read_table(file, columns=["server_id", "sent_at"]).drop_null()
+        assert keys == keys.sort_by([("server_id", "ascending"), ("sent_at", "ascending")])
+
+
 @pytest.mark.parametrize("table", [MESSAGES, "points_balance"])
 def test_a_dump_loses_no_character(spark, odd_export, tmp_path, table):
     export_dump(Snapshot.open(spark, odd_export)[table], str(tmp_path / "dump"), table)

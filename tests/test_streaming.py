@@ -86,6 +86,12 @@ def test_a_published_batch_is_not_counted_again(spark, export, tmp_path, stop_in
     assert bag(hours) == Counter([(1, at(0), 9, 2, 0)])
 
 
+def test_a_finished_backfill_adds_nothing_when_run_again(spark, export, tmp_path):
+    source = export(row_writes=in_order(*[request("join", username="u1", server_name="s1")] * 4))
+    for _ in range(2):
+        assert requests.stream_admissions(spark, source, str(tmp_path)).count() == 4
+
+
 def test_a_foreign_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, feed, tmp_path):
     batches = [message(1, 1, 1)], [message(2, 1, 1)]
     feed(activity.count_server_hours, "messages_in_servers", None, *batches)
