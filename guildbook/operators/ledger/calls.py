@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from guildbook.catalog import MAX_BALANCE_CENTS, TABLES
 from guildbook.distributed.ordered import top_k
 from guildbook.distributed.workspace import materialize
-from guildbook.functions.expressions import fan_out, named, union_all, with_columns
+from guildbook.functions.expressions import fan_out, named, one_of, union_all, with_columns
 from guildbook.functions.points import from_cents, gift_price, storable, to_cents
 from guildbook.operators.change import Change
 from guildbook.operators.inserts import assign_ids
@@ -56,22 +56,28 @@ def open_balances(snapshot: Snapshot, calls: DataFrame) -> Change:
 
 
 def settle_calls(
-    snapshot: Snapshot, calls: DataFrame, logged: Sequence[str] = ("transfer", "gift")
+    snapshot: Snapshot,
+    calls: DataFrame,
+    kinds: Sequence[str] = tuple(TABLE_OF_KIND),
+    keep_logs: bool = True,
 ) -> LedgerChange:
-    """Apply any mix of calls of kinds open, transfer and gift.
+    """Apply the calls of some or all of the kinds open, transfer and gift, interleaved.
 
     Calls have ``seq``, ``kind``, ``user_id``, ``other_id``, ``amount`` and ``gift_type``. The
     outcomes add ``points`` (the rounded amount or the price), ``id`` (of the row that the call
-    adds) and ``balance_after`` (of the opened or debited row). Accepted calls of the ``logged``
-    kinds are added to their logs.
+    adds) and ``balance_after`` (of the opened or debited row). Without ``keep_logs`` only the
+    balances change.
     """
+    calls = calls.where(one_of("kind", kinds))
     screened = _screen(snapshot, calls)
     accounts = materialize(_accounts(snapshot, calls, screened))
     calls = materialize(_as_moves(screened, accounts))
     touches_account = "(payer IS NOT NULL OR payee IS NOT NULL)"
-    calls = union_all([settle(calls.where(touches_account)), calls.where(f"NOT {touches_account}")])
-    needs = {TABLE_OF_KIND[kind]: f"kind = '{kind}'" for kind in ("open", *logged)}
-    calls = assign_ids(snapshot, _judge(calls), needs)
+    settled = settle(calls.where(touches_account), debits_only=set(kinds) == {"gift"})
+    judged = _judge(union_all([settled, calls.where(f"NOT {touches_account}")]))
+    logged = [kind for kind in kinds if keep_logs and kind != "open"]
+    goes_to = {TABLE_OF_KIND[kind]: f"kind = '{kind}'" for kind in ("open", *logged)}
+    calls = assign_ids(snapshot, judged, goes_to)
 
     balances = materialize(_balances_after(snapshot, calls))
     accepted = calls.where("reason IS NULL").selectExpr(
@@ -128,12 +134,12 @@ def _opened_rows(calls: DataFrame, *extra: str) -> DataFrame:
 def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     """Price the calls and apply the guards that come before any look at a balance."""
     rows = snapshot.lookup(calls, "users", {"user_id": "id"}, verified="verified")
-    rows = snapshot.lookup(rows, "users", {"other_id": "id"}, other_verified="verified")
+    rows = snapshot.lookup(rows, "users", {"other_id": "id"}, receiver="id")
     rows = with_columns(
         rows,
         points=f"if(kind = 'gift', {gift_price()}, {storable('amount')})",
         dangling="""user_id IS NOT NULL AND verified IS NULL
-            OR kind <> 'open' AND other_id IS NOT NULL AND other_verified IS NULL""",
+            OR kind <> 'open' AND other_id IS NOT NULL AND receiver IS NULL""",
     )
     return refuse(
         rows,
@@ -144,7 +150,7 @@ def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
         ("non_positive_amount", "kind = 'transfer' AND points <= 0"),
         ("no_such_gift", "kind = 'gift' AND gift_type IS NULL"),
         ("invalid_enum", "kind = 'gift' AND points IS NULL"),
-    ).drop("verified", "other_verified")
+    ).drop("verified", "receiver")
 
 
 def _accounts(snapshot: Snapshot, calls: DataFrame, screened: DataFrame) -> DataFrame:

@@ -59,15 +59,17 @@ _VERDICT = f"""CASE
         THEN cents END"""
 
 
-def settle(moves: DataFrame) -> DataFrame:
+def settle(moves: DataFrame, debits_only: bool = False) -> DataFrame:
     """Fill in ``moved``, and set both balances to what they are just before each move.
 
     Also adds ``payee_received`` and ``payee_n_received``, the sum and the number of the payee's
-    earlier credits. Other columns pass through. ``moves`` is read several times.
+    earlier credits. Other columns pass through. ``moves`` is read several times. With
+    ``debits_only`` the caller vouches that no move has a payee, which allows a shorter way.
     """
     slicing = Slicing.of(_legs(moves), by=["account"], order=["seq"])
     open_moves = moves.where("moved IS NULL").selectExpr(*MOVE_COLUMNS)
-    successes = _successes(open_moves, slicing).select("seq", "moved")
+    decide = _successful_debits if debits_only else _successes
+    successes = decide(open_moves, slicing).select("seq", "moved")
     decided = moves.drop("moved").join(successes, "seq", "left")
     return _along_accounts(
         with_columns(decided, moved="coalesce(moved, 0)"),
@@ -77,6 +79,15 @@ def settle(moves: DataFrame) -> DataFrame:
     )
 
 
+def _successful_debits(moves: DataFrame, slicing: Slicing) -> DataFrame:
+    """Without credits no account depends on another, so only the hot ones need bounds."""
+    if not slicing.cuts:
+        return _replay(moves, group="payer")
+    debits, is_hot = _legs(moves), f"{slicing.slice_number()} >= 0"
+    hot = debits.where(is_hot).selectExpr(*MOVE_COLUMNS)
+    return union_all([_replay(debits.where(f"NOT {is_hot}"), "payer"), _successes(hot, slicing)])
+
+
 def _successes(moves: DataFrame, slicing: Slicing, try_components: bool = True) -> DataFrame:
     """Those of the open moves that move any points."""
     limit = task_rows(moves.sparkSession)
@@ -155,7 +166,7 @@ def _along_accounts(moves: DataFrame, slicing: Slicing, **sums: str) -> DataFram
 
 
 def _replay(moves: DataFrame, group: str = "0L") -> DataFrame:
-    """Run each group's moves in order. No group may exceed the limit for one task."""
+    """Run each group's moves in order. A task holds one group's balances, not its moves."""
     return materialize(
         moves.selectExpr(f"{group} AS component", *MOVE_COLUMNS)
         .drop("moved")

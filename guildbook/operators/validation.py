@@ -114,7 +114,7 @@ def check_unique_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) ->
     still reported in preference to a broken reference, as the service does.
     """
     key = list(key)
-    rows = refuse(rows)
+    rows = materialize(refuse(rows))
     held = stored.select(*key).join(rows.select(*key).distinct(), key, "left_semi")
     claims = materialize(
         rows.where("reason IS NULL")

@@ -49,6 +49,6 @@ def settle_ledger(spark: SparkSession, source: Source, output: str | None = None
 def closing_balances(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish just the balance table as it will stand once all pending calls are settled."""
     snapshot = Snapshot.open(spark, source)
-    change = settle_calls(snapshot, steps.LEDGER.pending(snapshot), logged=())
+    change = settle_calls(snapshot, steps.LEDGER.pending(snapshot), keep_logs=False)
     balances = change.table_after(snapshot, "points_balance")
     return publish_table(balances, "points_balance", output).select("id", "user_id", "balance")

@@ -146,5 +146,5 @@ DELETIONS = _call_step("delete", "user_id message_id server_id", moderation.soft
 # The ledger steps share one table of outcomes, so a call settled by one is not settled by another.
 LEDGER = Step("ledger_outcomes", "procedure_calls", (*TABLE_OF_KIND,), CALL_COLUMNS, settle_calls)
 OPENINGS = replace(LEDGER, kinds=("open",), apply=open_balances)
-TRANSFERS = replace(LEDGER, kinds=("transfer",), apply=partial(settle_calls, logged=["transfer"]))
-GIFTS = replace(LEDGER, kinds=("gift",), apply=partial(settle_calls, logged=["gift"]))
+TRANSFERS = replace(LEDGER, kinds=("transfer",), apply=partial(settle_calls, kinds=["transfer"]))
+GIFTS = replace(LEDGER, kinds=("gift",), apply=partial(settle_calls, kinds=["gift"]))

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from guildbook.catalog import GIFT_PRICES
 from guildbook.operators.ledger import settlement
-from guildbook.plans.ledger import closing_balances, settle_ledger, transfer_points
+from guildbook.plans.ledger import closing_balances, send_gifts, settle_ledger, transfer_points
 from guildbook.sources.snapshot import Snapshot
 from tests.support.serial_service import LEDGER_KINDS, SerialService
 from tests.support.tables import bag, balances, in_order, read_export, reasons, request, user
@@ -129,6 +130,20 @@ def test_a_hot_account_that_hovers_at_the_ceiling(
     assert set(reasons(assert_serial(source))) == {None, "numeric_overflow", "insufficient_balance"}
 
 
+def test_gifts_of_a_hot_sender_beside_ordinary_ones(spark, export, monkeypatch):
+    monkeypatch.setattr("guildbook.distributed.ordered.SMALLEST_GROUP_TO_SPLIT", 10)
+    draw = random.Random(4).choice
+    gifts = [give(draw([1, draw(range(2, 40))]), 1, draw([*GIFT_PRICES])) for _ in range(300)]
+    source = export(
+        users=[user(n) for n in range(1, 40)],
+        points_balance=balances((1, 9_000), *((n, 400) for n in range(2, 40))),
+        procedure_calls=in_order(*gifts),
+    )
+    expected = SerialService(read_export(source)).apply(["gift"]).outcomes
+    columns = ("seq", "outcome", "reason", "cost", "balance_after")
+    assert bag(send_gifts(spark, source)) == bag(expected, *columns)
+
+
 USERS = st.integers(1, 8)
 AMOUNTS = st.sampled_from([-30, 10, 40, 70, 999_900, Decimal("999999.99")])
 PAYMENTS = st.builds(pay, USERS, USERS, AMOUNTS)
