@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count, groupby, islice
-from operator import itemgetter
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +26,6 @@ from guildbook.functions.expressions import named, union_all, with_columns
 
 PASSES_PER_PRUNING = 4
 PASSES_BEFORE_BLOCKS = 16
-_ROWS_PER_BATCH = 10_000
 
 
 def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -111,37 +108,29 @@ def _search(links: DataFrame, frontier: DataFrame) -> DataFrame:
     return (
         links.join(frontier.selectExpr("node AS source", "time"), "source", "left")
         .select("block", "source", "target", "departs", "time")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(_search_blocks, "node bigint, time bigint, via bigint")
+        .groupBy("block")
+        .applyInArrow(_dijkstra, "node bigint, time bigint, via bigint")
     )
 
 
 @shipped
-def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in integer_rows(batch))
-    arrivals = (found for _, links in groupby(rows, itemgetter(0)) for found in _dijkstra(links))
-    while chunk := list(islice(arrivals, _ROWS_PER_BATCH)):
-        columns = [pa.array(values, pa.int64()) for values in zip(*chunk)]
-        yield pa.record_batch(columns, names=["node", "time", "via"])
-
-
-def _dijkstra(links: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
-    onward, queue, done = defaultdict(list), [], set()
+def _dijkstra(links: pa.Table) -> pa.Table:
+    onward, queue, arrivals = defaultdict(list), [], {}
 
     def offer(source: int, since: int, target: int, departs: int | None) -> None:
         time = since + 1 if departs is None else departs
         if time > since:
             heapq.heappush(queue, (time, source, target))
 
-    for _, source, target, departs, since in links:
+    for _, source, target, departs, since in integer_rows(links):
         onward[source].append((target, departs))
         if since is not None:
             offer(source, since, target, departs)
     while queue:
         time, via, node = heapq.heappop(queue)
-        if node not in done:
-            done.add(node)
-            yield node, time, via
+        if node not in arrivals:
+            arrivals[node] = {"node": node, "time": time, "via": via}
             for target, departs in onward[node]:
                 offer(node, time, target, departs)
+    schema = pa.schema((name, pa.int64()) for name in ("node", "time", "via"))
+    return pa.Table.from_pylist(list(arrivals.values()), schema)

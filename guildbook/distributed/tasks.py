@@ -17,7 +17,7 @@ def shipped(function: Callable) -> Callable:
 
 
 @shipped
-def integer_rows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, ...]]:
+def integer_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int | None, ...]]:
     """A batch of integer columns as tuples. Going through NumPy is far faster than to_pylist."""
 
     def values(column: pa.Array) -> list[int | None]:

@@ -165,13 +165,20 @@ def _along_accounts(moves: DataFrame, slicing: Slicing, **sums: str) -> DataFram
     ).drop("payer_net", "payee_net")
 
 
-def _replay(moves: DataFrame, group: str = "0L") -> DataFrame:
-    """Run each group's moves in order. A task holds one group's balances, not its moves."""
+def _replay(moves: DataFrame, group: str | None = None) -> DataFrame:
+    """Run each group's moves in order. A task holds one group's balances, not its moves.
+
+    Groups are brought together by a window. A repartition would not do: Spark drops it after a join
+    on the same column, and adaptive execution may then turn that join into a broadcast.
+    """
+    if group:
+        turn = f"row_number() OVER (PARTITION BY {group} ORDER BY seq)"
+        ordered = with_columns(moves, turn=turn).sortWithinPartitions(group, "seq")
+    else:
+        ordered = with_columns(moves, turn="0").repartition(1).sortWithinPartitions("seq")
     return materialize(
-        moves.selectExpr(f"{group} AS component", *MOVE_COLUMNS)
+        ordered.selectExpr("turn", *MOVE_COLUMNS)
         .drop("moved")
-        .repartition("component")
-        .sortWithinPartitions("component", "seq")
         .mapInArrow(_replay_sorted, "seq bigint, payer bigint, payee bigint, moved bigint")
         .where("moved > 0")
     )
@@ -179,12 +186,12 @@ def _replay(moves: DataFrame, group: str = "0L") -> DataFrame:
 
 @shipped
 def _replay_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, net = None, {}
+    net = {}
     for batch in batches:
         verdicts = []
-        for component, _, cents, payer, payee, payer_balance, payee_balance in integer_rows(batch):
-            if component != current:
-                current, net = component, {}
+        for turn, _, cents, payer, payee, payer_balance, payee_balance in integer_rows(batch):
+            if turn == 1:
+                net = {}
             held = 0 if payee is None else payee_balance + net.get(payee, 0)
             if payer is None:
                 moved = max(cents - held, 0)

@@ -46,6 +46,21 @@ def export(tmp_path_factory):
     return lambda **tables: write_export(tmp_path_factory.mktemp("export"), tables)
 
 
+@pytest.fixture
+def late_broadcasts(spark):
+    """Plans joins as shuffles and lets them become broadcasts midway, as large input may."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def limit_task_rows(spark):
     """Lowers the limit for one task, so that small input takes the paths meant for large input."""

@@ -56,7 +56,8 @@ def hops_from(start, neighbours):
 
 @pytest.fixture
 def hub_with_chains(export, limit_task_rows, monkeypatch):
-    """Too much for one task at first, and after the first passes still too much as a whole."""
+    """Chains of up to 57 links, too many for one task, to be crossed in under 30 passes."""
+    monkeypatch.setattr(paths, "count", lambda first: range(first, 30))
     limit_task_rows(100)
     monkeypatch.setattr(paths, "PASSES_BEFORE_BLOCKS", paths.PASSES_PER_PRUNING)
     chains = [[0, *range(100 * n, 100 * n + 45)] for n in range(1, 7)]

@@ -97,6 +97,7 @@ def test_transfers_alone_and_closing_balances(spark, odd_export):
     assert bag(closing_balances(spark, odd_export)) == bag(closing, *CHANGED["points_balance"])
 
 
+@pytest.mark.usefixtures("late_broadcasts")
 def test_chains_too_long_for_bounds_or_one_task(
     export, assert_serial, limit_task_rows, monkeypatch
 ):
