@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -65,8 +66,33 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     which it cannot do while the other side of the join is an unfinished aggregation.
     """
     spark = spark or frame.sparkSession
+    return _write_step(frame, spark, _new_step(spark))
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps materialize its result and then free the space of all the others.
+
+    The job's first argument is a session or a frame.
+    """
+
+    @wraps(job)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        given = (*arguments, *options.values())
+        first = next(value for value in given if isinstance(value, (SparkSession, DataFrame)))
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = _new_step(spark)
+        with temporary_steps(spark):
+            return _write_step(job(*arguments, **options), spark, path)
+
+    return run
+
+
+def _new_step(spark: SparkSession) -> str:
     folder = _steps_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "step")
+    return f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "step")
+
+
+def _write_step(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
