@@ -12,5 +12,5 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str | None:
     """A job's statement over the catalog's tables; None if SQL cannot state its result."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
