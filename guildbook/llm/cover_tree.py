@@ -121,7 +121,8 @@ def linked_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
         linked = gap + spread <= reach
         unsure = np.flatnonzero(~linked & (gap - spread <= reach))
         if level + 1 == len(left.levels):
-            linked[unsure] = _cosines(left.vectors[a[unsure]], right.vectors[b[unsure]]) >= threshold
+            exact = _cosines(left.vectors[a[unsure]], right.vectors[b[unsure]])
+            linked[unsure] = exact >= threshold
         else:
             for own in np.split(unsure, np.flatnonzero(run_starts(a[unsure])))[1:]:
                 below = left.children(level, a[own[:1]]), right.children(level, b[own])

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from guildbook.distributed.components import with_component
 from guildbook.distributed.workspace import keeps_only_result, materialize
 from guildbook.functions.expressions import named
-from guildbook.llm.arrays import run_starts
+from guildbook.llm.arrays import lists_as_rows, rows_as_lists, run_starts
 
 # Tasks work on this much text at a time, so that their arrays stay small and in the CPU's cache.
 SLICE_BYTES = 1 << 19
+_BLOCK_SLOTS = 2_048
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -83,22 +84,31 @@ def count_slots(
 ) -> np.ndarray:
     """How often ``slots`` names each of ``n_slots`` counters, over all rows.
 
-    Each task counts for itself and Spark adds the counts up, so only the totals are collected.
+    Each task counts for itself. Its counters travel in dense blocks, which other tasks add up as
+    they stream by, so only the totals are collected.
     """
+    n_blocks = math.ceil(n_slots / _BLOCK_SLOTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_slots, np.int64)
+        counts = np.zeros((n_blocks, _BLOCK_SLOTS), np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                np.add.at(counts, slots(batch[part]), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "n": counts[used]})
-
-    partial = docs.mapInArrow(run, "slot bigint, n bigint")
-    totals = partial.groupBy("slot").agg(*named(n="sum(n)")).toArrow()
-    counts = np.zeros(n_slots, np.int64)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+                np.add.at(counts.ravel(), slots(batch[part]), 1)
+        used = np.flatnonzero(counts.any(axis=1))
+        yield pa.record_batch({"block": used, "counts": rows_as_lists(counts[used])})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1, _BLOCK_SLOTS), np.int64)
+        for batch in batches:
+            total += batch["counts"].flatten().to_numpy().reshape(-1, _BLOCK_SLOTS).sum(axis=0)
+        yield pa.record_batch({"block": batch["block"][:1], "counts": rows_as_lists(total)})
+
+    schema = "block bigint, counts array<bigint>"
+    totals = docs.mapInArrow(run, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+    counts = np.zeros((n_blocks, _BLOCK_SLOTS), np.int64)
+    if len(totals):
+        counts[totals["block"].to_numpy()] = lists_as_rows(totals["counts"])
+    return counts.ravel()[:n_slots]
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
