@@ -1,0 +1,15 @@
+import pytest
+from pyspark.sql import DataFrameWriter
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
