@@ -2,8 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 with the ``labels`` and ``benchmark`` tables. It returns the columns that it was given, whatever
-their names; the last stage adds ``shard`` and ``slot``. No stage shortens a text, and an empty input
-gives an empty output.
+their names; the last stage adds ``shard`` and ``slot``. No stage shortens a text, and an empty
+input gives an empty output.
 """
 
 from __future__ import annotations
