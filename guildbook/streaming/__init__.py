@@ -2,9 +2,10 @@
 
 Each job comes as two functions. The first takes streams and returns a ``DataStreamWriter``, to be
 given a trigger and started. The second, named ``stream_...``, backfills the job from stored tables
-and returns what it has published once it has caught up.
+and returns what it has published once it has caught up. Run again with the same output, it takes in
+the rows that the tables have gained.
 
-Most jobs must count every row however late it comes. That rules out watermarks, and without them a
-state store only grows. So those jobs keep their state in Parquet tables instead, of which a batch
+The jobs must count every row however late it comes. That rules out watermarks, and without them a
+state store only grows. So the jobs keep their state in Parquet tables instead, of which a batch
 reads only the range that it touches.
 """

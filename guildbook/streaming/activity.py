@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,14 +11,17 @@ from guildbook.analytics.activity import number_sessions
 from guildbook.distributed.workspace import measure
 from guildbook.functions.expressions import named, union_all, with_columns
 from guildbook.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_number, utc_hour
+from guildbook.plans.steps import DELETIONS
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.streaming.backfill import backfill
-from guildbook.streaming.batches import Batch, publish_each_batch
+from guildbook.streaming.backfill import Feed, backfill
+from guildbook.streaming.batches import Batch, between, publish_each_batch
 
 SESSION_PAUSE_SECONDS = 1800
 LONGEST_DELAY_SECONDS = 72 * SECONDS_PER_HOUR
 
+_POSTS = Feed("messages_in_servers", "id", ("user_id", "server_id", "sent_at"))
+
 
 def count_server_hours(messages: DataFrame, source: Source | None, output: str) -> DataStreamWriter:
     """Keep ``server_hours`` current: messages, posters and attachments per server and hour."""
@@ -27,7 +32,7 @@ def count_server_hours(messages: DataFrame, source: Source | None, output: str)
         posters = batch.rows.where("user_id IS NOT NULL").select(*hour, "user_id").distinct()
         parts = [batch.rows]
         if "server_hours" in target.snapshot:
-            touched = _between("hour_start", batch.first, batch.last)
+            touched = between("hour_start", batch.first, batch.last)
             known = target.snapshot["server_hour_posters"].where(touched)
             posters = posters.join(known, [*hour, "user_id"], "left_anti")
             so_far = target.snapshot["server_hours"].where(touched)
@@ -52,7 +57,8 @@ def stream_server_activity(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``count_server_hours``. One row per server and hour with a message."""
-    output = backfill(spark, source, output, count_server_hours, messages_in_servers="id")
+    feed = replace(_POSTS, columns=(*_POSTS.columns, "attachment"))
+    output = backfill(spark, source, output, count_server_hours, feed)
     return Snapshot.open(spark, output)["server_hours"]
 
 
@@ -101,7 +107,7 @@ def stream_user_sessions(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``track_sessions``. One row per session, including those that are still open."""
-    output = backfill(spark, source, output, track_sessions, messages_in_servers="id")
+    output = backfill(spark, source, output, track_sessions, _POSTS)
     return Snapshot.open(spark, output)["user_sessions"].where("NOT absorbed").drop("absorbed")
 
 
@@ -119,7 +125,7 @@ def match_deletions(
         requests = batch.rows.where("seq IS NOT NULL").drop("server_id").distinct()
         if "seen_posts" in target.snapshot:
             reach = LONGEST_DELAY_SECONDS + 1
-            near = _between("at", batch.first - reach, batch.last + reach)
+            near = between("at", batch.first - reach, batch.last + reach)
             seen_posts = target.snapshot["seen_posts"].where(near)
             seen_requests = target.snapshot["seen_deletions"].where(near)
             requests = requests.join(seen_requests, "seq", "left_anti")
@@ -143,16 +149,10 @@ def stream_deletion_delays(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``match_deletions``. One row per matched request, with its delay in seconds."""
-    order = {"messages_in_servers": "id", "procedure_calls": "unix_micros(received_at)"}
-    output = backfill(spark, source, output, match_deletions, **order)
+    output = backfill(spark, source, output, match_deletions, _POSTS, Feed.of(DELETIONS))
     return Snapshot.open(spark, output)["deletion_delays"]
 
 
-def _between(instant: str, first: int, last: int) -> str:
-    """A range of seconds as a plain comparison, which reaches the Parquet scan."""
-    return f"{instant} >= timestamp_seconds({first}) AND {instant} <= timestamp_seconds({last})"
-
-
 def _period(instant: str) -> str:
     return period_number(instant, SESSION_PAUSE_SECONDS)
 

@@ -1,54 +1,51 @@
-"""Live warnings for moderators. A stale warning is useless, so a watermark bounds the state."""
+"""Live warnings for moderators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from guildbook.distributed.workspace import materialize
+from guildbook.functions.expressions import named, union_all
+from guildbook.functions.times import period_number
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.streaming.backfill import backfill
-from guildbook.streaming.batches import Batch, publish_each_batch
+from guildbook.streaming.backfill import Feed, backfill
+from guildbook.streaming.batches import Batch, between, publish_each_batch
 
 
 def alert_on_floods(
-    messages: DataFrame,
-    source: Source | None,
-    output: str,
-    per_minute: int = 8,
-    max_lateness: str = "1 hour",
+    messages: DataFrame, source: Source | None, output: str, per_minute: int = 8
 ) -> DataStreamWriter:
     """Keep ``flood_alerts`` current: each clock minute in which a user floods a server.
 
     An alert appears in the batch in which the count reaches ``per_minute``, and grows with it.
-    Messages that lag the newest by more than ``max_lateness`` may go uncounted.
+    Messages count however late they are stored: each batch adds its counts to ``minute_counts``,
+    and reads back only the minutes that it spans.
     """
+    minute = ["server_id", "user_id", "minute_start"]
 
     def handle(target: Output, batch: Batch) -> None:
-        target.upsert("flood_alerts", batch.rows, ["server_id", "user_id", "minute_start"])
-
-    alerts = (
-        messages.where("server_id IS NOT NULL AND user_id IS NOT NULL AND sent_at IS NOT NULL")
-        .withWatermark("sent_at", max_lateness)
-        .groupBy("server_id", "user_id", F.window("sent_at", "1 minute"))
-        .count()
-        .where(f"count >= {int(per_minute)}")
-        .selectExpr("server_id", "user_id", "window.start AS minute_start", "count AS n_messages")
-    )
+        counts = materialize(batch.rows.groupBy(*minute).agg(*named(n_messages="count(*)")))
+        parts = [counts]
+        if "minute_counts" in target.snapshot:
+            touched = between("minute_start", batch.first, batch.last)
+            so_far = target.snapshot["minute_counts"].where(touched)
+            parts.append(so_far.join(counts, minute, "left_semi"))
+        totals = union_all(parts).groupBy(*minute).agg(*named(n_messages="sum(n_messages)"))
+        target.upsert("flood_alerts", totals.where(f"n_messages >= {int(per_minute)}"), minute)
+        target.append("minute_counts", counts)
+
+    start = f"timestamp_seconds(60 * {period_number('sent_at', 60)}) AS minute_start"
+    rows = messages.selectExpr("server_id", "user_id", start).dropna()
     position = "unix_seconds(minute_start)"
-    writer = publish_each_batch(alerts, source, output, "flood_alerts", position, handle)
-    return writer.outputMode("update")
+    return publish_each_batch(rows, source, output, "flood_alerts", position, handle)
 
 
 def stream_flood_alerts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Backfill ``alert_on_floods`` in time order, so that no message is late. One row per alert."""
-    # Each state partition writes its own files in every batch and is never coalesced, so there
-    # should be no more of them than cores.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    in_time_order = {"messages_in_servers": "unix_micros(sent_at)"}
-    output = backfill(session, source, output, alert_on_floods, **in_time_order)
+    """Backfill ``alert_on_floods`` in the order of storing. One row per alert."""
+    feed = Feed("messages_in_servers", "id", ("server_id", "user_id", "sent_at"))
+    output = backfill(spark, source, output, alert_on_floods, feed)
     return Snapshot.open(spark, output)["flood_alerts"]

@@ -3,19 +3,55 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from guildbook.catalog import TABLES
-from guildbook.distributed.workspace import concurrently, scratch_folder
+from guildbook.catalog import REQUEST_LOGS, TABLES
+from guildbook.distributed.workspace import (
+    aggregate,
+    concurrently,
+    materialize,
+    scratch_folder,
+    temporary_steps,
+)
+from guildbook.functions.expressions import named, one_of, union_all, with_columns
+from guildbook.plans.steps import Step
 from guildbook.sources.folders import Folder
 from guildbook.sources.snapshot import Snapshot, Source
 
 BATCHES_SETTING = "spark.guildbook.backfillBatches"
 DEFAULT_BATCHES = 3
+ARRIVAL = "unix_micros(received_at)"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The rows and columns that a job needs of a table, and the integer that orders its batches.
+
+    The stream shows the other columns as null, so they are never copied.
+    """
+
+    table: str
+    order: str
+    columns: Sequence[str]
+    where: str = "true"
+
+    @classmethod
+    def of(cls, step: Step, order: str = ARRIVAL) -> Feed:
+        used = (column.split()[0] for column in step.columns)
+        return cls(step.log, order, ("kind", "received_at", *used), one_of("kind", step.kinds))
+
+    @property
+    def key(self) -> str:
+        """Rows with the same key are deliveries of one row."""
+        return "seq" if self.table in REQUEST_LOGS else "id"
+
+    def rows(self, source: Snapshot) -> DataFrame:
+        columns = dict.fromkeys([self.key, *self.columns])
+        return source[self.table].where(self.where).select(*columns)
 
 
 def read_stream(
@@ -33,38 +69,66 @@ def backfill(
     source: Source,
     output: str | None,
     job: Callable[..., DataStreamWriter],
-    **order: str,
+    *feeds: Feed,
 ) -> str:
     """Feed stored tables through ``job(*streams, source, output)``, and return its output folder.
 
-    Each keyword names a table and the integer expression by which it is cut into consecutive
-    batches of similar size. A batch is handed over only when the one before it is done, since a
-    file stream promises no order of its own. Called again with the same output, it resumes.
+    The rows are cut into consecutive batches of similar size. A batch is handed over only when the
+    one before it is done, since a file stream promises no order of its own. Called again with the
+    same output, it finishes what was begun and then takes in the rows that have been added since.
     """
     source = Snapshot.open(spark, source)
     folder = Folder(spark, output or scratch_folder(spark, "stream"))
-    area = f"_backfill/{job.__name__}"
-    if not folder.exists(area):
-        draft = f"{area}-{uuid.uuid4().hex}"
-        cuts = ((_cut, source[t], by, folder / f"{draft}/waiting", t) for t, by in order.items())
-        concurrently(spark, *cuts)
-        folder.move(draft, area)
-
-    for batch in folder.list(f"{area}/waiting"):
-        for table in folder.list(f"{area}/waiting/{batch}"):
-            folder.move(f"{area}/waiting/{batch}/{table}", f"{area}/delivered/{table}/{batch}")
-        streams = (read_stream(spark, folder / f"{area}/delivered/{t}", t) for t in order)
+    waiting, delivered = (f"_backfill/{job.__name__}/{name}" for name in ("waiting", "delivered"))
+
+    def catch_up() -> None:
+        streams = (read_stream(spark, folder / f"{delivered}/{f.table}", f.table) for f in feeds)
         job(*streams, source, folder.path).trigger(availableNow=True).start().awaitTermination()
+
+    def deliver(load: str) -> None:
+        left = {feed.table: folder.list(f"{waiting}/{load}/{feed.table}") for feed in feeds}
+        for batch in sorted(set().union(*left.values())):
+            for table in (table for table in left if batch in left[table]):
+                name = f"{load}-{batch.removeprefix('batch=')}"
+                folder.move(f"{waiting}/{load}/{table}/{batch}", f"{delivered}/{table}/{name}")
+            catch_up()
+
+    def stage(feed: Feed, draft: str) -> None:
+        rows = feed.rows(source)
+        if loads:
+            rows = _not_yet_in(folder / f"{delivered}/{feed.table}", rows, feed.key)
+        _cut(rows, feed.order, folder / f"{draft}/{feed.table}")
+        # Even a job without input runs once, so that its tables exist.
+        first = f"{draft}/{feed.table}/batch=000000"
+        if not loads and not folder.exists(first):
+            rows.limit(0).write.parquet(folder / first)
+
+    if loads := folder.list(waiting):
+        if len(folder.list(delivered)) == len(feeds):
+            catch_up()
+        deliver(loads[-1])
+    load, draft = f"{len(loads):06d}", f"{waiting}/_draft-{uuid.uuid4().hex}"
+    with temporary_steps(spark):
+        concurrently(spark, *((stage, feed, draft) for feed in feeds))
+    folder.move(draft, f"{waiting}/{load}")
+    deliver(load)
     return folder.path
 
 
-def _cut(rows: DataFrame, order: str, folder: str, table: str) -> None:
-    """Write a table as consecutive ranges of an order. Rows without one go into the first."""
-    spark = rows.sparkSession
-    n_batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+def _not_yet_in(folder: str, rows: DataFrame, key: str) -> DataFrame:
+    """The deliveries beyond those that the folder holds. Only the keys are compared."""
+    reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+    signed = [rows.selectExpr(key, "1 AS n"), reader.parquet(folder).selectExpr(key, "-1 AS n")]
+    new = materialize(union_all(signed).groupBy(key).agg(*named(n="sum(n)")).where("n > 0"))
+    once = rows.join(new, key).dropDuplicates([key])
+    return materialize(once.selectExpr("*", "explode(sequence(1, n))").select(*rows.columns))
+
+
+def _cut(rows: DataFrame, order: str, folder: str) -> None:
+    """Write rows as consecutive ranges of an order. Rows without one go into the first."""
+    n_batches = int(rows.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
     shares = ", ".join(f"{(n + 1) / n_batches}D" for n in range(n_batches))
-    (ends,) = rows.selectExpr(f"approx_percentile({order}, array({shares}), 1000)").collect()[0]
-    past = ["true", *(f"({order} > {end})" for end in (ends or [])[:-1]), "false"]
-    batches = (rows.where(f"{start} AND {end} IS NOT TRUE") for start, end in pairwise(past))
-    writes = ((batch.write.parquet, f"{folder}/{n:06d}/{table}") for n, batch in enumerate(batches))
-    concurrently(spark, *writes)
+    ends = aggregate(rows, ends=f"approx_percentile({order}, array({shares}), 1000)")["ends"]
+    number = " + ".join(["0", *(f"if({order} > {end}, 1, 0)" for end in (ends or [])[:-1])])
+    batches = with_columns(rows, batch=f"lpad(string({number}), 6, '0')")
+    batches.write.partitionBy("batch").parquet(folder)

@@ -35,6 +35,11 @@ class Batch:
         return aggregate(self.rows, first=f"min({self.position})", last=f"max({self.position})")
 
 
+def between(instant: str, first: int, last: int) -> str:
+    """A range of seconds as a plain comparison, which reaches the Parquet scan."""
+    return f"{instant} >= timestamp_seconds({first}) AND {instant} <= timestamp_seconds({last})"
+
+
 def checkpoint_folder(output: str, name: str) -> str:
     """Where a stream keeps its offsets: beside its tables, so that the two move together."""
     return f"{output}/_checkpoints/{name}"
@@ -63,6 +68,8 @@ def publish_each_batch(
         if number < published:
             raise RuntimeError(f"the checkpoint of {name} is behind the tables in {output}")
         if number == published:
+            # A stream with state of its own commits that state only if the batch is consumed.
+            rows.write.format("noop").mode("append").save()
             return
         with temporary_steps(spark):
             # Handlers read a batch many times, and outside the stream's own restricted session.

@@ -18,7 +18,7 @@ from guildbook.plans.results import tally
 from guildbook.plans.steps import GIFTS, LEDGER, Step
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.streaming.backfill import backfill
+from guildbook.streaming.backfill import ARRIVAL, Feed, backfill
 from guildbook.streaming.batches import Batch, publish_each_batch
 
 
@@ -49,7 +49,7 @@ def stream_settle_ledger(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``settle_in_batches``. One row per balance row, with its debits and credits."""
-    output = backfill(spark, source, output, settle_in_batches, procedure_calls="seq")
+    output = backfill(spark, source, output, settle_in_batches, Feed.of(LEDGER, "seq"))
     snapshot = Snapshot.open(spark, output)
     counts = {"n_debits": "sum(n_debits)", "n_credits": "sum(n_credits)"}
     activity = snapshot["balance_activity"].groupBy("id").agg(*named(**counts))
@@ -69,7 +69,7 @@ def stream_gift_spending(
 
     The balance is null unless the sender has exactly one balance row.
     """
-    output = backfill(spark, source, output, spend_on_gifts, procedure_calls="seq")
+    output = backfill(spark, source, output, spend_on_gifts, Feed.of(GIFTS, "seq"))
     snapshot = Snapshot.open(spark, output)
     gifts = snapshot[GIFTS.outcomes].where("kind = 'gift' AND user_id IS NOT NULL")
     spending = tally(gifts, "user_id", points_spent=total("if(reason IS NULL, points, NULL)"))
@@ -106,6 +106,6 @@ def watch_late_calls(calls: DataFrame, source: Source | None, output: str) -> Da
 
 def stream_late_calls(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill ``watch_late_calls``. One row per late call, with the greatest seq before it."""
-    arrival = "unix_micros(received_at)"
-    output = backfill(spark, source, output, watch_late_calls, procedure_calls=arrival)
+    feed = Feed("procedure_calls", ARRIVAL, ("kind", "received_at"))
+    output = backfill(spark, source, output, watch_late_calls, feed)
     return Snapshot.open(spark, output)["late_calls"]

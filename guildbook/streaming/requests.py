@@ -16,10 +16,9 @@ from guildbook.operators.validation import refuse
 from guildbook.plans import steps
 from guildbook.plans.results import tally
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.streaming.backfill import backfill
+from guildbook.streaming.backfill import Feed, backfill
 from guildbook.streaming.batches import checkpoint_folder, stream_commands
 
-_ARRIVAL = "unix_micros(received_at)"
 _MESSAGES = "messages_in_servers"
 
 
@@ -43,7 +42,7 @@ def label_joins(row_writes: DataFrame, source: Source, output: str) -> DataStrea
 
 def stream_admissions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Backfill ``label_joins``. One row per delivered join request."""
-    output = backfill(spark, source, output, label_joins, row_writes=_ARRIVAL)
+    output = backfill(spark, source, output, label_joins, Feed.of(steps.JOINS))
     return spark.read.parquet(f"{output}/admissions")
 
 
@@ -56,7 +55,7 @@ def stream_post_messages(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``ingest_posts``. One row per stored post."""
-    output = backfill(spark, source, output, ingest_posts, row_writes=_ARRIVAL)
+    output = backfill(spark, source, output, ingest_posts, Feed.of(steps.POSTS))
     stored = Snapshot.open(spark, output)[steps.POSTS.outcomes].where("reason IS NULL")
     return stored.select("seq", "id", "user_id", "server_id", "message", "attachment", "sent_at")
 
@@ -70,7 +69,7 @@ def stream_make_friends(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``grow_friendships``. Returns the edges that it added."""
-    output = backfill(spark, source, output, grow_friendships, procedure_calls=_ARRIVAL)
+    output = backfill(spark, source, output, grow_friendships, Feed.of(steps.FRIENDSHIPS))
     edges = new_edges(Snapshot.open(spark, output)[steps.FRIENDSHIPS.outcomes])
     return edges.select("user_1_id", "user_2_id", "id")
 
@@ -84,7 +83,7 @@ def stream_delete_messages(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``moderate``. One row per stored message that some call names."""
-    output = backfill(spark, source, output, moderate, procedure_calls=_ARRIVAL)
+    output = backfill(spark, source, output, moderate, Feed.of(steps.DELETIONS))
     snapshot = Snapshot.open(spark, output)
     first_deleter = "min_by(deleted_by_id, if(reason IS NULL, seq, NULL))"
     return (
@@ -109,7 +108,7 @@ def stream_message_edits(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Backfill ``merge_message_edits``. One row per edited message, as it now stands."""
-    output = backfill(spark, source, output, merge_message_edits, row_writes=_ARRIVAL)
+    output = backfill(spark, source, output, merge_message_edits, Feed.of(steps.MESSAGE_EDITS))
     snapshot = Snapshot.open(spark, output)
     applied = snapshot[steps.MESSAGE_EDITS.outcomes].where("reason IS NULL")
     edited = snapshot[_MESSAGES].join(tally(applied, "id", last_seq="max(seq)"), "id")

@@ -4,15 +4,20 @@ from collections import Counter
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from guildbook.jobs import all_jobs
+from guildbook.plain_sql import plain_sql
+from guildbook.sources.folders import Folder
 from guildbook.sources.manifest import Manifest
 from guildbook.sources.snapshot import Snapshot
 from guildbook.streaming import activity, alerts, ledger, requests
 from guildbook.streaming.backfill import read_stream
 from tests.support.serial_service import LEDGER_KINDS, SerialService
 from tests.support.tables import (
+    ask_duckdb,
     at,
     bag,
     balances,
@@ -22,10 +27,14 @@ from tests.support.tables import (
     read_export,
     reasons,
     request,
+    server,
     user,
+    write_export,
     write_rows,
 )
 
+STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -178,3 +187,67 @@ def test_late_calls_when_a_batch_ends_inside_an_instant(feed):
     batches = calls((5, 0), (9, 1), (2, 1)), calls((7, 1), (3, 1), (2, 1), (5, 0), (8, 2))
     after = feed(ledger.watch_late_calls, "procedure_calls", None, *batches)
     assert bag(after["late_calls"], "seq", "high_seq") == Counter([(2, 5), (3, 5), (8, 9)])
+
+
+def test_a_flood_stored_days_late_raises_its_alert(spark, export):
+    flood = [message(n, 1, 1, n % 60) for n in (*range(4), *range(100, 104))]
+    since = [message(n, 2, 1, 3 * 86_400 + 60 * n) for n in range(10, 30)]
+    source = export(messages_in_servers=flood + since)
+    assert bag(alerts.stream_flood_alerts(spark, source)) == Counter([(1, 1, at(0), 8)])
+
+
+def tables_after(n_days):
+    """A small service whose logs and messages grow by the same few kinds of row every day."""
+
+    def requests_of(n):
+        return [
+            # The password hash is made up for the test.
+            request("signup", username=f"new{n}", password_hash="x", verified=True),
+            request("join", username=f"u{n}", server_name="s1"),
+            request("post", user_id=n, server_id=1, message=f"post {n}"),
+            request("edit_message", message_id=n, message=f"edit {n}"),
+            request("friend", user_id=n, other_id=n + 1),
+            request("delete", user_id=0, message_id=n, server_id=1),
+            request("gift", user_id=0, other_id=n, gift_type="earplugs"),
+            request("transfer", user_id=0, other_id=1, amount=5) | {"received_at": at(8 * n)},
+        ]
+
+    log = in_order(*(row for n in range(n_days) for row in requests_of(n)))
+    return {
+        "users": [*map(user, range(9))],
+        "servers": [server(1)],
+        "points_balance": balances((0, 100), (1, 0)),
+        "messages_in_servers": [message(n, 0, 1) for n in (*range(4 * n_days), 99)],
+        "row_writes": log,
+        "procedure_calls": log,
+    }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_survives_stops_and_takes_in_new_rows(spark, tmp_path, monkeypatch, name):
+    """It stops before a commit, resumes and stops after one, and resumes on a grown log."""
+    job, output = STREAMS[name], str(tmp_path / "out")
+    source = write_export(tmp_path / "export", tables_after(2))
+    # The admissions are committed by Spark's own file sink, once a batch has been handed over.
+    owner, step = (Folder, "move") if name == "stream_admissions" else (Manifest, "publish")
+    commit, attempts = getattr(owner, step), count(1)
+
+    def commit_or_stop(*arguments):
+        attempt = next(attempts)
+        if attempt != 2:
+            commit(*arguments)
+        if attempt in (2, 3):
+            raise InterruptedError
+
+    monkeypatch.setattr(owner, step, commit_or_stop)
+    for _ in range(2):
+        with pytest.raises((StreamingQueryException, InterruptedError)):
+            job(spark, source, output)
+    write_export(tmp_path / "export", tables_after(3))
+    resumed = bag(job(spark, source, output))
+
+    statement = plain_sql(job)
+    expected = ask_duckdb(source, statement) if statement else job(spark, source)
+    assert resumed and resumed == bag(expected)
+    for file in (tmp_path / "out" / "_backfill").rglob("*.parquet"):
+        assert "password_hash" not in pq.read_schema(file).names
