@@ -17,7 +17,7 @@ from guildbook.operators.references import REFERRING_TABLES, mark_broken, missin
 from guildbook.sources.manifest import TableFiles
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.sources.tables import clustered, verify_schema
+from guildbook.sources.tables import clustered
 
 _MESSAGES = "messages_in_servers"
 _NO_MONTH = "unknown"
@@ -31,8 +31,8 @@ def load_snapshot(spark: SparkSession, source: Source, output: str | None = None
     many rows were read, quarantined and found in the written files.
     """
     export = Snapshot.open(spark, source)
-    on_disk = [name for name in STORED_TABLES if name in export.files]
-    concurrently(spark, *((verify_schema, spark, export.files[t].parts[0], t) for t in on_disk))
+    # Reading a table checks its columns, and all are checked before any work is done.
+    concurrently(spark, *((export.get, table) for table in STORED_TABLES))
 
     missing = missing_ids(export, "users", "servers")
     kept_messages = mark_broken(export, _MESSAGES, missing).where("broken IS NULL")

@@ -4,6 +4,9 @@ A dump is a folder of UTF-8 files with a header. A null is written ``\\N``. Insi
 backslash, line feed, carriage return or NUL is written ``\\\\``, ``\\n``, ``\\r`` or ``\\0``, and
 quotes are doubled. So no text can look like a null, and every record is one line, which lets Spark
 split a large file among tasks; files with raw line breaks must each be read by a single task.
+
+That is the case for ``plain`` CSV, as databases write it: a null is an empty field without quotes,
+a backslash means nothing, text may span lines, and booleans may be ``t`` and ``f``.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import TABLES
 from guildbook.distributed.workspace import materialize
+from guildbook.functions.expressions import named
 from guildbook.operators.validation import check_not_null, refuse
 from guildbook.sources.output import Output
 
@@ -27,6 +31,7 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+_STRICT = {"columnNameOfCorruptRecord": "raw", "enforceSchema": False}
 # The letter that follows a backslash for each character code that is escaped.
 _ESCAPES = {10: "n", 13: "r", 0: "0"}
 
@@ -39,16 +44,30 @@ def export_dump(rows: DataFrame, path: str, table: str) -> None:
 def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parse a dump with the declared schema. ``raw`` holds each line that does not fit it."""
     reader = spark.read.schema(f"{TABLES[table].ddl}, raw string")
-    options = {**_FORMAT, "columnNameOfCorruptRecord": "raw", "enforceSchema": False}
-    return _with_text(reader.options(**options).csv(path), table, _unescaped, "raw")
+    return _with_text(reader.options(**_FORMAT, **_STRICT).csv(path), table, _unescaped, "raw")
+
+
+def read_plain_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parse plain CSV with the declared schema. ``raw`` holds each record that does not fit it."""
+    fields = TABLES[table].fields
+    reader = spark.read.schema("".join(f"{field.name} string, " for field in fields) + "raw string")
+    # With a null marker that no database text can be, a quoted empty field stays empty text.
+    texts = reader.options(**_FORMAT | _STRICT | {"multiLine": True, "nullValue": "\0"}).csv(path)
+    typed = {field.name: _parsed(field.name, field.type) for field in fields}
+    misfit = " OR ".join(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in typed.items())
+    raw = f"coalesce(raw, if({misfit}, to_json(struct({', '.join(typed)})), NULL))"
+    return texts.select(*named(**typed, raw=raw))
 
 
-def import_dump(spark: SparkSession, path: str, table: str, output: str | None = None) -> DataFrame:
-    """Publish a dump as a Parquet table, and return that table.
+def import_dump(
+    spark: SparkSession, path: str, table: str, output: str | None = None, plain: bool = False
+) -> DataFrame:
+    """Publish a dump, or ``plain`` CSV, as a Parquet table, and return that table.
 
     Records that do not parse, or that lack a required value, go to ``<table>_quarantine``.
     """
-    parsed = refuse(read_dump(spark, path, table), ("malformed", "raw IS NOT NULL"))
+    read = read_plain_csv if plain else read_dump
+    parsed = refuse(read(spark, path, table), ("malformed", "raw IS NOT NULL"))
     # Parsed once and in full: Spark notices a bad field only in the columns that a query reads.
     records = materialize(check_not_null(parsed, table))
     target = Output(spark, None, output)
@@ -57,6 +76,13 @@ def import_dump(spark: SparkSession, path: str, table: str, output: str | None =
     return target.publish()[table]
 
 
+def _parsed(text: str, kind: str) -> str:
+    """The value that a field spells, or null. A time without a zone is in UTC."""
+    if kind == "timestamp":
+        text = f"if({text} RLIKE '[ T][0-9:.]+$', concat({text}, 'Z'), {text})"
+    return f"try_cast({text} AS {kind})"
+
+
 def _with_text(rows: DataFrame, table: str, convert: Callable, *extra: str) -> DataFrame:
     fields = TABLES[table].fields
     columns = (f"{convert(f.name)} AS {f.name}" if f.type == "string" else f.name for f in fields)

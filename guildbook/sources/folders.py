@@ -24,6 +24,9 @@ class Folder:
     def exists(self, entry: str) -> bool:
         return self._files.exists(self._locate(entry))
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._locate("")).getModificationTime()
+
     def list(self, entry: str) -> list[str]:
         """The sorted names inside a subfolder, without hidden ones; none if it is missing."""
         if not self.exists(entry):

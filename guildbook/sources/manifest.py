@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from guildbook.catalog import REQUEST_LOGS, STORED_TABLES
 from guildbook.functions.expressions import named, union_all
 from guildbook.sources.folders import Folder
+from guildbook.sources.schema_check import verify_schema
 
 
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's rows lie.
 
-    The rows of each of the ``patches`` supersede all older rows with the same ``key``.
+    The rows of each of the ``patches`` supersede all older rows with the same ``key``. If the
+    first of the ``parts`` is from an export, ``exported_as`` names the table that it must fit.
     """
 
     ddl: str
@@ -30,8 +32,11 @@ class TableFiles:
     key: Sequence[str] = ()
     n_appends: int = 0
     n_upserts: int = 0
+    exported_as: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.exported_as:
+            verify_schema(spark, self.parts[0], self.exported_as)
         rows = self.scan(spark, *self.parts)
         if not self.patches:
             return rows
@@ -48,7 +53,9 @@ class TableFiles:
             return patches[0]
         rows = union_all(patch.selectExpr("*", f"{n} AS _patch") for n, patch in enumerate(patches))
         last = named(row=f"max_by(struct({', '.join(patches[0].columns)}), _patch)")
-        return rows.groupBy(*self.key).agg(*last).selectExpr("row.*")
+        # The key comes from the grouping itself, so that a filter on it reaches the scans.
+        columns = (name if name in self.key else f"row.{name}" for name in patches[0].columns)
+        return rows.groupBy(*self.key).agg(*last).select(*columns)
 
     def rebased(self, old_root: str, new_root: str) -> TableFiles:
         """The same entry with the paths below one root moved below another."""
@@ -86,7 +93,7 @@ class Manifest:
 def export_files(folder: Folder) -> dict[str, TableFiles]:
     """The layout of a plain export: one ``<table>.parquet`` per table."""
     return {
-        name: TableFiles(table.ddl, [folder / f"{name}.parquet"])
+        name: TableFiles(table.ddl, [folder / f"{name}.parquet"], exported_as=name)
         for name, table in (STORED_TABLES | REQUEST_LOGS).items()
     }
 

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import GIFT_PRICES, ROLES, TABLES
 from guildbook.functions.expressions import literal
-
-
-class SchemaMismatch(ValueError):
-    """Files lack a declared column or hold it in another type."""
+from guildbook.sources.schema_check import verify_schema
 
 
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -20,18 +17,6 @@ def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].ddl).parquet(path)
 
 
-def verify_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail on a missing or mistyped column, which a typed scan might silently read as null."""
-    found = dict(spark.read.parquet(path).dtypes)
-    problems = [
-        f"{field.name} should be {field.type} but is {found.get(field.name, 'missing')}"
-        for field in TABLES[name].fields
-        if found.get(field.name) != field.type
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name} at {path}: {'; '.join(problems)}")
-
-
 def seed_roles(spark: SparkSession) -> DataFrame:
     """The three roles with their ordered permissions."""
     rows = ", ".join(

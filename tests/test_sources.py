@@ -3,6 +3,7 @@
 import json
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
@@ -10,14 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from guildbook.audits.integrity import check_foreign_keys, check_stored_rows
-from guildbook.plans.ingestion import post_messages, register_users
+from guildbook.plans.ingestion import admit_members, post_messages, register_users
 from guildbook.plans.snapshots import archive_messages, compact_snapshot, load_snapshot
 from guildbook.sources import output
 from guildbook.sources.csv_dump import export_dump, import_dump
 from guildbook.sources.output import Output
+from guildbook.sources.schema_check import SchemaMismatch
 from guildbook.sources.snapshot import Snapshot
-from guildbook.sources.tables import SchemaMismatch, load_table, write_table
+from guildbook.sources.tables import load_table, write_table
 from tests.support.tables import (
+    at,
     bag,
     column_by,
     edges,
@@ -205,3 +208,58 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path):
     assert records(imported) == [message(1, None, 2, message="fine", attachment=None)]
     quarantine = Snapshot.open(spark, str(tmp_path / "out"))[f"{MESSAGES}_quarantine"]
     assert column_by(quarantine, "id", "reason") == {2: "malformed", 3: "not_null", 4: "malformed"}
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("users", "verified"),
+        ("users", "bio"),
+        ("messages_in_servers", "sent_at"),
+        ("points_balance", "opened_with"),
+        ("users_in_servers", "role_id"),
+    ],
+)
+def test_a_column_missing_from_a_later_file_is_noticed(spark, tmp_path, odd_export, table, column):
+    rows, path = pq.read_table(f"{odd_export}/{table}.parquet"), tmp_path / "two files"
+    path.mkdir()
+    for name in "ab":
+        pq.write_table(rows, path / f"{name}.parquet")
+    assert load_table(spark, str(path), table).count() == 2 * len(rows)
+
+    pq.write_table(rows.drop_columns(column), path / "c.parquet")
+    export = Snapshot.open(spark, odd_export)
+    damaged = export.with_files({table: replace(export.files[table], parts=[str(path)])})
+    with pytest.raises(SchemaMismatch, match=f"c.parquet: {column} .* missing"):
+        load_snapshot(spark, damaged)
+
+
+def test_files_that_differ_in_a_type_are_noticed(spark, tmp_path, odd_export):
+    users = pq.read_table(f"{odd_export}/users.parquet")
+    pq.write_table(users, tmp_path / "a.parquet")
+    pq.write_table(users.set_column(0, "id", users["id"].cast("string")), tmp_path / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="differ in a type"):
+        load_table(spark, str(tmp_path), "users")
+
+
+def test_nobody_is_admitted_by_a_table_that_lacks_verification(spark, export):
+    source = export(users=[user(1, verified=False)])
+    path = f"{source}/users.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("verified"), path)
+    with pytest.raises(SchemaMismatch, match="verified"):
+        admit_members(spark, source)
+
+
+def test_plain_csv_as_a_database_writes_it(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(
+        "id,user_id,server_id,message,attachment,sent_at,is_deleted\n"
+        "1,7,,C:\\new,,2024-03-01 01:00:00+01,f\n"
+        '2,7,1,"two\n""lines""","",2024-03-01 00:00:01,t\n'
+        "3,seven,1,x,,,f\n"
+    )
+    output, table = str(tmp_path / "out"), "messages_in_servers"
+    assert bag(import_dump(spark, str(tmp_path / "in.csv"), table, output, plain=True)) == Counter(
+        [(1, 7, None, "C:\\new", None, at(0), False), (2, 7, 1, 'two\n"lines"', "", at(1), True)]
+    )
+    refused = Snapshot.open(spark, output)[f"{table}_quarantine"]
+    assert column_by(refused, "id", "reason") == {3: "malformed"}
