@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.catalog import STORED_TABLES
+from guildbook.catalog import REQUEST_LOGS, STORED_TABLES
 from guildbook.distributed.workspace import concurrently, temporary_steps
 from guildbook.functions.expressions import named, union_all
 from guildbook.operators.change import Change
@@ -33,7 +33,7 @@ def run_request_batch(
 
     Each kind sees everything that the kinds before it did, whatever the seq values, so a user who
     registers in this batch can also join a server in it. ``requests`` is the folder with the logs,
-    if they do not lie beside the tables. Returns the number of requests per kind and outcome.
+    if they do not lie beside the tables. Returns their requests counted by kind and outcome.
     """
     outcomes = _run(spark, source, output, requests, in_order=False)
     return outcomes.groupBy("kind", "outcome").agg(
@@ -59,6 +59,7 @@ def _run(
 ) -> DataFrame:
     """Nothing is visible until it is all published, so a stopped run can simply start again."""
     target = Output(spark, Snapshot.open(spark, source).with_requests(requests), output)
+    has_history = any(step.outcomes in target.snapshot for wave in WAVES for step in wave)
     with temporary_steps(spark):
         state = _apply_logs(target, in_order)
         for table in STORED_TABLES:
@@ -67,7 +68,11 @@ def _run(
     for report in REPORTS:
         target.replace(report.__name__, report(spark, written))
     snapshot = target.publish()
-    return union_all(_outcomes(snapshot, step) for wave in WAVES for step in wave)
+    outcomes = union_all(_outcomes(snapshot, step) for wave in WAVES for step in wave)
+    if not has_history:
+        return outcomes
+    given = union_all(snapshot[log].select("seq", "kind") for log in REQUEST_LOGS)
+    return outcomes.join(given, ["seq", "kind"], "left_semi")
 
 
 def _apply_logs(target: Output, in_order: bool) -> Snapshot:

@@ -22,6 +22,7 @@ from guildbook.operators.ledger.calls import (
 )
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
+from guildbook.sources.tables import clustered
 
 # Tables that grow without bound. New rows are appended to them, never copied along with the old.
 LOG_TABLES = frozenset(
@@ -75,13 +76,13 @@ class Step:
     def record(self, output: Output, change: Change, rewrite: bool) -> Output:
         """Queue the outcomes and the changed tables.
 
-        With ``rewrite``, a changed table is written whole as one plain Parquet folder, unless it
+        With ``rewrite``, a changed table is written whole, clustered on its lookup keys, unless it
         is a log that has only grown. Without it, only the rows that differ are written.
         """
         output.append(self.outcomes, change.outcomes)
         for table in change.tables:
             if rewrite and (table in change.updated or table not in LOG_TABLES):
-                output.replace(table, change.table_after(output.snapshot, table))
+                output.replace(table, clustered(change.table_after(output.snapshot, table), table))
                 continue
             if table in change.updated:
                 output.upsert(table, change.updated[table], TABLES[table].key)

@@ -1,8 +1,12 @@
 """The jobs that apply both logs, against the brute-force model of the service."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from guildbook.catalog import STORED_TABLES
+from guildbook.plans.ingestion import register_users
 from guildbook.plans.service import REPORTS, replay_requests_in_order, run_request_batch
 from guildbook.reports.directory import server_members, user_friends, user_servers
 from guildbook.sources.manifest import Manifest
@@ -130,3 +134,19 @@ def test_a_community_from_its_first_signup_to_its_reports(spark, export, tmp_pat
     assert set(bag(after["points_log"])) == {("u1", "u4", 5_000)}
     assert set(bag(after["audit_report"])) == {(1, "u3", "u1", "m5")}
     assert set(bag(after["message_feed"], "message")) == {(f"m{n}",) for n in (1, 2, 3, 4, 6, 7, 8)}
+
+
+def test_a_second_day_counts_only_its_own_requests(spark, export, tmp_path):
+    run_request_batch(spark, export(row_writes=in_order(signup("a"), signup("b"))), str(tmp_path))
+    next_day = export(row_writes=in_order(signup("a"), signup("c"), first=3))
+    assert bag(run_request_batch(spark, str(tmp_path), requests=next_day)) == Counter(
+        [("signup", "rejected", 1, 3, 3), ("signup", "accepted", 1, 4, 4)]
+    )
+
+
+def test_a_rewritten_table_stays_clustered(spark, export, tmp_path):
+    source = export(users=[user(2), user(1)], row_writes=in_order(signup("z"), signup("a")))
+    register_users(spark, source, str(tmp_path))
+    files = sorted((tmp_path / "users").rglob("*.parquet"))
+    names = [name for file in files for name in pq.read_table(file)["username"].to_pylist()]
+    assert names == ["a", "u1", "u2", "z"]
