@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import floor_div, named
 from guildbook.functions.times import MICROS_PER_SECOND, period_number, utc_day, utc_week
 from guildbook.sources.snapshot import Snapshot, Source
@@ -75,7 +76,7 @@ def server_conversations(
     No such pause fits inside a period of the same length, so messages are first reduced to one
     span per server and period. A window then sees at most 48 rows a day, however busy the server.
     """
-    per_poster = (
+    per_poster = materialize(
         timed_messages(Snapshot.open(spark, source), "server_id")
         .groupBy("server_id", *named(period=period_number("sent_at", pause_seconds)), "user_id")
         .agg(

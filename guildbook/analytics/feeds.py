@@ -8,7 +8,6 @@ from guildbook.distributed.ordered import top_k
 from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import fan_out, named
 from guildbook.functions.rules import permits
-from guildbook.reports.messages import visible_messages
 from guildbook.reports.selection import with_username
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -47,13 +46,16 @@ def home_feed(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     snapshot = Snapshot.open(spark, source)
     newest_first = "sent_at DESC, message_id DESC"
     messages = (
-        visible_messages(snapshot)
-        .where("sent_at IS NOT NULL")
-        .selectExpr("id AS message_id", "server_id", "username AS author", "sent_at")
+        snapshot["messages_in_servers"]
+        .where("NOT is_deleted AND sent_at IS NOT NULL AND server_id IS NOT NULL")
+        .selectExpr("id AS message_id", "server_id", "user_id AS author_id", "sent_at")
+        .join(snapshot["users"].selectExpr("id AS author_id"), "author_id", "left_semi")
     )
     kth_newest = f"max(if(rank = {int(k)}, sent_at, NULL)) OVER (PARTITION BY server_id) AS kth"
-    recent = top_k(messages, ["server_id"], newest_first, k)
-    recent = materialize(recent.selectExpr("*", kth_newest))
+    # Servers are joined only after the cut, which can then run before the shuffle on the server.
+    recent = top_k(messages, ["server_id"], newest_first, k).selectExpr("*", kth_newest)
+    recent = recent.join(snapshot["servers"].selectExpr("id AS server_id"), "server_id")
+    recent = materialize(with_username(snapshot, recent, "author_id", "author"))
     readable = (
         snapshot["users_in_servers"]
         .where(permits("Read"))

@@ -37,6 +37,8 @@ def feed_after_moderation(
     snapshot = Snapshot.open(spark, source)
     accepted = judge_deletions(snapshot, DELETIONS.pending(snapshot)).where("reason IS NULL")
     hidden = materialize(accepted.selectExpr("message_id AS id").distinct())
-    feed = visible_messages(snapshot).join(hidden, "id", "left_anti")
-    columns = ("id", "username", "server_name", "message", "attachment", "sent_at")
-    return publish_table(feed.select(*columns), "message_feed", output)
+    # All is decided on keys and names, so that the texts go through one join rather than three.
+    shown = visible_messages(snapshot).select("id", "username", "server_name")
+    texts = snapshot["messages_in_servers"].select("id", "message", "attachment", "sent_at")
+    feed = shown.join(hidden, "id", "left_anti").join(texts, "id")
+    return publish_table(feed, "message_feed", output)

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from guildbook.analytics import feeds
 from guildbook.distributed.workspace import materialize
 from guildbook.jobs import all_jobs
 from guildbook.operators.moderation import check_roles
 from guildbook.plans.steps import DELETIONS
+from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot
 
 READ_ONLY = {
@@ -48,3 +50,20 @@ def test_a_small_batch_filters_the_tables_before_they_are_shuffled(large, sample
     snapshot = snapshot.with_tables({DELETIONS.outcomes: batch.limit(5)})
     plan = plan_of(check_roles(snapshot, DELETIONS.unseen(snapshot, batch, since=0)))
     assert re.search(r"might_contain\(.*xxhash64\(id#", plan)
+
+
+def test_the_feed_cuts_each_server_before_the_shuffle(large, sample_export, monkeypatch, capsys):
+    monkeypatch.setattr(feeds, "materialize", lambda frame: frame.explain() or frame)
+    feeds.home_feed(large, sample_export)
+    above_the_messages = capsys.readouterr().out.partition("FileScan")[0]
+    below_the_shuffle = above_the_messages.rpartition("hashpartitioning(server_id")[2]
+    assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
+
+
+def test_a_filter_on_the_key_reaches_every_patch(large, plan_of):
+    target = Output(large, None)
+    for version in range(3):
+        target.upsert("state", large.range(5).selectExpr("id", f"{version} AS n"), ["id"]).publish()
+    plan = plan_of(target.snapshot["state"].where("id > 2"))
+    scans = re.findall(r"PushedFilters: .*|ReadSchema", plan)
+    assert sum("GreaterThan(id,2)" in line for line in scans) == scans.count("ReadSchema") == 4
