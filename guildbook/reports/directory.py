@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildbook.reports.selection import Keys, only, with_username
+from guildbook.functions.expressions import literal
+from guildbook.reports.selection import Keys, only, only_servers, with_username
 from guildbook.sources.snapshot import Snapshot, Source
 
 
@@ -18,26 +19,39 @@ def user_friends(spark: SparkSession, source: Source, user_ids: Keys = None) ->
     )
 
 
-def user_servers(spark: SparkSession, source: Source, user_ids: Keys = None) -> DataFrame:
-    """Each user's servers by display name, with the role and the permissions held there."""
+def user_servers(
+    spark: SparkSession, source: Source, user_ids: Keys = None, separator: str | None = ","
+) -> DataFrame:
+    """Each user's servers by display name, with the role and the permissions held there.
+
+    The permissions are joined by ``separator``; without one they stay an array.
+    """
+    listed = f"array_join(permissions, {literal(separator)})" if separator else "permissions"
     snapshot = Snapshot.open(spark, source)
     servers = snapshot["servers"].selectExpr("id AS server_id", "display_name AS servers_name")
     return (
-        _members(snapshot, "user_id", user_ids)
+        _members(snapshot, only(snapshot["users_in_servers"], "user_id", user_ids))
         .join(servers, "server_id")
         .selectExpr(
             "user_id",
             "server_id",
             "servers_name",
             "role AS role_in_server",
-            "array_join(permissions, ',') AS permissions",
+            f"{listed} AS permissions",
         )
     )
 
 
-def server_members(spark: SparkSession, source: Source, server_ids: Keys = None) -> DataFrame:
-    """Each server's roster with usernames and roles, Muted users included."""
-    members = _members(Snapshot.open(spark, source), "server_id", server_ids)
+def server_members(
+    spark: SparkSession, source: Source, server_ids: Keys = None, names: Keys = None
+) -> DataFrame:
+    """Each server's roster with usernames and roles, Muted users included.
+
+    Servers can be picked by their ids or by their ``names``.
+    """
+    snapshot = Snapshot.open(spark, source)
+    memberships = only_servers(snapshot, snapshot["users_in_servers"], server_ids, names)
+    members = _members(snapshot, memberships)
     return members.selectExpr("server_id", "user_id", "username", "role AS has_role")
 
 
@@ -53,9 +67,8 @@ def lookup_servers(spark: SparkSession, source: Source, names: Keys = None) -> D
     return servers.select("id", "server_name", "security_level")
 
 
-def _members(snapshot: Snapshot, column: str, keys: Keys) -> DataFrame:
+def _members(snapshot: Snapshot, memberships: DataFrame) -> DataFrame:
     three_roles = snapshot["roles"].selectExpr("id AS role_id", "name AS role", "permissions")
-    memberships = only(snapshot["users_in_servers"], column, keys)
     with_role = memberships.join(F.broadcast(three_roles), "role_id")
     return with_username(snapshot, with_role, "user_id", "username")
 

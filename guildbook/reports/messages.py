@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.reports.selection import Keys, only, with_username
+from guildbook.reports.selection import Keys, only_servers, with_username
 from guildbook.sources.snapshot import Snapshot, Source
 
 
@@ -22,14 +22,17 @@ def message_feed(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def audit_report(spark: SparkSession, source: Source, server_ids: Keys = None) -> DataFrame:
+def audit_report(
+    spark: SparkSession, source: Source, server_ids: Keys = None, names: Keys = None
+) -> DataFrame:
     """Each server's deletions: whose message it was, who deleted it and what it said.
 
-    A deletion is listed under the message's server, even if the deleter named another one.
+    A deletion is listed under the message's server, even if the deleter named another one. Servers
+    can be picked by their ids or by their ``names``.
     """
     snapshot = Snapshot.open(spark, source)
     messages = (
-        only(snapshot["messages_in_servers"], "server_id", server_ids)
+        only_servers(snapshot, snapshot["messages_in_servers"], server_ids, names)
         .where("server_id IS NOT NULL")
         .selectExpr("id AS message_id", "server_id", "message AS message_deleted")
     )

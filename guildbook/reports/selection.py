@@ -22,6 +22,13 @@ def only(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
     return rows.where(F.col(column).isin([keys] if isinstance(keys, int | str) else list(keys)))
 
 
+def only_servers(snapshot: Snapshot, rows: DataFrame, ids: Keys, names: Keys) -> DataFrame:
+    """The rows whose ``server_id`` is among the ids and belongs to a server of one of the names."""
+    if names is not None:
+        rows = only(rows, "server_id", only(snapshot["servers"], "server_name", names).select("id"))
+    return only(rows, "server_id", ids)
+
+
 def with_username(
     snapshot: Snapshot, rows: DataFrame, user: str, name: str, how: str = "inner"
 ) -> DataFrame:

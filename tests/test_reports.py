@@ -5,7 +5,8 @@ import pytest
 
 from guildbook.cli import main
 from guildbook.plans.moderation import authorize_deletes
-from guildbook.reports.directory import lookup_users, user_friends
+from guildbook.reports.directory import lookup_users, server_members, user_friends, user_servers
+from guildbook.reports.messages import audit_report
 from guildbook.reports.sql_access import (
     SERVER_REPORTS,
     USER_REPORTS,
@@ -14,7 +15,7 @@ from guildbook.reports.sql_access import (
     create_views,
 )
 from guildbook.sources.snapshot import Snapshot
-from tests.support.tables import bag, balances, records, user
+from tests.support.tables import bag, balances, column_by, member, message, records, server, user
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,17 @@ def test_the_command_line_passes_options_on(spark, export, tmp_path):
     source = export(users=[user(1)], points_balance=balances((1, "10.50"), (1, "10.51")))
     main(["balances_above", source, "--threshold", "10.5", "--result", f"{tmp_path}/rich"], spark)
     assert pq.read_table(tmp_path / "rich")["balance"].cast("string").to_pylist() == ["10.51"]
+
+
+def test_reports_by_server_name_and_permissions_as_an_array(spark, export):
+    source = export(
+        users=[user(1)],
+        servers=[server(1), server(2)],
+        users_in_servers=[member(1, 1, role_id=1), member(1, 2)],
+        messages_in_servers=[message(n, 1, n) for n in (1, 2)],
+        audit_logs=[dict(id=n, message_id=n, deleted_of_id=1, deleted_by_id=1) for n in (1, 2)],
+    )
+    for report in (server_members, audit_report):
+        assert [row.server_id for row in report(spark, source, names="s2").collect()] == [2]
+    permissions = column_by(user_servers(spark, source, separator=None), "server_id", "permissions")
+    assert permissions == {1: ["Read"], 2: ["Read", "Write", "Delete"]}
