@@ -13,8 +13,6 @@ from guildbook.sources.snapshot import Snapshot, Source
 
 # Weeks by which the cutoffs for training lie before the latest one whose outcome is known.
 TRAINING_WEEKS = (0, 1, 2)
-# With fewer examples of either outcome, the length of the silence is a safer guide than a fit.
-FEWEST_EXAMPLES = 30
 SIGNS = (
     "silent_days",
     "log1p(silent_days)",
@@ -36,10 +34,11 @@ def predict_poster_churn(spark: SparkSession, source: Source, horizon_days: int
         left=f"count_if(cutoff > {horizon_days} AND churned)",
         stayed=f"count_if(cutoff > {horizon_days} AND NOT churned)",
     )
-    if min(examples.values()) < FEWEST_EXAMPLES:
-        chance = f"silent_days / {horizon_days}"
-    else:
+    if all(examples.values()):
         chance = fit_chance(users.where(f"cutoff > {horizon_days}"), "churned", SIGNS)
+    else:
+        # Nothing can be learned from one outcome alone.
+        chance = f"silent_days / {horizon_days}"
     current = users.where(f"cutoff = {horizon_days}")
     return current.selectExpr("user_id", "n_recent", "churned", f"{chance} AS score")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildbook.distributed.workspace import aggregate, concurrently, materialize
+from guildbook.distributed.workspace import aggregate, concurrently, keeps_only_result, materialize
 from guildbook.functions.expressions import named
 from guildbook.models.logistic import fit_chance
 from guildbook.sources.snapshot import Snapshot, Source
@@ -18,6 +18,7 @@ PRIOR_MESSAGES = 10
 _WORDS = r"array_distinct(split(lower(message), r'[\s\p{Punct}]+'))"
 
 
+@keeps_only_result
 def predict_message_deletion(
     spark: SparkSession, source: Source, held_out: str = "id % 5 = 0"
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ITERATIONS = 1_000
+
 
 def fit_chance(examples: DataFrame, outcome: str, signs: Sequence[str]) -> str:
     """Learn the chance of an outcome from signs, and return it as a SQL expression over them.
@@ -17,7 +19,9 @@ def fit_chance(examples: DataFrame, outcome: str, signs: Sequence[str]) -> str:
     """
     features = array_to_vector(F.expr(f"array({', '.join(f'double({s})' for s in signs)})"))
     rows = examples.select(features.alias("features"), F.expr(f"double({outcome}) AS label"))
-    model = LogisticRegression(maxIter=15, regParam=0.005, tol=1e-4).fit(rows)
+    model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.005, tol=1e-4).fit(rows)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
     weights = model.coefficients.toArray().tolist()
     terms = (f"{weight!r}D * ({sign})" for weight, sign in zip(weights, signs))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

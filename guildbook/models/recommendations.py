@@ -1,32 +1,38 @@
-"""Which servers to suggest to each user."""
+"""Which servers to suggest to each user.
+
+The model is MinHash clustering (Das, Datar, Garg and Rajaram, WWW 2007). It never pairs servers or
+users, so its size is a fixed multiple of the memberships and nothing has to be cut off.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.distributed.ordered import running, top_k
-from guildbook.distributed.overlap import best_matches
-from guildbook.distributed.workspace import concurrently, materialize, measure
-from guildbook.functions.expressions import named, union_all
+from guildbook.distributed.workspace import keeps_only_result, materialize, measure
+from guildbook.functions.expressions import named
 from guildbook.functions.rules import barred_by_gate
 from guildbook.sources.snapshot import Snapshot, Source
 
-# The size of the nearest-neighbour model: each server is described by this many related ones.
-NEIGHBOURS = 10
-# Overlap with a server of few members is weak evidence, so its size counts as this much larger.
-PRIOR_MEMBERS = 5
+# A small circle is weak evidence, so its size counts as this much larger.
+PRIOR_MEMBERS = 10
+# Of a circle's members in a server, this many are put down to chance.
+CHANCE_MEMBERS = 0.7
 
 
+@keeps_only_result
 def recommend_servers(
     spark: SparkSession,
     source: Source,
     k: int = 10,
     hidden: str = "pmod(user_id, 5) = pmod(server_id, 5)",
+    clusterings: int = 8,
 ) -> DataFrame:
     """The k best servers for each user, among those that they may join and are not in.
 
-    Each of a user's servers votes for the servers that its members also join, by the share who do.
-    Overall popularity adds a little and fills the list where the votes run out. Memberships that
+    Each of the ``clusterings`` ranks all servers at random, and puts the users whose first server
+    is the same into one circle. One more circle holds everybody. A server's score is the greatest
+    share that it has of any of the user's circles, plus a little for its size. Memberships that
     meet the SQL condition ``hidden`` are kept from the model, to measure it by; pass ``"false"``
     to learn from all.
     """
@@ -36,53 +42,49 @@ def recommend_servers(
         .where(f"NOT ({hidden})")
         .join(snapshot["users"].selectExpr("id AS user_id", "verified"), "user_id")
         .join(snapshot["servers"].selectExpr("id AS server_id", "security_level"), "server_id"),
-        n="count(*)",
-    )
-    servers = materialize(
-        memberships.groupBy("server_id", "security_level").agg(
-            *named(n_members="count(*)", popularity=f"count(*) / {max(figures['n'], 1)}")
-        )
-    )
-    voted, popular = concurrently(
-        spark, (_votes, memberships, servers), (_most_popular, memberships, servers, k)
+        n="greatest(count(*), 1)",
     )
+    sizes = materialize(memberships.groupBy("server_id").agg(*named(n_members="count(*)")))
+    memberships = memberships.join(sizes, "server_id")
+    circles = materialize(_circles(memberships, clusterings))
+    # Whatever is among a user's k best overall is among their k best in some circle's chart.
     candidates = (
-        union_all([voted, popular])
+        circles.selectExpr("*", f"explode(sequence(1, n_servers + {int(k)})) AS place")
+        .join(_charts(memberships, circles, figures["n"]), ["circle", "verified", "place"])
         .groupBy("user_id", "server_id")
-        .agg(*named(score="round(nvl(sum(vote), 0) + max(popularity), 12)"))
+        .agg(*named(score="max(points) / 1e12"))
         .join(memberships, ["user_id", "server_id"], "left_anti")
     )
     ranked = top_k(candidates, ["user_id"], "score DESC, server_id", k)
     return ranked.select("user_id", "rank", "server_id", "score")
 
 
-def _votes(memberships: DataFrame, servers: DataFrame) -> DataFrame:
-    rosters = memberships.selectExpr("server_id AS item", "user_id AS group_id")
-    share = f"n_shared / (n_voters + {PRIOR_MEMBERS})"
-    related = materialize(
-        best_matches(rosters, NEIGHBOURS)
-        .join(servers.selectExpr("server_id AS item", "n_members AS n_voters"), "item")
-        .selectExpr("item", "other AS server_id", f"{share} AS vote")
-        .join(servers, "server_id")
+def _circles(memberships: DataFrame, clusterings: int) -> DataFrame:
+    """One row per user and circle. Small servers tend to rank first, since they say more."""
+    uniform = "(shiftrightunsigned(xxhash64({}, server_id), 1) + 1D) / pow(2, 63)"
+    firsts = (
+        f"xxhash64(min_by(server_id, -ln({uniform.format(seed)}) * sqrt(n_members)))"
+        for seed in range(clusterings)
     )
     return (
-        memberships.selectExpr("user_id", "verified", "server_id AS item")
-        .join(related, "item")
-        .where(f"{barred_by_gate()} IS NOT TRUE")
-        .select("user_id", "server_id", "vote", "popularity")
+        memberships.groupBy("user_id", "verified")
+        .agg(*named(n_servers="count(*)", circles=f"array({', '.join(['0L', *firsts])})"))
+        .selectExpr("* EXCEPT (circles)", "explode(array_distinct(circles)) AS circle")
     )
 
 
-def _most_popular(memberships: DataFrame, servers: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the largest servers open to them that k are not yet their own."""
-    open_to = servers.selectExpr("*", "explode(array(true, false)) AS verified").where(
-        f"{barred_by_gate()} IS NOT TRUE"
-    )
-    chart = running(open_to, ["verified"], ["-n_members", "server_id"], place=("sum", "1"))
-    return (
-        memberships.groupBy("user_id", "verified")
+def _charts(memberships: DataFrame, circles: DataFrame, n_memberships: int) -> DataFrame:
+    """Each circle's servers by ``place``, once for verified users and once for the others."""
+    sizes = materialize(circles.groupBy("circle").agg(*named(size="count(*)")))
+    score = f"(count - {CHANCE_MEMBERS}D) / (size + {PRIOR_MEMBERS}) + n_members / {n_memberships}"
+    entries = materialize(
+        memberships.join(circles.select("user_id", "circle"), "user_id")
+        .groupBy("circle", "server_id", "security_level", "n_members")
         .count()
-        .selectExpr("user_id", "verified", f"explode(sequence(1, count + {int(k)})) AS place")
-        .join(chart, ["verified", "place"])
-        .select("user_id", "server_id", "popularity")
+        .join(sizes, "circle")
+        .selectExpr("*", "explode(array(true, false)) AS verified")
+        .where(f"{barred_by_gate()} IS NOT TRUE")
+        .selectExpr("circle", "verified", "server_id", f"bigint(1e12 * ({score})) AS points")
     )
+    order = ["-points", "server_id"]
+    return materialize(running(entries, ["circle", "verified"], order, place=("sum", "1")))

@@ -19,6 +19,7 @@ COUNTS = {
 }
 # K-means finds only a local optimum, so it is started several times and the best fit is kept.
 SEEDS = (1, 2, 3)
+MAX_ITERATIONS = 1_000
 
 
 def segment_users(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -34,8 +35,12 @@ def segment_users(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
         return users.selectExpr("*", "0 AS segment")
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=min(k, figures["n"]), seed=seed, maxIter=50, tol=0.02, solver="row")
-        return means.setWeightCol("count").setPredictionCol("segment").fit(_with_features(points))
+        means = KMeans(seed=seed, maxIter=MAX_ITERATIONS, tol=0.02, solver="row", weightCol="count")
+        means.setK(min(k, figures["n"])).setPredictionCol("segment")
+        model = means.fit(_with_features(points))
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"the segments did not settle in {MAX_ITERATIONS} iterations")
+        return model
 
     fits = concurrently(spark, *((fit, seed) for seed in SEEDS))
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -13,8 +13,6 @@ from guildbook.sources.snapshot import Snapshot, Source
 
 # For a quiet server, each week of history counts this much of the week after it.
 SLOWEST_DECAY = 0.8
-# By this age a week has no weight left to speak of.
-WEEKS_OF_MEMORY = 52
 # From about this many messages a week, a server's counts say more than their noise.
 BUSY_WEEK = 2500
 _WEEK = range(7)
@@ -64,7 +62,7 @@ def forecast_server_load(spark: SparkSession, source: Source) -> DataFrame:
 def _server_histories(daily: DataFrame) -> DataFrame:
     """Per server with a past: its decay, and each weekday's weighted volume and actual count."""
     usual_week = "sum(if(week BETWEEN 1 AND 4, n, 0)) OVER (PARTITION BY server_id) / 4"
-    weighted = f"if(week BETWEEN 1 AND {WEEKS_OF_MEMORY}, n * pow(decay, week - 1), 0)"
+    weighted = "if(week > 0, n * pow(decay, week - 1), 0)"
     volumes = {f"volume_{d}": f"sum(if(weekday = {d}, {weighted}, 0))" for d in _WEEK}
     actuals = {f"actual_{d}": f"sum(if(weekday = {d} AND week = 0, n, 0))" for d in _WEEK}
     return (
@@ -79,9 +77,8 @@ def _service_outlook(
     daily: DataFrame, days_of_history: int
 ) -> tuple[np.ndarray, float, list[float]]:
     """The service's counts by past week and weekday, its expected week, and each day's share."""
-    counts = np.zeros((WEEKS_OF_MEMORY, len(_WEEK)), dtype=np.int64)
-    remembered = daily.where(f"week BETWEEN 1 AND {WEEKS_OF_MEMORY}")
-    for week, weekday, n in remembered.groupBy("week", "weekday").sum("n").collect():
+    counts = np.zeros((max(days_of_history, 0) // 7 + 1, len(_WEEK)), dtype=np.int64)
+    for week, weekday, n in daily.where("week > 0").groupBy("week", "weekday").sum("n").collect():
         counts[week - 1, weekday] = n
     age, weekday = np.indices(counts.shape)
     on_record = 7 * (age + 1) - weekday <= days_of_history

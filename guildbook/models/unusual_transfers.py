@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.distributed.workspace import materialize, measure
+from guildbook.distributed.workspace import keeps_only_result, materialize, measure
 from guildbook.functions.expressions import fan_out, named, with_columns
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -14,6 +14,7 @@ PRIOR_TRANSFERS = 5
 LEAST_VARIANCE = 0.01
 
 
+@keeps_only_result
 def flag_unusual_transfers(
     spark: SparkSession, source: Source, threshold: float = 6.0
 ) -> DataFrame:
