@@ -12,6 +12,11 @@ Nothing is lost. A pair that shares an ordinary group is counted there, and its
 A pair that shares only hubs gets its exact count inside the smallest of them, where all other
 counts are too low or exact, so a true best match is always among the first few.
 
+Where many hubs overlap, nearly every member is a class of its own. Each item then first meets a few
+likely partners, and the k-th best of their scores is a floor that its best matches must reach.
+Inside a hub, a pair can share no more than that hub and the larger ones, so only classes with
+enough of those, and of a fitting size, are compared at all. That is done in tiles of bounded size.
+
 The masks have room for the ``MAX_HUBS`` largest groups. Any further ones are treated as ordinary,
 which is just as exact; none of them can hold as much as a thousandth of the rows.
 """
@@ -28,7 +33,11 @@ SMALLEST_HUB = 256
 MAX_HUBS = 1024
 # Shortlists grow this much at a time for the items that had to pass over most of theirs.
 DEEPENING = 8
-DEEPEST_SHORTLIST = 1000
+# So few hubs make so few classes that floors are not worth finding.
+FEW_HUBS = 6
+# Likely partners have the same first so many hubs, each time in another random order of the hubs.
+LIKENESSES = (1, 2, 3, 3, 4, 4, 5, 5, 6, 7)
+TILE_ROWS = 256
 _WORD = 64
 _PAIR = ("item", "other", "size", "other_size")
 
@@ -64,11 +73,14 @@ def best_matches(
     matches = best(_without(_pairs_in_groups(ordinary, hubs), excluded))
     if hubs:
         order = "other_size, other" if jaccard else "other"
-        matches = best(
-            union_all([matches, *_matches_in_hubs(profiles, hubs, k, order, excluded)])
-            .groupBy(*_PAIR)
-            .agg(*named(n_shared="max(n_shared)"))
-        )
+        profiles = with_columns(profiles, floor="0D")
+        if len(hubs) > FEW_HUBS:
+            likely = _without(_likely_pairs(profiles, hubs, k, order), excluded)
+            matches = materialize(best(_fullest([matches, likely])))
+            floors = matches.where(f"rank = {k}").select("item", "score")
+            profiles = with_columns(profiles.join(floors, "item", "left"), floor="nvl(score, 0D)")
+        in_hubs = _matches_in_hubs(profiles, hubs, k, jaccard, order, excluded)
+        matches = best(_fullest([matches, *in_hubs]))
     return matches.select("item", "other", "n_shared", "score", "rank")
 
 
@@ -82,8 +94,30 @@ def _pairs_in_groups(members: DataFrame, hubs: tuple[int, ...]) -> DataFrame:
     )
 
 
-def _as_others(rows: DataFrame, key: str) -> DataFrame:
-    return rows.selectExpr(key, "item AS other", "size AS other_size", "mask AS other_mask")
+def _fullest(pairs: list[DataFrame]) -> DataFrame:
+    """Each pair once, with the greatest of its counts, none of which is too high."""
+    return union_all(pairs).groupBy(*_PAIR).agg(*named(n_shared="max(n_shared)"))
+
+
+def _likely_pairs(profiles: DataFrame, hubs: tuple[int, ...], k: int, order: str) -> DataFrame:
+    """A bounded number of partners for each member of a hub, with the hubs that they share."""
+    is_member = f"getbit(mask[int(hub DIV {_WORD})], hub % {_WORD}) = 1"
+    lots = (
+        f"xxhash64(slice(sort_array(transform(own, hub -> xxhash64({seed}, hub))), 1, {length}))"
+        for seed, length in enumerate(LIKENESSES)
+    )
+    drawn = (
+        with_columns(profiles, own=f"filter(sequence(0, {len(hubs) - 1}), hub -> {is_member})")
+        .where("size(own) > 0")
+        .selectExpr("item", "size", "mask", f"explode(array({', '.join(lots)})) AS lot")
+    )
+    heads = top_k(_as_others(drawn, "lot"), ["lot"], order, 2 * (k + 1))
+    pairs = drawn.join(heads, "lot").where("item <> other")
+    return pairs.selectExpr(*_PAIR, f"{_shared_hubs(hubs)} AS n_shared")
+
+
+def _as_others(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.selectExpr(*kept, "item AS other", "size AS other_size", "mask AS other_mask")
 
 
 def _without(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:
@@ -113,7 +147,7 @@ def _profiles(members: DataFrame, hubs: tuple[int, ...]) -> DataFrame:
 
 
 def _seats(profiles: DataFrame) -> DataFrame:
-    """One row per item and hub, with the mask cut down to that hub and the larger ones."""
+    """One row per item and hub, with the mask cut down to ``n_hubs``: it and the larger ones."""
     bits = f"filter(sequence(0, {_WORD - 1}), bit -> getbit(bits, bit) = 1)"
     up_to_bit = f"bits & shiftrightunsigned(-1L, {_WORD - 1} - bit)"
     return (
@@ -123,30 +157,42 @@ def _seats(profiles: DataFrame) -> DataFrame:
         .selectExpr(
             "item",
             "size",
+            "floor",
             f"word * {_WORD} + bit AS hub",
             f"""transform(mask, (whole, at) -> CASE WHEN at < word THEN whole
                 WHEN at = word THEN {up_to_bit} ELSE 0L END) AS mask""",
         )
+        .selectExpr("*", "aggregate(mask, 0, (n, bits) -> n + bit_count(bits)) AS n_hubs")
     )
 
 
 def _matches_in_hubs(
-    profiles: DataFrame, hubs: tuple[int, ...], k: int, order: str, excluded: DataFrame | None
+    profiles: DataFrame,
+    hubs: tuple[int, ...],
+    k: int,
+    jaccard: bool,
+    order: str,
+    excluded: DataFrame | None,
 ) -> list[DataFrame]:
     """For each item, hub and count of shared hubs, at least the first k others that it may take."""
-    seats = materialize(_seats(profiles))
-    offers = _as_others(seats, "hub")
+    # To reach its floor, an item must share ``needed`` hubs, and ``per_size`` more for each group
+    # that its partner is in.
+    per_size = "floor / (1 + floor)" if jaccard else "0D"
+    needed = f"size * {per_size}" if jaccard else "floor"
+    seats = materialize(with_columns(_seats(profiles), needed=needed, per_size=per_size))
+    offers = _as_others(seats, "hub", "n_hubs AS other_n_hubs")
+    asker = ["hub", "mask", "n_hubs", "needed", "per_size"]
     found, asking = [], seats
     depth = k + 1 if excluded is None else 2 * (k + 1)
     while True:
-        asked = asking.select("hub", "mask").distinct()
-        heads = _first(offers, ["hub", "other_mask"], order, depth).drop("rank")
-        compared = asked.join(heads, "hub").selectExpr("*", f"{_shared_hubs(hubs)} AS n_shared")
-        shortlists = materialize(_first(compared, ["hub", "mask", "n_shared"], order, depth))
-        offered = materialize(asking.join(shortlists.drop("other_mask"), ["hub", "mask"]))
+        heads = top_k(offers, ["hub", "other_mask"], order, depth).drop("rank")
+        compared = _within_reach(asking.select(*asker).distinct(), heads, len(hubs) > FEW_HUBS)
+        close = with_columns(compared, n_shared=_shared_hubs(hubs)).where(_enough("n_shared"))
+        shortlists = materialize(top_k(close, [*asker, "n_shared"], order, depth))
+        offered = materialize(asking.join(shortlists.drop("other_mask"), asker))
         usable = _without(offered.where("item <> other"), excluded)
         found.append(usable)
-        if excluded is None or depth > DEEPEST_SHORTLIST:
+        if excluded is None:
             return found
 
         shortlist = ["item", "hub", "n_shared"]
@@ -158,6 +204,21 @@ def _matches_in_hubs(
         depth *= DEEPENING
 
 
-def _first(rows: DataFrame, by: list[str], order: str, depth: int) -> DataFrame:
-    """The first rows of each group; all of them beyond the depth that Spark can cut early."""
-    return top_k(rows, by, order, depth) if depth <= DEEPEST_SHORTLIST else rows
+def _enough(n_shared: str) -> str:
+    """Whether so many shared hubs reach the floor. Rounding errs towards yes."""
+    return f"{n_shared} >= needed + per_size * other_size - 1e-6"
+
+
+def _within_reach(asked: DataFrame, heads: DataFrame, many_classes: bool) -> DataFrame:
+    """Each asking class with the offers in its hub that could reach its floor."""
+    if not many_classes:
+        return asked.join(heads, "hub")
+    kind, heads = ["hub", "other_n_hubs", "other_size"], materialize(heads)
+    kinds = materialize(heads.groupBy(*kind).agg(*named(n_tiles=f"ceil(count(*) / {TILE_ROWS})")))
+    tiles = with_columns(heads.join(kinds, kind), tile="pmod(xxhash64(other), n_tiles)")
+    return (
+        asked.join(kinds, "hub")
+        .where(_enough("least(n_hubs, other_n_hubs)"))
+        .selectExpr("* EXCEPT (n_tiles)", "explode(sequence(0, n_tiles - 1)) AS tile")
+        .join(tiles.hint("shuffle_hash"), [*kind, "tile"])
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.distributed.triangles import degrees, triangles
-from guildbook.distributed.workspace import materialize, measure
+from guildbook.distributed.workspace import keeps_only_result, materialize, measure
 from guildbook.functions.expressions import fan_out, named, union_all
 from guildbook.graph.friendships import both_ways, describe_groups, for_every_user, friendships
 from guildbook.sources.snapshot import Snapshot, Source
@@ -16,16 +18,18 @@ VOTING_PERCENT = 85
 MERGE_SHARE = 0.08
 
 
-def friend_communities(spark: SparkSession, source: Source, merges: int = 3) -> DataFrame:
+@keeps_only_result
+def friend_communities(spark: SparkSession, source: Source, least_gain: float = 1e-3) -> DataFrame:
     """Each user's circle, named by its smallest user id, and the circle's size.
 
     Users adopt the label that most of their friends carry. A friendship weighs more the more
     friends the two share and the fewer they have, so a celebrity does not pull all circles into
     one. Voting alone leaves a circle in fragments; between votes, a fragment therefore joins the
-    larger group that raises the network's modularity most. A user without friends stays alone.
+    larger group that raises the network's modularity most. This goes on until a turn raises the
+    modularity by no more than ``least_gain``. A user without friends stays alone.
     """
     snapshot = Snapshot.open(spark, source)
-    ties, figures = measure(_ties(friendships(snapshot)), n="count(*)")
+    ties, figures = measure(_ties(friendships(snapshot)), n="greatest(count(*), 1)")
     closest = "max_by(friend, struct(weight, xxhash64(friend)))"
     either_of_the_two = "if(xxhash64(node) > xxhash64(closest), node, closest)"
     labels = materialize(
@@ -34,8 +38,14 @@ def friend_communities(spark: SparkSession, source: Source, merges: int = 3) ->
         .selectExpr("node", "degree", f"{either_of_the_two} AS label")
     )
     labels = _vote(labels, ties, turn=0)
-    for turn in range(1, merges + 1):
-        labels = _vote(_merge(labels, ties, max(figures["n"], 1)), ties, turn)
+    links, volumes, modularity = _groups(labels, ties, figures["n"])
+    for turn in count(1):
+        proposed = _vote(_merge(labels, links, volumes, figures["n"]), ties, turn)
+        links, volumes, reached = _groups(proposed, ties, figures["n"])
+        labels = proposed if reached > modularity else labels
+        if reached <= modularity + max(least_gain, 0):
+            break
+        modularity = reached
     members = for_every_user(snapshot, labels).selectExpr("user_id", "nvl(label, user_id) AS label")
     return describe_groups(members, "label", community_id="min(user_id)", community_size="count(*)")
 
@@ -71,14 +81,25 @@ def _vote(labels: DataFrame, ties: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _merge(labels: DataFrame, ties: DataFrame, n_ties: int) -> DataFrame:
-    volumes = materialize(labels.groupBy("label").agg(*named(volume="sum(degree)")))
-    moves = materialize(
+def _groups(labels: DataFrame, ties: DataFrame, n_ties: int) -> tuple[DataFrame, DataFrame, float]:
+    """The ties from each group to each group, all ties of each group, and the modularity."""
+    links, observed = measure(
         ties.join(labels.select("node", "label"), "node")
         .join(labels.selectExpr("node AS friend", "label AS other"), "friend")
-        .where("label <> other")
         .groupBy("label", "other")
-        .count()
+        .count(),
+        inside=f"nvl(sum(if(label = other, count, 0)), 0) / {n_ties}",
+    )
+    volumes, by_chance = measure(
+        labels.groupBy("label").agg(*named(volume="sum(degree)")),
+        inside=f"nvl(sum(pow(volume / {n_ties}, 2)), 0)",
+    )
+    return links, volumes, round(observed["inside"] - by_chance["inside"], 9)
+
+
+def _merge(labels: DataFrame, links: DataFrame, volumes: DataFrame, n_ties: int) -> DataFrame:
+    moves = materialize(
+        links.where("label <> other")
         .join(volumes, "label")
         .join(volumes.selectExpr("label AS other", "volume AS other_volume"), "other")
         .where("array(other_volume, other) > array(volume, label)")

@@ -11,7 +11,7 @@ from guildbook.distributed.components import with_component
 from guildbook.distributed.overlap import best_matches
 from guildbook.distributed.paths import earliest_arrivals
 from guildbook.distributed.triangles import degrees, triangles
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import keeps_only_result, materialize
 from guildbook.functions.expressions import fan_out, named
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -43,6 +43,7 @@ def for_every_user(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
     return users.join(facts.withColumnRenamed("node", "user_id"), "user_id", "left")
 
 
+@keeps_only_result
 def friend_suggestions(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """For each user, the k users not yet their friends with whom they share the most friends."""
     members = both_ways(friendships(Snapshot.open(spark, source)), "item, group_id")
@@ -52,6 +53,7 @@ def friend_suggestions(spark: SparkSession, source: Source, k: int = 5) -> DataF
     )
 
 
+@keeps_only_result
 def friend_triangles(spark: SparkSession, source: Source) -> DataFrame:
     """How many pairs of each user's friends know one another, and their share of all pairs."""
     snapshot = Snapshot.open(spark, source)
@@ -67,6 +69,7 @@ def friend_triangles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@keeps_only_result
 def friend_components(spark: SparkSession, source: Source) -> DataFrame:
     """The network that each user belongs to, named by its smallest user id, and its size."""
     snapshot = Snapshot.open(spark, source)
@@ -83,6 +86,7 @@ def describe_groups(rows: DataFrame, label: str, **aggregates: str) -> DataFrame
     return rows.join(materialize(rows.groupBy(label).agg(*named(**aggregates))), label).drop(label)
 
 
+@keeps_only_result
 def friend_distance(spark: SparkSession, source: Source, origin: int | None = None) -> DataFrame:
     """Every user's degrees of separation from one user, by default the best-connected one.
 
@@ -103,6 +107,7 @@ def friend_distance(spark: SparkSession, source: Source, origin: int | None = No
     return for_every_user(snapshot, distances)
 
 
+@keeps_only_result
 def approx_friend_reach(spark: SparkSession, source: Source, steps: int = 3) -> DataFrame:
     """An estimate of how many others each user can reach within a few steps of friendship.
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import ADMIN
 from guildbook.distributed.overlap import best_matches
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import keeps_only_result, materialize
 from guildbook.functions.expressions import named
 from guildbook.sources.snapshot import Snapshot, Source
 
 
+@keeps_only_result
 def similar_servers(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """For each server, the k servers whose rosters overlap it most, by Jaccard similarity."""
     memberships = Snapshot.open(spark, source)["users_in_servers"]

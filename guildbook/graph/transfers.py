@@ -9,7 +9,7 @@ from guildbook.distributed.components import with_component
 from guildbook.distributed.pagerank import pagerank
 from guildbook.distributed.paths import earliest_arrivals
 from guildbook.distributed.triangles import degrees, triangles
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import keeps_only_result, materialize
 from guildbook.functions.expressions import fan_out, named, one_of, union_all
 from guildbook.functions.points import total
 from guildbook.graph.friendships import describe_groups
@@ -19,6 +19,7 @@ from guildbook.sources.snapshot import Snapshot, Source
 _FROM_THE_START = f"bigint({-(2**63)})"
 
 
+@keeps_only_result
 def transfer_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Three users who pass points on in a circle, a sign of faked activity.
 
@@ -42,6 +43,7 @@ def transfer_rings(spark: SparkSession, source: Source) -> DataFrame:
     return rows.selectExpr(rings).where("n_transfers IS NOT NULL")
 
 
+@keeps_only_result
 def transfer_components(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of account holders that no pending transfer connects, with their pending calls.
 
@@ -72,6 +74,7 @@ def transfer_components(spark: SparkSession, source: Source) -> DataFrame:
     ).drop("holds", "own_calls")
 
 
+@keeps_only_result
 def points_influence(
     spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 5e-7
 ) -> DataFrame:
@@ -85,6 +88,7 @@ def points_influence(
     return pagerank(flows, damping, tolerance).withColumnRenamed("node", "user_id")
 
 
+@keeps_only_result
 def trace_unverified_funds(spark: SparkSession, source: Source) -> DataFrame:
     """Everyone whom points from unverified users could have reached, and how much of them.
 

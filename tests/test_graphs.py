@@ -16,6 +16,7 @@ from guildbook.graph.friendships import (
     friend_suggestions,
     friend_triangles,
 )
+from guildbook.graph.memberships import similar_servers
 from guildbook.graph.transfers import points_influence, trace_unverified_funds, transfer_components
 from guildbook.plain_sql import plain_sql
 from tests.support.tables import (
@@ -23,6 +24,7 @@ from tests.support.tables import (
     bag,
     column_by,
     edges,
+    member,
     read_export,
     records,
     transfers,
@@ -128,10 +130,11 @@ def test_influence_solves_the_pagerank_equations(spark, export, limit_task_rows)
     assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-6)
 
 
-@pytest.mark.parametrize("jaccard", [True, False])
-def test_best_matches_through_many_hubs(spark, monkeypatch, jaccard):
+@pytest.mark.parametrize(("jaccard", "max_hubs"), [(True, 1024), (False, 1024), (False, 2)])
+def test_best_matches_through_many_hubs(spark, monkeypatch, jaccard, max_hubs):
     """More hubs than one mask word holds, and items that must pass over the first candidates."""
-    monkeypatch.setattr(overlap, "DEEPEST_SHORTLIST", 70)
+    monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(overlap, "TILE_ROWS", 4)
     draw = random.Random(3)
     groups = defaultdict(set)
     for group_id, size in enumerate([300, 120, 100, *[8] * 70, *[3] * 100]):
@@ -158,6 +161,28 @@ def test_best_matches_through_many_hubs(spark, monkeypatch, jaccard):
     assert bag(matches, "item", "rank", "other", "n_shared") == expected
 
 
+def test_overlapping_hubs_compare_less_than_a_third_of_their_pairs(spark, export, monkeypatch):
+    joined = np.random.default_rng(0).random((2000, 30)) < 1 / 3
+    rows = [member(int(hub), int(item)) for item, hub in zip(*np.nonzero(joined))]
+    within_reach, compared = overlap._within_reach, []
+
+    def counted(*arguments):
+        pairs = within_reach(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "_within_reach", counted)
+    found = similar_servers(spark, export(users_in_servers=rows))
+
+    shared, sizes = joined.astype(float) @ joined.T, joined.sum(axis=1)
+    scores = shared / (sizes[:, None] + sizes - shared) - 2 * np.eye(len(sizes))
+    best = np.argsort(-scores, kind="stable")[:, :5].tolist()
+    assert bag(found, "server_id", "rank", "other_server_id") == Counter(
+        (item, *ranked) for item, others in enumerate(best) for ranked in enumerate(others, 1)
+    )
+    assert sum(compared) < (joined.sum(axis=0) ** 2).sum() / 3
+
+
 def test_a_hub_of_fifty_thousand_friends_is_never_paired_up(spark, export):
     """Pairing them would take 2.5 billion rows."""
     size = 50_000
