@@ -9,9 +9,11 @@ even at the worst bound, or fails even at the best, is decided; that tightens th
 others. Each pass is a balanced shuffle of only the moves that are still open, and their number
 usually falls by more than half each time. Once they fit one task, it replays them in order.
 
-If the passes stall, groups of accounts that no open move connects are replayed side by side, and
-what is still left is halved in time, the earlier half being settled first. So there is no limit on
-passes and no result short of the exact one.
+The passes stall on an account that hovers at zero or at the ceiling, where each move depends on the
+one before. Then all accounts are walked through side by side, each in order, so that a move counts
+as soon as it is decided. If that stalls too, groups of accounts that no open move connects are
+replayed side by side, and what is still left is halved in time, the earlier half being settled
+first and in the same way. So there is no limit on passes and no result short of the exact one.
 
 A move has these columns, with amounts in cents:
 
@@ -48,15 +50,15 @@ _OPEN_DEBITS = "if(moved IS NULL AND pays, cents, 0)"
 _OPEN_CREDITS = """CASE WHEN moved IS NOT NULL OR pays THEN 0
                         WHEN payer IS NOT NULL THEN cents
                         ELSE greatest(cents - least(payee_balance, 0), 0) END"""
+_CAN_PAY = "payer_balance - payer_debits >= cents"
+_HAS_ROOM = f"(payee IS NULL OR payee_balance + payee_credits + cents <= {MAX_BALANCE_CENTS})"
 _VERDICT = f"""CASE
     WHEN payer IS NULL THEN CASE
         WHEN cents <= payee_balance - payee_debits THEN 0
         WHEN payee_debits = 0 AND payee_credits = 0 THEN cents - payee_balance END
     WHEN payer_balance + payer_credits < cents
         OR payee_balance - payee_debits + cents > {MAX_BALANCE_CENTS} THEN 0
-    WHEN payer_balance - payer_debits >= cents
-        AND (payee IS NULL OR payee_balance + payee_credits + cents <= {MAX_BALANCE_CENTS})
-        THEN cents END"""
+    WHEN {_CAN_PAY} AND {_HAS_ROOM} THEN cents END"""
 
 
 def settle(moves: DataFrame, debits_only: bool = False) -> DataFrame:
@@ -88,14 +90,14 @@ def _successful_debits(moves: DataFrame, slicing: Slicing) -> DataFrame:
     return union_all([_replay(debits.where(f"NOT {is_hot}"), "payer"), _successes(hot, slicing)])
 
 
-def _successes(moves: DataFrame, slicing: Slicing, try_components: bool = True) -> DataFrame:
+def _successes(moves: DataFrame, slicing: Slicing) -> DataFrame:
     """Those of the open moves that move any points."""
     limit = task_rows(moves.sparkSession)
-    found = []
+    found, judge, split = [], _judge_by_sums, False
     while True:
         bounded = _along_accounts(moves, slicing, debits=_OPEN_DEBITS, credits=_OPEN_CREDITS)
         judged, n = measure(
-            with_columns(bounded.where("moved IS NULL"), moved=_VERDICT).selectExpr(*MOVE_COLUMNS),
+            judge(bounded.where("moved IS NULL")).selectExpr(*MOVE_COLUMNS),
             judged="count(*)",
             open="count_if(moved IS NULL)",
         )
@@ -105,15 +107,47 @@ def _successes(moves: DataFrame, slicing: Slicing, try_components: bool = True)
         moves = judged.where("moved IS NULL OR moved > 0")
         if limit < n["open"] <= STALLED_SHARE * n["judged"]:
             continue
+        if limit < n["open"] and judge is _judge_by_sums:
+            judge = _judge_by_walking
+            continue
 
         contested = _still_open(moves, slicing)
         if n["open"] <= limit:
             return union_all([*found, _replay(contested)])
-        if not try_components:
+        if split:
             return union_all([*found, _in_halves(contested, slicing)])
         independent, moves = split_by_component_size(materialize(contested), "payer", "payee")
         found.append(_replay(independent, group="component"))
-        try_components = False
+        split = True
+
+
+def _judge_by_sums(moves: DataFrame) -> DataFrame:
+    return with_columns(moves, moved=_VERDICT)
+
+
+def _judge_by_walking(moves: DataFrame) -> DataFrame:
+    """Decide what both accounts allow, or either refuses, when each is followed move by move.
+
+    A task keeps two numbers for the account that it is on, and its moves only pass through.
+    """
+    legs = _legs(moves).selectExpr(
+        "account",
+        "row_number() OVER (PARTITION BY account ORDER BY seq) AS turn",
+        "seq",
+        "if(pays, -cents, cents) AS change",
+        "int(payer IS NULL) AS lifts",
+        "if(pays, payer_balance, payee_balance) AS balance",
+        f"int(if(pays, {_HAS_ROOM}, {_CAN_PAY})) AS other_side_is_sure",
+    )
+    sides = (
+        legs.sortWithinPartitions("account", "seq")
+        .drop("account")
+        .mapInArrow(_walk_sorted, "seq bigint, allowed bigint")
+        .groupBy("seq")
+        .agg(*named(allowed="min(allowed)", both_know="count(allowed) = count(*)"))
+    )
+    verdict = f"coalesce({_VERDICT}, if(allowed = 0 OR both_know, allowed, NULL))"
+    return with_columns(moves.join(sides, "seq"), moved=verdict)
 
 
 def _in_halves(moves: DataFrame, slicing: Slicing) -> DataFrame:
@@ -128,8 +162,8 @@ def _in_halves(moves: DataFrame, slicing: Slicing) -> DataFrame:
         done = _in_halves(earlier, slicing)
         rest = _in_halves(_still_open(union_all([later, done]), slicing), slicing)
         return union_all([done, rest])
-    done = _successes(earlier, slicing, try_components=False)
-    rest = _successes(union_all([later, done]), slicing, try_components=False)
+    done = _successes(earlier, slicing)
+    rest = _successes(union_all([later, done]), slicing)
     return materialize(union_all([done, rest]))
 
 
@@ -184,6 +218,33 @@ def _replay(moves: DataFrame, group: str | None = None) -> DataFrame:
     )
 
 
+@shipped
+def _walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cents that each move may move as far as this account goes; null if that is still open.
+
+    ``low`` and ``high`` bound what the account's earlier open moves have added to its balance.
+    """
+    low = high = 0
+    for batch in batches:
+        verdicts = []
+        for turn, _, change, lifts, balance, other_side_is_sure in integer_rows(batch):
+            if turn == 1:
+                low = high = 0
+            if lifts:
+                most, least = (max(change - balance - net, 0) for net in (low, high))
+                verdicts.append(most if most == least else None)
+                low, high = low + most, high + least
+                continue
+            after = (balance + net + change for net in (low, high))
+            fits = [held >= 0 if change < 0 else held <= MAX_BALANCE_CENTS for held in after]
+            verdicts.append(abs(change) if all(fits) else None if any(fits) else 0)
+            if all(fits) and other_side_is_sure:
+                low, high = low + change, high + change
+            elif any(fits):
+                low, high = low + min(change, 0), high + max(change, 0)
+        yield batch.select(["seq"]).append_column("allowed", pa.array(verdicts, pa.int64()))
+
+
 @shipped
 def _replay_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     net = {}

@@ -131,6 +131,24 @@ def test_a_hot_account_that_hovers_at_the_ceiling(
     assert set(reasons(assert_serial(source))) == {None, "numeric_overflow", "insufficient_balance"}
 
 
+def test_accounts_that_hover_at_zero_need_no_chain_of_replays(
+    export, assert_serial, limit_task_rows, monkeypatch
+):
+    limit_task_rows(25)
+    monkeypatch.delattr(settlement, "_in_halves")
+    draw = random.Random(2).randint
+    calls = [
+        pay(draw(1, 2), 3, draw(1, 99)) if draw(0, 1) else pay(draw(4, 30), draw(1, 2), draw(1, 75))
+        for _ in range(1000)
+    ]
+    source = export(
+        users=[user(n) for n in range(1, 31)],
+        points_balance=balances((1, 0), (2, 0), *((n, 50_000) for n in range(3, 31))),
+        procedure_calls=in_order(*calls),
+    )
+    assert set(reasons(assert_serial(source))) == {None, "insufficient_balance"}
+
+
 def test_gifts_of_a_hot_sender_beside_ordinary_ones(spark, export, monkeypatch):
     monkeypatch.setattr("guildbook.distributed.ordered.SMALLEST_GROUP_TO_SPLIT", 10)
     draw = random.Random(4).choice
@@ -151,7 +169,7 @@ PAYMENTS = st.builds(pay, USERS, USERS, AMOUNTS)
 
 
 @settings(
-    max_examples=4,
+    max_examples=6,
     deadline=None,
     derandomize=True,
     database=None,
@@ -166,7 +184,8 @@ PAYMENTS = st.builds(pay, USERS, USERS, AMOUNTS)
         st.lists(st.builds(open_with, USERS, AMOUNTS), min_size=4, max_size=9),
     ).flatmap(lambda kinds: st.permutations(sum(kinds, []))),
 )
-def test_any_interleaving_near_both_limits(export, assert_serial, stored, calls):
+def test_any_interleaving_near_both_limits(export, assert_serial, limit_task_rows, stored, calls):
+    limit_task_rows(15)
     source = export(
         users=[user(n) for n in range(1, 9)],
         points_balance=balances(*enumerate(stored, 1)),
