@@ -56,9 +56,11 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    return last(spark, docs, sf_dir)
