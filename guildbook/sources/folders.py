@@ -24,8 +24,10 @@ class Folder:
     def exists(self, entry: str) -> bool:
         return self._files.exists(self._locate(entry))
 
-    def modified_at(self) -> int:
-        return self._files.getFileStatus(self._locate("")).getModificationTime()
+    def status(self) -> tuple[bool, int]:
+        """Whether the path is a single file after all, and when it was last changed."""
+        status = self._files.getFileStatus(self._locate(""))
+        return status.isFile(), status.getModificationTime()
 
     def list(self, entry: str) -> list[str]:
         """The sorted names inside a subfolder, without hidden ones; none if it is missing."""

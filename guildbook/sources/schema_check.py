@@ -35,8 +35,9 @@ class SchemaMismatch(ValueError):
 def verify_schema(spark: SparkSession, path: str, name: str) -> None:
     """Fail if any file has a missing or mistyped column. Unchanged files are checked only once."""
     table = TABLES[name]
-    files = spark.read.schema(table.ddl).parquet(path).inputFiles()
-    state = (name, Folder(spark, path).modified_at(), hash(frozenset(files)))
+    is_file, modified_at = Folder(spark, path).status()
+    files = [path] if is_file else spark.read.schema(table.ddl).parquet(path).inputFiles()
+    state = (name, modified_at, hash(frozenset(files)))
     if not files or state in _passed:
         return
     _compare(spark, path, table)
