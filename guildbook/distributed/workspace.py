@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_ROWS_SETTING = "spark.guildbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_CONCURRENT_JOBS = 8
+FILE_BYTES = 16 << 20
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
@@ -93,10 +94,27 @@ def _new_step(spark: SparkSession) -> str:
 
 
 def _write_step(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = _in_few_files(frame).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _in_few_files(frame: DataFrame) -> DataFrame:
+    """Keep a small step from leaving one tiny file per shuffle partition.
+
+    Adaptive execution sees to that unless its coalescing is off. Then the step is computed as
+    widely as ever, and only its result is gathered into as many files as its input would fill.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        return frame
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    n_files = n_bytes // FILE_BYTES + 1
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2 * n_files
+    return frame.repartition(n_files) if too_many else frame
+
+
 def measure(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame, and return it together with the values of some aggregates."""
     frame = materialize(frame)

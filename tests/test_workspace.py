@@ -12,6 +12,7 @@ from guildbook.distributed.workspace import (
     scratch_folder,
     temporary_steps,
 )
+from guildbook.graph.friendships import friend_components
 
 
 def cluster_session(settings):
@@ -38,3 +39,17 @@ def test_only_the_steps_of_the_block_are_removed(spark):
         frames += concurrently(spark, (materialize, spark.range(2)), (materialize, spark.range(3)))
         assert on_disk(frames) == [True, True, True]
     assert on_disk(frames) == [True, False, False]
+
+
+def test_an_iterative_job_leaves_only_its_result(spark, sample_export):
+    scratch = Path(urlparse(scratch_folder(spark, "any")).path).parent
+    before = set(scratch.glob("*"))
+    result = friend_components(spark, sample_export)
+    assert set(scratch.glob("*")) - before == {Path(urlparse(result.inputFiles()[0]).path).parent}
+
+
+def test_a_small_step_is_one_file_even_without_coalescing(spark, sample_export):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    users = session.read.parquet(f"{sample_export}/users.parquet")
+    assert len(materialize(users.groupBy("id").count()).inputFiles()) == 1
