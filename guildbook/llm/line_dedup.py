@@ -6,9 +6,9 @@ variants as hashed keys, equal keys are joined, and the edit distance is verifie
 functions are used. Two exact shortcuts keep the work in proportion to the corpus:
 
 - k edits leave one of k + 1 segments of a line untouched. A line that shares no segment with
-  another one has no variant in common worth emitting. Where a segment is shared, no deletion
-  inside it is needed, so it is cut out and its hash goes into the keys in its place. This repeats
-  until the rest is short, and so even a line of a million characters emits few variants.
+  another one has no variant in common worth emitting. With one edit, no deletion is needed inside
+  a shared half, so it is cut off and its hash goes into the keys in its place. This repeats until
+  the rest is short, and so even a line of a million characters emits few variants.
 - Lines that reach one variant by deletions at the same positions are interchangeable as partners.
   Only the earliest of them is joined, so a common variant never pairs up all of its lines.
 """
@@ -20,9 +20,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import keeps_only_result, materialize
-from guildbook.functions.expressions import literal, named, union_all, with_columns
+from guildbook.functions.expressions import fan_out, literal, named, union_all, with_columns
 from guildbook.llm.frames import packed, unpacked
 
 LONGEST_REST = 64
@@ -45,6 +44,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     A null text stays null and has no lines. A text that loses all its lines becomes empty. Long
     lines are compared whole. Null ids come first, and a hash of the text orders rows that share an
     id. Rows equal in id and text are one document and get the same result.
+
+    More than one edit suits short lines only: a line of n characters that shares a segment with
+    another then emits on the order of n ** max_edits variants.
     """
     if max_edits < 0 or min_chars < 1:
         raise ValueError("max_edits must not be negative, and min_chars must be positive")
@@ -91,36 +93,35 @@ def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             f"array({', '.join(key for key, _, _ in _segments(max_edits))}) AS keys",
         )
     )
-    lines = materialize(places.groupBy("digest").agg(*named(first="min(place)", n="count(*)")))
-    spared = lines.where("n > 1").selectExpr("digest", "first AS spared")
-    if max_edits:
-        # Of a line that is near an earlier one, not even the first occurrence is spared.
-        spared = union_all([spared, _near_repeats(texts, places, lines, max_edits)])
+    keys = places.selectExpr("digest AS line", "posexplode(keys) AS (cut, key)")
+    shared = _shared_segments(keys, max_edits)
+    sharing = keys.join(shared, "key", "left_semi").selectExpr("line AS digest", "true AS suspect")
+    # From here on a line is known by its first place, so that the lesser line is the earlier one.
+    lines = materialize(
+        union_all([places.drop("keys"), sharing])
+        .groupBy("digest")
+        .agg(*named(line="min(place)", repeated="count(place) > 1", suspect="any(suspect)"))
+        .where("repeated OR suspect")
+    )
+    near = _near_repeats(materialize(_spell(lines.where("suspect"), texts)), shared, max_edits)
+    # Of a line that is near an earlier one, not even the first occurrence is spared.
+    spared = union_all([lines.where("repeated").selectExpr("digest", "line AS spared"), near])
     return (
-        places.join(materialize(spared), "digest")
+        places.join(spared, "digest")
         .where("place IS DISTINCT FROM spared")
         .groupBy("place.doc")
         .agg(*named(removed="sort_array(collect_set(place.line_no))"))
     )
 
 
-def _near_repeats(
-    texts: DataFrame, places: DataFrame, lines: DataFrame, max_edits: int
-) -> DataFrame:
+def _near_repeats(spelled: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
     """The ``digest`` of each distinct line that is near a different, earlier line."""
-    keys = places.selectExpr("xxhash64(digest) AS line", "posexplode(keys) AS (cut, key)")
-    shared = _shared_segments(keys, max_edits)
-    sharing = keys.join(shared, "key", "left_semi").select("line").distinct()
-    suspects = with_columns(lines, line="xxhash64(digest)").join(sharing, "line", "left_semi")
-    # From here on a line is known by its rank, so that the lower number is the earlier line.
-    suspects = number_rows(materialize(suspects.select("digest", "first")), "0", ["first"])
-    suspects = suspects.withColumnRenamed("number", "line")
-    spelled = materialize(_spell(suspects, texts))
-    variants = materialize(_variants(_short_rests(spelled, shared, max_edits), max_edits))
-    earliest = materialize(variants.groupBy("key", "deleted").agg(*named(earlier="min(line)")))
-    pairs = variants.join(earliest, "key").where("earlier < line").select("line", "earlier")
-    near = _within(pairs.distinct(), spelled, max_edits)
-    return suspects.join(near, "line", "left_semi").select("digest")
+    rests = spelled.selectExpr("line", "0L AS context", "wording AS rest")
+    variants = _variants(_short_rests(rests, shared) if max_edits == 1 else rests, max_edits)
+    earliest = variants.groupBy("key", "deleted").agg(*named(earlier="min(line)"))
+    partners = earliest.drop("deleted").distinct()
+    pairs = variants.join(partners, "key").where("earlier < line").select("line", "earlier")
+    return _within(pairs.distinct(), spelled, max_edits)
 
 
 def _segments(max_edits: int) -> list[tuple[str, str, str]]:
@@ -149,31 +150,28 @@ def _segments(max_edits: int) -> list[tuple[str, str, str]]:
 
 def _shared_segments(keys: DataFrame, max_edits: int) -> DataFrame:
     """The keys that are one line's own segment and that a different line has too."""
-    holders = named(shared=f"min(line) < max(line) AND min(cut) <= {max_edits}")
+    holders = named(shared=f"min(xxhash64(line)) < max(xxhash64(line)) AND min(cut) <= {max_edits}")
     return materialize(keys.groupBy("key").agg(*holders).where("shared").select("key"))
 
 
 def _spell(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Each suspect ``line`` with its ``wording``, from the document where it first stands."""
-    wanted = suspects.groupBy("first.doc").agg(
-        *named(wanted="collect_list(struct(line, first.line_no))")
-    )
-    picked = "transform(wanted, w -> struct(w.line AS line, lines[w.line_no] AS wording))"
+    wanted = suspects.groupBy("line.doc").agg(*named(wanted="collect_list(line)"))
+    picked = "transform(wanted, place -> struct(place AS line, lines[place.line_no] AS wording))"
     return texts.join(wanted, "doc").selectExpr(f"inline({_of_lines('text', picked)})").distinct()
 
 
-def _short_rests(spelled: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
-    """What is left of the lines once shared segments are cut out, with those as its ``context``."""
-    cuts = ", ".join(
+def _short_rests(rests: DataFrame, shared: DataFrame) -> DataFrame:
+    """What is left of the lines once shared halves are cut off, with those as its ``context``."""
+    cuts = [
         f"{cut}, {key}, overlay(rest PLACING '' FROM {start} FOR {length})"
-        for cut, (key, start, length) in enumerate(_segments(max_edits))
-    )
-    rests, short = spelled.selectExpr("line", "0L AS context", "wording AS rest"), []
+        for cut, (key, start, length) in enumerate(_segments(1))
+    ]
+    short = []
     while not short or not rests.isEmpty():
-        options = with_columns(rests, size="length(rest)").selectExpr(
-            "line", f"stack({len(_segments(max_edits))}, {cuts}) AS (cut, key, rest)"
-        )
-        shared = _shared_segments(options, max_edits) if short else shared
+        sized = with_columns(rests, size="length(rest)")
+        options = sized.selectExpr("line", fan_out("cut, key, rest", *cuts))
+        shared = _shared_segments(options, 1) if short else shared
         rests = materialize(
             options.join(shared, "key", "left_semi").selectExpr("line", "key AS context", "rest")
         )
@@ -195,26 +193,25 @@ def _variants(rests: DataFrame, max_edits: int) -> DataFrame:
             with_columns(
                 positions,
                 rest="overlay(rest PLACING '' FROM at FOR 1)",
-                deleted=f"deleted * {LONGEST_REST + 1} + at",
+                deleted="xxhash64(deleted, at)",
             )
         )
     return union_all(generations).selectExpr("xxhash64(context, rest) AS key", "deleted", "line")
 
 
 def _within(pairs: DataFrame, spelled: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs whose whole lines are at most so many edits apart.
+    """The ``digest`` of the later line of each pair that is at most so many edits apart.
 
     Spark's edit distance takes quadratic time, so the common start and end are taken off first.
     """
-    both = pairs.join(spelled.selectExpr("line", "wording AS a"), "line").join(
-        spelled.selectExpr("line AS earlier", "wording AS b"), "earlier"
-    )
+    later = spelled.selectExpr("line", "unhex(md5(wording)) AS digest", "wording AS a")
+    both = pairs.join(later, "line").join(spelled.toDF("earlier", "b"), "earlier")
     steps = "transform(sequence(int(log2(length(a) + 1)), 0), bit -> shiftleft(1, bit))"
     common = f"""aggregate({steps}, 0, (equal, step) ->
         if(left(a, equal + step) = left(b, equal + step), equal + step, equal))"""
     for _ in ("start", "end"):
         # As a generator, the search is not copied into each expression that uses its result.
-        both = both.selectExpr("line", "a", "b", f"explode(array({common})) AS equal").selectExpr(
-            "line", *(f"reverse(substring({side}, equal + 1)) AS {side}" for side in "ab")
+        both = both.selectExpr("*", f"explode(array({common})) AS equal").selectExpr(
+            "digest", *(f"reverse(substring({side}, equal + 1)) AS {side}" for side in "ab")
         )
-    return both.where(f"levenshtein(a, b, {max_edits}) >= 0").select("line")
+    return both.where(f"levenshtein(a, b, {max_edits}) >= 0").select("digest")
