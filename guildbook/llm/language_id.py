@@ -115,9 +115,9 @@ def train_language_model(
     """Learn from the ``text`` and ``lang`` of the rows, and from nothing else.
 
     The sample has at most ``max_examples`` texts, shared equally among the languages. Each gives a
-    stretch of at most ``example_bytes`` from a random place. Rows with a null ``lang`` or without
-    a letter are left out; if none remains, the model knows no language. The same rows and seed
-    give the same model, in any order.
+    stretch of at most ``example_bytes`` from a random place. Copies count once. Rows with a null
+    ``lang`` or without a letter are left out; if none remains, the model knows no language. The
+    same rows and seed give the same model, in any order.
     """
     examples = _sample(labelled, max_examples, example_bytes, seed)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
@@ -165,6 +165,7 @@ def _sample(labelled: DataFrame, max_examples: int, example_bytes: int, seed: in
             )
             .join(sizes, "lang")
             .selectExpr("lang", "excerpt", "draw * count AS draw")
+            .distinct()
         )
         return lowest_draws(drawn, figures["n_languages"], max_examples).toArrow()
 
