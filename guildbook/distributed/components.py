@@ -23,6 +23,11 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has the non-null columns ``a`` and ``b``, whose order does not matter.
     """
+    return _follow(with_columns(rows, component=node), "component", component_leaders(edges))
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges once, with the ``leader`` that stands for its component."""
     limit = task_rows(edges.sparkSession)
     contractions = []
     for seed in count():
@@ -34,7 +39,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, leader bigint")
     for leaders in reversed(contractions):
         labels = _follow(leaders, "leader", labels)
-    return _follow(with_columns(rows, component=node), "component", labels)
+    return labels
 
 
 def split_by_component_size(rows: DataFrame, a: str, b: str) -> tuple[DataFrame, DataFrame]:
