@@ -68,9 +68,9 @@ def near_duplicate_vectors(
     trees = materialize(_grow_trees(placed, threshold, block_rows))
     met = materialize(_traverse(trees, _cells_in_reach(placed, centres, threshold), threshold))
 
-    links = met.where("id <> leader").selectExpr("leader AS a", "id AS b").distinct()
+    links = met.where("id <> leader").selectExpr("leader AS a", "id AS b")
     totals = met.groupBy("key", "id").agg(*named(n_links="sum(n_near) - 1"))
-    outcomes = totals.join(smallest_reachable(materialize(links)), "id", "left").selectExpr(
+    outcomes = totals.join(smallest_reachable(links), "id", "left").selectExpr(
         "key", "n_links", "coalesce(component_id, id) AS component_id"
     )
     alone = rows.where("key IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")

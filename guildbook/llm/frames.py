@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.distributed.components import with_component
+from guildbook.distributed.components import component_leaders
 from guildbook.distributed.workspace import keeps_only_result, materialize
 from guildbook.functions.expressions import named
 from guildbook.llm.arrays import lists_as_rows, rows_as_lists, run_starts
@@ -122,7 +122,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 @keeps_only_result
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each ``id`` in the links (a, b), the smallest id that it can reach: ``component_id``."""
-    ids = links.selectExpr("explode(array(a, b)) AS id").distinct()
-    labelled = materialize(with_component(ids, "id", links))
-    smallest = materialize(labelled.groupBy("component").agg(*named(component_id="min(id)")))
-    return labelled.join(smallest, "component").select("id", "component_id")
+    labelled = materialize(component_leaders(links))
+    smallest = materialize(labelled.groupBy("leader").agg(*named(component_id="min(node)")))
+    return labelled.join(smallest, "leader").selectExpr("node AS id", "component_id")

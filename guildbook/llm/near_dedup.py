@@ -48,8 +48,9 @@ def near_duplicate_groups(
     those of ``MinHasher``; ``block_rows`` only sizes the tiles.
 
     A null or blank text links with nothing, and a long one is compared whole. A row with a null
-    id links with nothing either; it has a null component and is kept. Rows that share an id are
-    one document, which has the links of all their texts. Other columns are ignored.
+    id links with nothing either; it has a null component and is kept. Repeated rows get the same
+    result. An id should stand for one text; where it stands for several, their groups may be joined
+    through it. Other columns are ignored.
     """
     hasher = MinHasher(shingle_words, threshold, bits, miss_rate, seed)
     docs = docs.selectExpr("bigint(doc_id) AS id", "string(text) AS text")
@@ -215,4 +216,4 @@ def _link(tiles: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
         return pa.table({"a": merged[moved], "b": groups[moved]})
 
     grouped = tiles.join(texts, "id").groupBy("pool", "low", "high")
-    return materialize(grouped.applyInArrow(connect, "a bigint, b bigint").distinct())
+    return materialize(grouped.applyInArrow(connect, "a bigint, b bigint"))
