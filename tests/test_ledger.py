@@ -3,11 +3,12 @@
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from guildbook.catalog import GIFT_PRICES
+from guildbook.catalog import GIFT_PRICES, MAX_BALANCE_CENTS
 from guildbook.operators.ledger import settlement
 from guildbook.plans.ledger import closing_balances, send_gifts, settle_ledger, transfer_points
 from guildbook.sources.snapshot import Snapshot
@@ -185,7 +186,7 @@ PAYMENTS = st.builds(pay, USERS, USERS, AMOUNTS)
     ).flatmap(lambda kinds: st.permutations(sum(kinds, []))),
 )
 def test_any_interleaving_near_both_limits(export, assert_serial, limit_task_rows, stored, calls):
-    limit_task_rows(15)
+    limit_task_rows(25)
     source = export(
         users=[user(n) for n in range(1, 9)],
         points_balance=balances(*enumerate(stored, 1)),
@@ -194,6 +195,31 @@ def test_any_interleaving_near_both_limits(export, assert_serial, limit_task_row
     assert assert_serial(source).where("kind <> 'open' AND balance_after < 0").isEmpty()
 
 
+CENTS = st.sampled_from([10, 40, 70, MAX_BALANCE_CENTS - 50])
+# The other account is known to allow the move, will turn out to allow it, or to refuse it.
+OTHER_SIDES = st.sampled_from(["sure", "allows", "refuses"])
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(CENTS, st.lists(st.tuples(st.sampled_from("-+^"), CENTS, OTHER_SIDES), min_size=1))
+def test_a_walk_along_one_account_never_decides_wrongly(opening, legs):
+    held, truths, rows = opening, [], []
+    for turn, (kind, cents, other_side) in enumerate(legs, 1):
+        change = -cents if kind == "-" else cents
+        rows.append((turn, turn, change, int(kind == "^"), opening, int(other_side == "sure")))
+        if kind == "^":
+            truths.append(max(cents - held, 0))
+            held = max(held, cents)
+        else:
+            truths.append(cents if 0 <= held + change <= MAX_BALANCE_CENTS else 0)
+            held += change if truths[-1] and other_side != "refuses" else 0
+    names = ("turn", "seq", "change", "lifts", "balance", "other_side_is_sure")
+    (walked,) = settlement._walk_sorted([pa.record_batch(dict(zip(names, zip(*rows))))])
+    verdicts = walked["allowed"].to_pylist()
+    assert all(verdict in (truth, None) for verdict, truth in zip(verdicts, truths))
+    assert verdicts == truths or any(other_side != "sure" for _, _, other_side in legs)
+
+
 def test_a_wrong_settlement_is_never_published(spark, export, tmp_path, monkeypatch):
     monkeypatch.setattr(settlement, "_VERDICT", "cents")
     source = export(
