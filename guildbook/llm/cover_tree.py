@@ -21,7 +21,7 @@ from guildbook.llm.arrays import expand, run_starts
 
 # Bounds decide nothing within this distance of the reach, which is far above their rounding error.
 MARGIN = 1e-6
-_NODES_AT_ONCE = 128
+_NODES_AT_ONCE = 256
 
 Runs = tuple[np.ndarray, np.ndarray]
 
@@ -83,6 +83,8 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray, first_levels: np.ndarray, depth: int):
         self.vectors, self.points, self.levels = vectors, unit(vectors), []
+        self.rough = self.points.astype(np.float32)
+        self.rough_error = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         for level in range(depth + 1):
             first = np.flatnonzero(first_levels <= level)
             covered = np.flatnonzero(first_levels > level)
@@ -107,15 +109,25 @@ def linked_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     pending = [(0, root, root)]
     while pending:
         level, nodes, partners = pending.pop()
+        ours, theirs = left.levels[level], right.levels[level]
         if len(nodes) > _NODES_AT_ONCE:
-            pending += [(level, half, partners) for half in np.array_split(nodes, 2)]
+            # The first test below allows for the widest partner, so wide ones are met apart.
+            wide = 2 * theirs.radius[partners] >= theirs.radius[partners].max()
+            if wide.all():
+                pending += [(level, half, partners) for half in np.array_split(nodes, 2)]
+            else:
+                pending += [(level, nodes, partners[wide]), (level, nodes, partners[~wide])]
             continue
-        ours, theirs = left.levels[level], right.levels[level]
-        cosines = left.points[ours.first[nodes]] @ right.points[theirs.first[partners]].T
         farthest = reach + ours.radius[nodes] + theirs.radius[partners].max() + MARGIN
-        near = np.flatnonzero(cosines >= (1 - farthest**2 / 2)[:, None])
-        if not len(near):
+        least = 1 - farthest**2 / 2
+        # Single precision is enough to see which nodes are far from all of their partners.
+        rough = left.rough[ours.first[nodes]] @ right.rough[theirs.first[partners]].T
+        hopeful = rough.max(axis=1) >= least - left.rough_error
+        if not hopeful.any():
             continue
+        nodes = nodes[hopeful]
+        cosines = left.points[ours.first[nodes]] @ right.points[theirs.first[partners]].T
+        near = np.flatnonzero(cosines >= least[hopeful, None])
         a, b = nodes[near // len(partners)], partners[near % len(partners)]
         gap, spread = distance(cosines.take(near)), ours.radius[a] + theirs.radius[b] + MARGIN
         linked = gap + spread <= reach
@@ -124,14 +136,22 @@ def linked_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
             exact = _cosines(left.vectors[a[unsure]], right.vectors[b[unsure]])
             linked[unsure] = exact >= threshold
         else:
-            for own in np.split(unsure, np.flatnonzero(run_starts(a[unsure])))[1:]:
-                below = left.children(level, a[own[:1]]), right.children(level, b[own])
+            for own, others in _fans(a[unsure], b[unsure]):
+                below = left.children(level, own), right.children(level, others)
                 pending.append((level + 1, *below))
         if linked.any():
             a, b = a[linked], b[linked]
             yield (ours.first[a], ours.end[a]), (theirs.first[b], theirs.end[b])
 
 
+def _fans(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs as single nodes with all their partners, seen from the side with fewer nodes."""
+    side = min(a, b, key=lambda nodes: len(np.unique(nodes)))
+    order = np.argsort(side)
+    for fan in np.split(order, np.flatnonzero(run_starts(side[order])))[1:]:
+        yield np.unique(a[fan]), np.unique(b[fan])
+
+
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row by row and with as few roundings as possible, for the pairs right at the threshold."""
     a, b = rescaled(a), rescaled(b)
