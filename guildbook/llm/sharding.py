@@ -33,8 +33,12 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     rows = packed(docs, content=_content_hash(docs), source="string(source)")
     places = _places(rows.groupBy("source", "content").count(), n_shards, seed)
-    distinct = rows.groupBy("content").agg(*named(row="any_value(row)"))
-    return unpacked(places.join(distinct, "content"), shard="shard", slot="slot")
+    # Read back from Parquet, a struct has nullable fields. A join on it would cast the other side's
+    # key and so shuffle the rows anew, whereas a join on its fields keeps their partitioning.
+    key = rows.schema["content"].dataType.names
+    distinct = rows.select("content.*", "row").groupBy(key).agg(*named(row="any_value(row)"))
+    placed = places.select("content.*", "shard", "slot").join(distinct, key)
+    return unpacked(placed, shard="shard", slot="slot")
 
 
 def in_shard_order(sharded: DataFrame, run_rows: int = 1_000) -> DataFrame:

@@ -48,6 +48,11 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         ]
 
 
+def test_rows_and_places_are_each_shuffled_once(spark, late_broadcasts, capsys):
+    assign_shards(mixed(spark), 7).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_the_manifest(spark, sample_export):
     manifest = queries.stratified_shards(spark, sample_export).collect()
     assert_even_and_gapless(manifest, 40)
