@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from guildbook.distributed.ordered import number_rows
-from guildbook.distributed.workspace import keeps_only_result, measure
+from guildbook.distributed.workspace import keeps_only_result, materialize, measure, task_rows
 from guildbook.functions.expressions import named
 from guildbook.llm.frames import fingerprint, packed, uniform, unpacked
 
@@ -33,12 +33,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     rows = packed(docs, content=_content_hash(docs), source="string(source)")
     places = _places(rows.groupBy("source", "content").count(), n_shards, seed)
-    # Read back from Parquet, a struct has nullable fields. A join on it would cast the other side's
-    # key and so shuffle the rows anew, whereas a join on its fields keeps their partitioning.
-    key = rows.schema["content"].dataType.names
-    distinct = rows.select("content.*", "row").groupBy(key).agg(*named(row="any_value(row)"))
-    placed = places.select("content.*", "shard", "slot").join(distinct, key)
-    return unpacked(placed, shard="shard", slot="slot")
+    return unpacked(_fill(places, rows), shard="shard", slot="slot")
 
 
 def in_shard_order(sharded: DataFrame, run_rows: int = 1_000) -> DataFrame:
@@ -63,25 +58,51 @@ def _content_hash(docs: DataFrame) -> str:
     return fingerprint(*values)
 
 
+def _fill(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each place with the ``row`` of its content."""
+    # Read back from Parquet, a struct has nullable fields. A join on it would cast the other side's
+    # key and so shuffle the rows anew, whereas a join on its fields keeps their partitioning.
+    key, limit = rows.schema["content"].dataType.names, task_rows(rows.sparkSession)
+    equal = rows.select("content.*", "row").groupBy(key)
+    distinct = equal.agg(*named(row="any_value(row)", count="count(*)"))
+    places = places.select("content.*", "copy", "shard", "slot")
+    filled = places.where(f"copy <= {limit}").join(distinct, key)
+    surplus = places.where(f"copy > {limit}")
+    if surplus.isEmpty():
+        return filled
+    # Against a finished table, Spark can spread the places of a much repeated row over many tasks.
+    return filled.union(surplus.join(materialize(distinct.where(f"count > {limit}")), key))
+
+
+def _copies(contents: DataFrame) -> DataFrame:
+    """Each content once per ``copy``, from 1 to its ``count``, made in runs that fit a task."""
+    limit = task_rows(contents.sparkSession)
+    runs = contents.selectExpr("*", f"explode(sequence(1, count, {limit})) AS start")
+    copy = f"explode(sequence(start, least(start + {limit - 1}, count))) AS copy"
+    return runs.repartition("content", "start").selectExpr("source", "content", copy)
+
+
 @keeps_only_result
 def _places(contents: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """``content``, ``shard`` and ``slot`` for each of the ``count`` rows of each content."""
-    copies = contents.selectExpr("source", "content", "explode(sequence(1, count)) AS copy")
-    drawn = copies.selectExpr("*", f"xxhash64({seed}, content, copy) AS draw")
+    """The ``shard`` and ``slot`` of each ``copy`` of each ``content``."""
+    drawn = _copies(contents).selectExpr("*", f"xxhash64({seed}, content, copy) AS draw")
     ranked = number_rows(drawn, "0", ["source", "draw", "content", "copy"])
-    ranked = ranked.selectExpr("struct(source) AS source", "content", "number AS rank")
+    ranked = ranked.selectExpr("struct(source) AS source", "content", "copy", "number AS rank")
     sources, figures = measure(
         ranked.groupBy("source").agg(*named(first="min(rank)", size="count(*)")), total="sum(size)"
     )
     # Each source has a phase of its own, or else all small sources would meet in the middle.
     fraction = f"(rank - first + {uniform(seed, 'source')}) / size"
-    spread = ranked.join(sources, "source").selectExpr("content", "rank", f"{fraction} AS fraction")
+    spread = ranked.join(sources, "source").selectExpr(
+        "content", "copy", "rank", f"{fraction} AS fraction"
+    )
     total = figures["total"] or 1
     return (
         number_rows(spread, "0", ["fraction", "rank"])
-        .selectExpr("content", "number", f"number * {n_shards} DIV {total} AS shard")
+        .selectExpr("content", "copy", "number", f"number * {n_shards} DIV {total} AS shard")
         .selectExpr(
             "content",
+            "copy",
             "int(shard) AS shard",
             f"number - (shard * {total} + {n_shards - 1}) DIV {n_shards} AS slot",
         )

@@ -53,6 +53,13 @@ def test_rows_and_places_are_each_shuffled_once(spark, late_broadcasts, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_a_row_repeated_more_often_than_fits_a_task_keeps_all_its_places(spark, limit_task_rows):
+    docs = documents(spark, [(None, "hot")] * 23 + [(1, "five")] * 5 + [(2, "six")] * 6 + ["once"])
+    unsplit = Counter(assign_shards(docs, 4).collect())
+    limit_task_rows(5)
+    assert Counter(assign_shards(docs, 4).collect()) == unsplit and len(unsplit) == 35
+
+
 def test_the_manifest(spark, sample_export):
     manifest = queries.stratified_shards(spark, sample_export).collect()
     assert_even_and_gapless(manifest, 40)
