@@ -8,7 +8,13 @@ from guildbook.catalog import STORED_TABLES
 from guildbook.distributed.workspace import materialize
 from guildbook.functions.expressions import fan_out, named, union_all
 from guildbook.functions.points import as_total, gift_price, total
-from guildbook.operators.references import REFERRING_TABLES, mark_broken, missing_ids, orphans
+from guildbook.operators.references import (
+    REFERRING_TABLES,
+    count_references,
+    mark_broken,
+    missing_ids,
+    orphans,
+)
 from guildbook.operators.validation import check_columns
 from guildbook.sources.output import publish_table
 from guildbook.sources.snapshot import Snapshot, Source
@@ -22,7 +28,8 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     Returns one row per reference, with its rows, nulls, orphans and distinct missing keys.
     """
     snapshot = Snapshot.open(spark, source)
-    missing = missing_ids(snapshot, "users", "servers", "messages_in_servers")
+    counted = materialize(count_references(snapshot))
+    missing = missing_ids(snapshot, "users", "servers", "messages_in_servers", counted=counted)
     found = union_all(orphans(mark_broken(snapshot, t, missing), t) for t in REFERRING_TABLES)
     failures = (
         publish_table(found, "orphans", output)
@@ -30,8 +37,12 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
         .groupBy("table_name", "column_name")
         .agg(*named(n_orphans="count(*)", n_missing_keys="count(DISTINCT missing_key)"))
     )
-    sizes = union_all(_reference_sizes(snapshot, table) for table in REFERRING_TABLES)
-    return sizes.join(failures, ["table_name", "column_name"], "left").fillna(0)
+    key = ["table_name", "column_name"]
+    sizes = counted.groupBy(key).agg(*named(n_rows="sum(count)", n_null="sum(nvl2(id, 0, count))"))
+    # The references of an empty table are reported too.
+    names = (f"'{t}', '{f.name}'" for t in REFERRING_TABLES for f in STORED_TABLES[t].references)
+    references = spark.range(1, numPartitions=1).selectExpr(fan_out(", ".join(key), *names))
+    return references.join(sizes, key, "left").join(failures, key, "left").fillna(0)
 
 
 def check_stored_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,15 +133,3 @@ def _faults(snapshot: Snapshot, table: str) -> DataFrame:
         copies = snapshot[table].groupBy(*key).count()
         counts.append(copies.selectExpr("sum(count - 1) AS n_duplicate_key"))
     return union_all(counts).selectExpr(f"'{table}' AS table_name", "*")
-
-
-def _reference_sizes(snapshot: Snapshot, table: str) -> DataFrame:
-    """A table's row count and null count for each of its references, from one scan."""
-    columns = [field.name for field in STORED_TABLES[table].references]
-    nulls = {column: f"count_if({column} IS NULL)" for column in columns}
-    per_column = (f"'{column}', n_rows, {column}" for column in columns)
-    return (
-        snapshot[table]
-        .agg(*named(n_rows="count(*)", **nulls))
-        .selectExpr(f"'{table}' AS table_name", fan_out("column_name, n_rows, n_null", *per_column))
-    )

@@ -8,26 +8,53 @@ from pyspark.sql import DataFrame
 
 from guildbook.catalog import LOOKUP_KEYS, STORED_TABLES
 from guildbook.distributed.workspace import concurrently, materialize
-from guildbook.functions.expressions import one_of, union_all
+from guildbook.functions.expressions import fan_out, one_of, union_all
 from guildbook.sources.snapshot import Snapshot
 
 REFERRING_TABLES = tuple(name for name, table in STORED_TABLES.items() if table.references)
 
 
-def missing_ids(snapshot: Snapshot, *parents: str) -> dict[str, DataFrame]:
+def count_references(snapshot: Snapshot) -> DataFrame:
+    """The ``count`` of rows that name each ``id`` of a ``parent``, from one scan of each table.
+
+    It is given per ``table_name`` and ``column_name``, and nulls count under a null id. References
+    to a lookup table are checked without a join, so all their values count under the id 0.
+    """
+
+    def named_ids(table: str) -> DataFrame:
+        references = []
+        for field in STORED_TABLES[table].references:
+            key = f"nvl2({field.name}, 0, NULL)" if field.references in LOOKUP_KEYS else field.name
+            references.append(f"'{field.name}', '{field.references}', bigint({key})")
+        return snapshot[table].selectExpr(
+            f"'{table}' AS table_name", fan_out("column_name, parent, id", *references)
+        )
+
+    rows = union_all(map(named_ids, REFERRING_TABLES))
+    return rows.groupBy(rows.columns).count()
+
+
+def missing_ids(
+    snapshot: Snapshot, *parents: str, counted: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """For each parent table, the distinct ids that some row names but the parent lacks.
 
     Only key columns are shuffled to find them. They are usually few, so the wide tables can then
-    be checked against them without being shuffled at all.
+    be checked against them without being shuffled at all. If the result of ``count_references`` is
+    given as ``counted``, the referring tables are not read.
     """
 
-    def find(parent: str) -> DataFrame:
-        named_ids = union_all(
+    def named_ids(parent: str) -> DataFrame:
+        if counted is not None:
+            return counted.where(f"parent = '{parent}'").select("id")
+        return union_all(
             snapshot[name].selectExpr(f"explode(array({', '.join(columns)})) AS id")
             for name, table in STORED_TABLES.items()
             if (columns := [f.name for f in table.references if f.references == parent])
         )
-        wanted = named_ids.where("id IS NOT NULL").distinct()
+
+    def find(parent: str) -> DataFrame:
+        wanted = named_ids(parent).where("id IS NOT NULL").distinct()
         return materialize(wanted.join(snapshot[parent], "id", "left_anti"))
 
     return dict(zip(parents, concurrently(snapshot.spark, *((find, p) for p in parents))))
