@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.distributed.sieve import sieve
 from guildbook.reports.selection import Keys, only_servers, with_username
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -36,7 +37,8 @@ def audit_report(
         .where("server_id IS NOT NULL")
         .selectExpr("id AS message_id", "server_id", "message AS message_deleted")
     )
-    audits = snapshot["audit_logs"].drop("server_id").join(messages, "message_id")
+    audits = snapshot["audit_logs"].drop("server_id")
+    audits = audits.join(sieve(messages, audits, "message_id"), "message_id")
     audits = with_username(snapshot, audits, "deleted_of_id", "victim")
     audits = with_username(snapshot, audits, "deleted_by_id", "deleter")
     return audits.select("server_id", "victim", "deleter", "message_deleted")

@@ -9,6 +9,7 @@ from guildbook.distributed.workspace import materialize
 from guildbook.jobs import all_jobs
 from guildbook.operators.moderation import check_roles
 from guildbook.plans.steps import DELETIONS
+from guildbook.reports.messages import audit_report
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot
 
@@ -60,6 +61,12 @@ def test_the_feed_cuts_each_server_before_the_shuffle(large, sample_export, monk
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
 
 
+def test_messages_are_sieved_by_the_audits_before_the_shuffle(large, sample_export, capsys):
+    audit_report(large, sample_export).explain()
+    above_the_texts = re.split(r"FileScan parquet \[[^]]*\bmessage#", capsys.readouterr().out)[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_the_texts.rpartition("Exchange")[2])
+
+
 def test_a_filter_on_the_key_reaches_every_patch(large, plan_of):
     target = Output(large, None)
     for version in range(3):
