@@ -175,7 +175,8 @@ def _short_rests(rests: DataFrame, shared: DataFrame) -> DataFrame:
         rests = materialize(
             options.join(shared, "key", "left_semi").selectExpr("line", "key AS context", "rest")
         )
-        short.append(rests.where(f"length(rest) <= {LONGEST_REST}"))
+        # A rest just over the limit goes both ways, since its partner may be shorter or longer.
+        short.append(rests.where(f"length(rest) <= {LONGEST_REST + 1}"))
         rests = rests.where(f"length(rest) > {LONGEST_REST}")
     return union_all(short)
 

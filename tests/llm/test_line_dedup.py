@@ -49,6 +49,13 @@ def test_texts_equal_brute_force(spark, edits, most_words, written_plans):
     assert not re.search("Python|Pandas|Arrow", "".join(written_plans))
 
 
+def test_an_inserted_character_is_found_at_every_length(spark):
+    lines = [prose(200, size)[:size] for size in range(20, 5 * line_dedup.LONGEST_REST)]
+    texts = [f"{line}\n{line}#\n#{line}" for line in lines]
+    result = dedup_lines(documents(spark, texts)).sort("doc_id").collect()
+    assert [row.text for row in result] == lines
+
+
 def test_a_shared_variant_is_not_enough_and_removed_lines_still_count(spark):
     texts = ["0123456789ab", "0123456789ba\n0123456789bc", "0123456789dc\n\n \nok\nok"]
     result = dedup_lines(documents(spark, texts), min_chars=3).sort("doc_id").collect()
