@@ -5,6 +5,10 @@ and one from the whole raw corpus (Xie, Santurkar, Ma and Liang, "Data selection
 via importance resampling", 2023). A document's importance weight is the ratio of its likelihoods
 under the two. Adding Gumbel noise to the log weights and taking the k largest draws k documents
 without replacement in proportion to their weights. No step shuffles any text.
+
+A few insults hardly move the likelihood of a long, fluent text. The target therefore has no room
+for toxic text at all: a document is never drawn if it is dense in the hashed words that, among the
+labelled documents, hardly any but the toxic ones use.
 """
 
 from __future__ import annotations
@@ -19,9 +23,9 @@ from pyspark.sql import functions as F
 from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.workspace import aggregate, keeps_only_result, materialize, measure
 from guildbook.functions.expressions import named, with_columns
-from guildbook.llm.arrays import GOLDEN, scramble
+from guildbook.llm.arrays import GOLDEN, run_starts, scramble
 from guildbook.llm.frames import Columns, count_slots, lowest_draws, scan_texts, uniform, unpacked
-from guildbook.llm.words import NON_BLANK, Words
+from guildbook.llm.words import ALPHANUMERIC, NON_BLANK, Words
 
 # Weights are stated for a passage of this many n-grams, so that length does not decide.
 PASSAGE_NGRAMS = 256
@@ -30,6 +34,20 @@ NEUTRAL_NGRAMS = 8
 # Log ratios are whole multiples of this, which makes their sums exact in any batch and order.
 _RESOLUTION = 2.0**-16
 _HOLD_OUT_EVERY = 4
+# A toxic word is this many times as common in toxic documents as in the others, and the
+# log-likelihood ratio against its being equally common in both is at least the evidence.
+TOXIC_WORD_RATIO = 16
+TOXIC_WORD_EVIDENCE = 8
+# So many harmless words are added to each text before its share of toxic words is taken.
+NEUTRAL_WORDS = 64
+
+
+@dataclass(frozen=True)
+class Models:
+    """Per hash slot, the log ratio of its n-grams, and whether its words are toxic."""
+
+    log_ratios: np.ndarray
+    toxic_words: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -38,23 +56,27 @@ class Resampling:
 
     docs: DataFrame
     ranked: DataFrame
-    log_ratios: np.ndarray
+    models: Models
     seed: int
     lowest_key: float
+    max_toxicity: float
 
     def decisions(self) -> DataFrame:
-        """Per row: ``doc_id``, ``log_weight``, ``gumbel_key``, ``rank`` from 1, and ``kept``."""
-        return self.ranked.selectExpr(
-            "doc_id", "log_weight", "gumbel_key", "number + 1 AS rank", f"{self._drawn()} AS kept"
-        )
+        """Per row: ``doc_id``, ``log_weight``, ``gumbel_key``, ``rank``, ``kept`` and ``toxic``.
+
+        Ranks start at 1. Rows that can never be drawn have none.
+        """
+        outcome = named(rank="number + 1", kept=self._drawn(), toxic=_toxic(self.max_toxicity))
+        return self.ranked.select("doc_id", "log_weight", "gumbel_key", *outcome)
 
     def documents(self) -> DataFrame:
         """The kept rows with all their columns. Weighing them again is cheaper than a join."""
-        weighed = _weigh(self.docs, self.log_ratios, self.seed, keep_text=True)
+        weighed = _weigh(self.docs, self.models, self.seed, keep_text=True)
         return unpacked(weighed.where(self._drawn()))
 
     def _drawn(self) -> str:
-        return f"coalesce(gumbel_key >= double('{self.lowest_key!r}'), false)"
+        high_enough = f"coalesce(gumbel_key >= double('{self.lowest_key!r}'), false)"
+        return f"({high_enough} AND NOT {_toxic(self.max_toxicity)})"
 
 
 def resample_by_quality(
@@ -72,6 +94,8 @@ def resample_by_quality(
     ``max_labels`` of them is used. The target is the text with quality 1 that is not toxic, less a
     quarter that is held out. Without ``k``, as many documents are drawn as lie above the weight
     that best parts those held out from those with quality 0. If either kind is missing, all are.
+    Documents above the share of toxic words that best parts those held out from the toxic ones
+    are never drawn, whatever ``k`` is. A single toxic word condemns no text.
 
     A null or blank text has a null weight and is never drawn, and a long one is weighed whole. Rows
     that tie with the last one drawn, such as repeated rows, are all kept. A row with a null id is
@@ -80,36 +104,41 @@ def resample_by_quality(
     """
     texts = docs.select("doc_id", "text")
     sample = F.broadcast(_labelled_sample(texts, labels, max_labels, seed))
-    log_ratios = _fit_log_ratios(texts.join(sample, "doc_id", "left"), hash_bits)
+    models = _fit(texts.join(sample, "doc_id", "left"), hash_bits)
     weighed = materialize(
-        _weigh(texts, log_ratios, seed).select("row.doc_id", "log_weight", "gumbel_key")
+        _weigh(texts, models, seed).select("row.doc_id", "log_weight", "gumbel_key", "toxicity")
     )
+    min_weight, max_toxicity = _boundaries(weighed.join(sample, "doc_id"))
+    toxic = _toxic(max_toxicity)
     if k is None:
-        k = weighed.where(F.col("log_weight") > _boundary(weighed.join(sample, "doc_id"))).count()
+        k = weighed.where(F.col("log_weight") > min_weight).where(f"NOT {toxic}").count()
     ranked = number_rows(
         with_columns(weighed, descending="-gumbel_key"),
-        "if(gumbel_key IS NULL, NULL, 0)",
+        f"if(gumbel_key IS NULL OR {toxic}, NULL, 0)",
         ["descending", "doc_id"],
     )
     last = aggregate(ranked.where(f"number < {int(k)}"), key="nvl(min(gumbel_key), double('inf'))")
-    return Resampling(docs, ranked, log_ratios, seed, last["key"])
+    return Resampling(docs, ranked, models, seed, last["key"], max_toxicity)
+
+
+def _toxic(max_toxicity: float) -> str:
+    return f"(toxicity > double('{max_toxicity!r}'))"
 
 
 @keeps_only_result
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` ids, each with its ``role``: target, held_out or poor."""
+    """At most ``limit`` ids, with ``toxic`` and a ``role``: target, held_out, poor, toxic."""
     verdicts = (
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg(*named(good="min(int(quality)) > 0", toxic="coalesce(max(int(toxic)), 0) > 0"))
-        .where("NOT (good AND toxic)")
         .join(docs, "doc_id", "left_semi")
     )
     drawn, figures = measure(with_columns(verdicts, draw=uniform(seed, 1, "doc_id")), n="count(*)")
-    nth = "row_number() OVER (PARTITION BY good ORDER BY draw, doc_id)"
-    role = f"""CASE WHEN NOT good THEN 'poor'
+    nth = "row_number() OVER (PARTITION BY good, toxic ORDER BY draw, doc_id)"
+    role = f"""CASE WHEN NOT good THEN 'poor' WHEN toxic THEN 'toxic'
         WHEN {nth} % {_HOLD_OUT_EVERY} = 2 THEN 'held_out' ELSE 'target' END"""
-    return lowest_draws(drawn, figures["n"], limit).select("doc_id", *named(role=role))
+    return lowest_draws(drawn, figures["n"], limit).select("doc_id", "toxic", *named(role=role))
 
 
 def _ngram_slots(words: Words, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,50 +150,97 @@ def _ngram_slots(words: Words, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return slots.view(np.int64), np.maximum(2 * words.counts - 1, 0)
 
 
-def _fit_log_ratios(docs: DataFrame, hash_bits: int) -> np.ndarray:
-    """Per slot, the log of its probability in the target over that in all text, in one pass."""
+def _word_slots(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, whatever its case and punctuation, the number of its text and its slot."""
+    words = Words.of(texts, ALPHANUMERIC)
+    slots = scramble(words.hashes()) >> np.uint64(64 - hash_bits)
+    return np.repeat(np.arange(len(texts)), words.counts), slots.view(np.int64)
+
+
+def _fit(docs: DataFrame, hash_bits: int) -> Models:
+    """Count, in one pass, the n-grams of all text and the labelled documents that use each word."""
+    n_slots = 1 << hash_bits
 
     def slots(batch: pa.RecordBatch) -> np.ndarray:
         # Case and punctuation stay, since they tell much about quality.
         found, sizes = _ngram_slots(Words.of(batch["text"], NON_BLANK, lower=False), hash_bits)
-        return 2 * found + np.repeat(batch["in_target"].to_numpy(), sizes)
+        ngrams = 2 * found + np.repeat(batch["in_target"].to_numpy(), sizes)
+        labelled = batch.filter(batch["toxic"].is_valid())
+        owners, words = _word_slots(labelled["text"], hash_bits)
+        uses = np.sort(owners * n_slots + words)
+        owners, words = np.divmod(uses[run_starts(uses)], n_slots)
+        return np.append(ngrams, 2 * (n_slots + words) + labelled["toxic"].to_numpy()[owners])
+
+    marked = docs.select(
+        "text",
+        *named(in_target="int(role <=> 'target')", toxic="if(role = 'held_out', NULL, int(toxic))"),
+    )
+    ngrams, words = count_slots(marked, slots, 4 * n_slots).reshape(2, n_slots, 2)
+    return Models(_log_ratios(*ngrams.T), _toxic_words(*words.T))
 
-    marked = docs.selectExpr("text", "int(role <=> 'target') AS in_target")
-    others, target = count_slots(marked, slots, 2 << hash_bits).reshape(-1, 2).T
+
+def _log_ratios(others: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Per slot, the log of its probability in the target over that in all text."""
     raw = others + target
     # Scaled to one size, both models are smoothed alike, and an unseen n-gram has a ratio of 1.
     scaled = raw * (target.sum() / max(raw.sum(), 1))
     return np.rint(np.log((target + 1) / (scaled + 1)) / _RESOLUTION).astype(np.int32)
 
 
-def _weigh(
-    docs: DataFrame, log_ratios: np.ndarray, seed: int, keep_text: bool = False
-) -> DataFrame:
-    hash_bits = len(log_ratios).bit_length() - 1
+def _toxic_words(harmless: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which slots toxic documents use far more often than the others, and not by chance."""
+    both = harmless + toxic
+    share = toxic.sum() / max(both.sum(), 1)
+    if not 0 < share < 1:
+        return np.zeros(len(toxic), bool)
+    evidence = sum(
+        seen * np.log(np.maximum(seen, 1) / (np.maximum(both, 1) * expected))
+        for seen, expected in ((toxic, share), (harmless, 1 - share))
+    )
+    far_more = toxic / share >= TOXIC_WORD_RATIO * harmless / (1 - share)
+    return far_more & (evidence >= TOXIC_WORD_EVIDENCE)
+
+
+def _weigh(docs: DataFrame, models: Models, seed: int, keep_text: bool = False) -> DataFrame:
+    hash_bits = len(models.log_ratios).bit_length() - 1
 
     def weigh(texts: pa.Array) -> Columns:
         slots, sizes = _ngram_slots(Words.of(texts, NON_BLANK, lower=False), hash_bits)
-        running = np.append(0, np.cumsum(log_ratios.take(slots), dtype=np.int64))
+        running = np.append(0, np.cumsum(models.log_ratios.take(slots), dtype=np.int64))
         totals = np.diff(running[np.cumsum(sizes)], prepend=0) * _RESOLUTION
         weights = totals * PASSAGE_NGRAMS / (sizes + NEUTRAL_NGRAMS)
-        return {"log_weight": pa.array(weights, mask=sizes == 0)}
+        owners, words = _word_slots(texts, hash_bits)
+        n_words = np.bincount(owners, minlength=len(texts))
+        n_toxic = np.bincount(owners[models.toxic_words.take(words)], minlength=len(texts))
+        return {
+            "log_weight": pa.array(weights, mask=sizes == 0),
+            "toxicity": np.maximum(n_toxic - 1, 0) / (n_words + NEUTRAL_WORDS),
+        }
 
     gumbel = f"-ln(-ln({uniform(seed, 2, 'row.doc_id', 'log_weight')}))"
-    weighed = scan_texts(docs, weigh, "log_weight double", keep_text)
+    weighed = scan_texts(docs, weigh, "log_weight double, toxicity double", keep_text)
     return with_columns(weighed, gumbel_key=f"log_weight + {gumbel}")
 
 
-def _boundary(labelled: DataFrame) -> float:
-    """The log weight with the fewest mistakes on labelled documents that the target did not see."""
+def _boundaries(labelled: DataFrame) -> tuple[float, float]:
+    """The least log weight and greatest toxicity, by labelled documents outside the target."""
     unseen = labelled.where("role <> 'target' AND log_weight IS NOT NULL")
-    once = unseen.groupBy("doc_id", *named(poor="role = 'poor'"))
-    rows = once.agg(*named(weight="min(log_weight)")).toArrow()
-    poor = rows["poor"].to_numpy()
-    if poor.all() or not poor.any():
+    kinds = named(held_out="role = 'held_out'", poor="role = 'poor'")
+    worst = named(weight="min(log_weight)", toxicity="max(toxicity)")
+    rows = unseen.groupBy("doc_id", "toxic", *kinds).agg(*worst).drop("doc_id").toArrow()
+    toxic, held_out, poor, weight, toxicity = (column.to_numpy() for column in rows.columns)
+    min_weight = _best_cut(weight[poor], weight[held_out])
+    return min_weight, -_best_cut(-toxicity[toxic], -toxicity[held_out])
+
+
+def _best_cut(unwanted: np.ndarray, held_out: np.ndarray) -> float:
+    """The cut with the fewest mistakes: unwanted scores above it, and held-out ones below."""
+    if not len(unwanted) or not len(held_out):
         return -np.inf
-    weights, place = np.unique(rows["weight"].to_numpy(), return_inverse=True)
+    scores, place = np.unique(np.append(unwanted, held_out), return_inverse=True)
     # A held-out document stands for the good ones that went into the target as well.
-    gains = np.cumsum(np.bincount(place, np.where(poor, 1, -_HOLD_OUT_EVERY)))[:-1]
+    worth = np.repeat([1, -_HOLD_OUT_EVERY], [len(unwanted), len(held_out)])
+    gains = np.cumsum(np.bincount(place, worth))[:-1]
     if not len(gains) or gains.max() <= 0:
         return -np.inf
-    return float(weights[gains.argmax() :][:2].mean())
+    return float(scores[gains.argmax() :][:2].mean())

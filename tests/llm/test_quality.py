@@ -25,7 +25,10 @@ def test_accuracy_on_labels_that_it_never_saw(spark, larger_export):
     result = resample_by_quality(docs, known.where("doc_id % 3 > 0"))
     decisions = by_id(result.decisions())
     hidden = known.where("doc_id % 3 = 0").collect()
-    assert np.mean([decisions[row.doc_id].kept for row in hidden if row.quality]) >= 0.97
+    clean = [decisions[row.doc_id] for row in hidden if row.quality and not row.toxic]
+    assert np.mean([row.kept for row in clean]) >= 0.97
+    assert not any(row.toxic for row in clean)
+    assert np.mean([decisions[row.doc_id].kept for row in hidden if row.toxic]) <= 0.5
     assert np.mean([decisions[row.doc_id].kept for row in hidden if not row.quality]) <= 0.2
     assert by_id(result.documents()).keys() == {n for n, row in decisions.items() if row.kept}
 
@@ -46,6 +49,23 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
     assert decisions == sorted(decisions, key=lambda row: -row.gumbel_key)
 
 
+@pytest.mark.parametrize("k", [None, 1000])
+def test_fluent_text_with_a_few_toxic_words_is_never_drawn(spark, k):
+    # Made-up insults, in varying case and punctuation.
+    insults = ["blorp snarg", "Blorp, SNARG!", "snarg. (blorp)"]
+    rows = [(n, text_of(GOOD, n, 150)) for n in range(80)]
+    rows += [(n, f"{text_of(GOOD, n, 150)} {insults[n % 3]}") for n in range(80, 100)]
+    rows += [(100, f"{text_of(GOOD, 100, 20)} blorp")]
+    rows += [(101, f"blorp {text_of(GOOD, 101, 20_000)} snarg")]
+    rows += [(102, text_of(GOOD, 102, 20_000) + " snarg" * 300)]
+    known = [*((n, 1, 0) for n in range(60)), *((n, 1, 1) for n in range(80, 90))]
+    result = resample_by_quality(documents(spark, rows), labels(spark, known), k)
+    decisions = by_id(result.decisions())
+    assert {n for n, row in decisions.items() if row.toxic} == {*range(80, 100), 102}
+    assert all(row.toxic == (row.rank is None) != row.kept for row in decisions.values())
+    assert by_id(result.documents()).keys() == {*range(80), 100, 101}
+
+
 def test_the_noise_is_gumbel_and_seeded(spark):
     docs, known = documents(spark, ["same text"] * 3000), labels(spark, [(0, 1, 0)])
     first, again, other = (
