@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from guildbook.jobs import all_jobs
+from guildbook.plans.changes import apply_changes, diff_snapshots
 from guildbook.session import build_session
 from guildbook.sources.snapshot import Snapshot
 
@@ -22,6 +23,8 @@ _OPTIONS = {
     "months": {"type": date.fromisoformat, "nargs": "+"},
     "origin": {"type": int},
 }
+# Jobs that need a second folder after the source.
+_TWO_FOLDER_JOBS = {"diff_snapshots": diff_snapshots, "apply_changes": apply_changes}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -40,7 +43,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="guildbook")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | _TWO_FOLDER_JOBS).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -52,12 +55,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of the job's optional parameters under its own name."""
+    """Offer each of the job's further parameters under its own name."""
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is parameter.empty or name == "requests":
+        if name in ("spark", "source", "requests"):
             continue
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is None:
+        if default is parameter.empty:
+            command.add_argument(name)
+        elif default is None:
             command.add_argument(flag, **_OPTIONS.get(name, {}))
         else:
             shown = "default: %(default)s"

@@ -40,9 +40,9 @@ class Output:
         self.snapshot = start.with_files(last.tables).with_requests(start)
         self._queued: dict[str, list[_Write]] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> Output:
-        """Queue a table's whole new content."""
-        return self._queue(name, lambda _: self._write(name, rows))
+    def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> Output:
+        """Queue a table's whole new content, in one subfolder per value of ``split_by`` if any."""
+        return self._queue(name, lambda _: self._write(name, rows, split_by))
 
     def append(self, name: str, rows: DataFrame) -> Output:
         """Queue new rows. New ids must lie above the stored ones."""
@@ -84,9 +84,9 @@ class Output:
         self._queued.setdefault(name, []).append(write)
         return self
 
-    def _write(self, name: str, rows: DataFrame) -> TableFiles:
+    def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> TableFiles:
         path = self.folder / self.new_entry(name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
         return TableFiles(", ".join(f"{column} {kind}" for column, kind in rows.dtypes), [path])
 
     def _append(self, name: str, rows: DataFrame, files: TableFiles | None) -> TableFiles:
