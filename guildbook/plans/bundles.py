@@ -8,10 +8,11 @@ over many, and reading one bundle skips the files of the others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildbook.catalog import ROLES, SECRET_COLUMNS, STORED_TABLES
+from guildbook.catalog import SECRET_COLUMNS, STORED_TABLES
 from guildbook.distributed.workspace import materialize, temporary_steps
-from guildbook.functions.expressions import fan_out, mapped, named, union_all, with_columns
+from guildbook.functions.expressions import fan_out, named, union_all, with_columns
 from guildbook.reports.directory import server_members
 from guildbook.reports.messages import audit_report
 from guildbook.reports.selection import Keys, only, only_servers
@@ -115,10 +116,11 @@ def _describe_users(written: Snapshot) -> DataFrame:
         .join(users, ["bundle_id", "user_id"])
         .withColumnRenamed("bundle_id", "server_id")
     )
-    role = named(
-        has_role=mapped("role_id", {code: name for code, (name, _) in ROLES.items()}),
-        permissions=mapped("role_id", {code: held for code, (_, held) in ROLES.items()}),
+    three_roles = written["roles"].selectExpr(
+        "id AS role_id", "name AS has_role", "CAST(permissions AS array<string>)"
     )
+    described = described.join(F.broadcast(three_roles), "role_id", "left")
+    role = ("is_member", "has_role", "permissions")
     return _with_server_name(written, described).select(
-        "server_id", "server_name", "user_id", "username", "is_member", *role, *counts
+        "server_id", "server_name", "user_id", "username", *role, *counts
     )
