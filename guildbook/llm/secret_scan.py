@@ -89,7 +89,7 @@ def _scan(versions: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> Data
     of_all_rules = f"concat({', '.join(map(_matches, rules))})"
     matches = due.selectExpr("blob", "due", f"inline_outer({of_all_rules})")
     end = "sum(advance) OVER (PARTITION BY blob, rule ORDER BY nth ROWS UNBOUNDED PRECEDING)"
-    span = "if(size >= min_length, struct(rule, `end` - size AS start, `end`), NULL)"
+    span = "if(long_enough, struct(rule, `end` - size AS start, `end`), NULL)"
     return (
         matches.selectExpr("*", f"{end} AS `end`")
         .groupBy("blob", *named(scanned="due"))
@@ -98,7 +98,7 @@ def _scan(versions: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> Data
 
 
 def _matches(rule: Rule) -> str:
-    """Each match of a due rule: how far it ends after the one before, and the size of its secret.
+    """Each match of a due rule: how far it ends after the one before, and the size of its span.
 
     Spark reports no positions, but splitting at the matches gives the gaps between them.
     """
@@ -109,7 +109,8 @@ def _matches(rule: Rule) -> str:
         regexp_extract_all(text, {pattern}, {rule.group}))"""
     described = f"""transform({pieces}, (piece, nth) -> struct(
         {version} AS rule, nth AS nth, length(piece.`0`) + length(piece.`1`) AS advance,
-        length(piece.`2`) AS size, {rule.min_length} AS min_length))"""
+        length(piece.`{1 if rule.whole_match else 2}`) AS size,
+        length(piece.`2`) >= {rule.min_length} AS long_enough))"""
     return f"if(array_contains(due, {version}) AND text RLIKE {pattern}, {described}, array())"
 
 

@@ -20,7 +20,7 @@ PLAIN_RULES = {
 
 def plain_scan(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -46,6 +46,14 @@ def test_findings_equal_a_plain_scan(spark, tmp_path, written_plans):
     assert not re.search("Python|Pandas|Arrow", "".join(written_plans))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["😀 password=abcde token = '" + "0f" * 12 + "'"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    spans = "assign:17:50,hex:26:50"
+    assert row[1:] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_known_formats(spark):
     secrets = {
         "private_key": "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----",
