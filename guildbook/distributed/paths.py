@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from guildbook.distributed.components import split_by_component_size
 from guildbook.distributed.ordered import number_rows
 from guildbook.distributed.tasks import integer_rows, shipped
-from guildbook.distributed.workspace import materialize, measure, task_rows
+from guildbook.distributed.workspace import materialize, measure, shuffled_if_many, task_rows
 from guildbook.functions.expressions import named, union_all, with_columns
 
 PASSES_PER_PRUNING = 4
@@ -39,25 +39,29 @@ def earliest_arrivals(starts: DataFrame, links: DataFrame) -> DataFrame:
     limit = task_rows(links.sparkSession)
     frontier = starts.selectExpr("node", "bigint(time) AS time", "bigint(NULL) AS via")
     reached = frontier
+    n_reached = n_frontier = frontier.count()
     for passes in count(1):
-        offers = _improving(_earliest(_offers(links, frontier)), "node", "time, via", reached)
-        frontier, moved = measure(offers, earliest="min(time)")
+        offers = _earliest(_offers(links, shuffled_if_many(frontier, n_frontier)))
+        offers = _improving(offers, "node", "time, via", shuffled_if_many(reached, n_reached))
+        frontier, moved = measure(offers, earliest="min(time)", n="count(*)")
         if moved["earliest"] is None:
             return _earliest(reached)
         reached = reached.unionByName(frontier)
+        n_reached, n_frontier = n_reached + moved["n"], moved["n"]
         if passes % PASSES_PER_PRUNING:
             continue
 
         reached = materialize(_earliest(reached))
         soonest = f"coalesce(departs, {moved['earliest']}L + 1)"
         still_ahead = links.where(f"{soonest} > {moved['earliest']}")
+        known = shuffled_if_many(reached, n_reached)
         links, remaining = measure(
-            _improving(still_ahead, "target", f"{soonest}, source", reached),
+            _improving(still_ahead, "target", f"{soonest}, source", known),
             n="count(*)",
             timed="count(departs) > 0",
         )
         if remaining["n"] <= limit:
-            tail = _search(with_columns(links, block="0L"), frontier)
+            tail = _search(with_columns(links, block="0L"), shuffled_if_many(frontier, n_frontier))
             return _earliest(reached.unionByName(tail))
         if passes == PASSES_BEFORE_BLOCKS:
             links = materialize(_with_blocks(links, remaining["timed"], limit))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.guildbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 FILE_BYTES = 16 << 20
 
@@ -127,6 +128,16 @@ def aggregate(frame: DataFrame, /, **aggregates: str) -> dict[str, Any]:
     return frame.selectExpr(*columns).collect()[0].asDict()
 
 
+def shuffled_if_many(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Rule out a broadcast in the frame's next join if ``n_rows``, by default its own, are many.
+
+    Spark goes by the size of the files, and a few megabytes of compressed ids can make a hash table
+    of over a hundred. A count of rows bounds that table.
+    """
+    n_rows = frame.count() if n_rows is None else n_rows
+    return frame.hint("merge") if n_rows > BROADCAST_ROWS else frame
+
+
 def concurrently(spark: SparkSession, *calls: tuple) -> list:
     """Make independent calls, each ``(function, *arguments)``, so their jobs share the cluster."""
     if len(calls) < 2:

@@ -11,7 +11,7 @@ from guildbook.distributed.components import with_component
 from guildbook.distributed.overlap import best_matches
 from guildbook.distributed.paths import earliest_arrivals
 from guildbook.distributed.triangles import degrees, triangles
-from guildbook.distributed.workspace import keeps_only_result, materialize
+from guildbook.distributed.workspace import keeps_only_result, materialize, shuffled_if_many
 from guildbook.functions.expressions import fan_out, named
 from guildbook.sources.snapshot import Snapshot, Source
 
@@ -21,7 +21,7 @@ REACH_SKETCH_BITS = 11
 
 def friendships(snapshot: Snapshot) -> DataFrame:
     """Every friendship once, as ``a`` < ``b``, materialized."""
-    users = snapshot["users"]
+    users = shuffled_if_many(snapshot["users"])
     return materialize(
         snapshot["friends"]
         .selectExpr("least(user_1_id, user_2_id) AS a", "greatest(user_1_id, user_2_id) AS b")
@@ -39,7 +39,7 @@ def both_ways(edges: DataFrame, columns: str, *extra: str) -> DataFrame:
 
 def for_every_user(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
     """All users as ``user_id``, with the facts about their ``node``; nulls if there are none."""
-    users = snapshot["users"].selectExpr("id AS user_id")
+    users = shuffled_if_many(snapshot["users"]).selectExpr("id AS user_id")
     return users.join(facts.withColumnRenamed("node", "user_id"), "user_id", "left")
 
 

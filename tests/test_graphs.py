@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from guildbook.distributed import overlap, paths
+from guildbook.distributed import overlap, paths, workspace
 from guildbook.graph.communities import friend_communities
 from guildbook.graph.friendships import (
     approx_friend_reach,
@@ -91,6 +91,15 @@ def test_friend_distance(spark, request, data):
     assert bag(friend_distance(spark, source)) == expected
 
 
+def test_distance_broadcasts_no_table_of_many_rows(spark, export, monkeypatch, written_plans):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0, raising=False)
+    source = export(users=[*map(user, range(8))], friends=edges(pairwise(range(7))))
+    along_the_chain = [(n, n - 1, n - 1) for n in range(2, 7)]
+    expected = Counter([(0, 1, 1), (1, 0, None), *along_the_chain, (7, None, None)])
+    assert bag(friend_distance(spark, source)) == expected
+    assert "BroadcastExchange" not in "".join(written_plans)
+
+
 def test_taint_follows_long_chains_but_never_backwards(spark, hub_with_chains):
     traced = records(trace_unverified_funds(spark, hub_with_chains))
     assert bag(traced) == bag(ask_duckdb(hub_with_chains, plain_sql(trace_unverified_funds)))
