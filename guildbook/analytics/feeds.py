@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.distributed.ordered import top_k
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import materialize, task_rows
 from guildbook.functions.expressions import fan_out, named
 from guildbook.functions.rules import permits
 from guildbook.reports.selection import with_username
@@ -42,6 +42,9 @@ def home_feed(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     Only a server's own k newest can be among them, so the messages are cut to those before they
     meet the memberships. Of a reader's servers only the k with the newest messages can matter, and
     of their messages none that is older than the k-th newest of any one server.
+
+    A large server's readers are dealt over as many shards as they need, and the messages that they
+    meet there are sorted only once they have been spread by reader.
     """
     snapshot = Snapshot.open(spark, source)
     newest_first = "sent_at DESC, message_id DESC"
@@ -51,23 +54,30 @@ def home_feed(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
         .selectExpr("id AS message_id", "server_id", "user_id AS author_id", "sent_at")
         .join(snapshot["users"].selectExpr("id AS author_id"), "author_id", "left_semi")
     )
+    readers = snapshot["users_in_servers"].where(permits("Read"))
+    servers = (
+        readers.groupBy("server_id")
+        .agg(*named(shards=f"int(count(*) * {int(k)} DIV {task_rows(spark)}) + 1"))
+        .join(snapshot["servers"].selectExpr("id AS server_id"), "server_id")
+    )
     kth_newest = f"max(if(rank = {int(k)}, sent_at, NULL)) OVER (PARTITION BY server_id) AS kth"
     # Servers are joined only after the cut, which can then run before the shuffle on the server.
     recent = top_k(messages, ["server_id"], newest_first, k).selectExpr("*", kth_newest)
-    recent = recent.join(snapshot["servers"].selectExpr("id AS server_id"), "server_id")
+    recent = recent.join(servers, "server_id")
     recent = materialize(with_username(snapshot, recent, "author_id", "author"))
-    readable = (
-        snapshot["users_in_servers"]
-        .where(permits("Read"))
-        .join(recent.where("rank = 1"), "server_id")
-    )
+    readable = readers.join(recent.where("rank = 1"), "server_id")
     contributing = (
         top_k(readable, ["user_id"], newest_first, k, rank="server_rank")
         .selectExpr("*", "max(kth) OVER (PARTITION BY user_id) AS cutoff")
         .where("cutoff IS NULL OR sent_at >= cutoff")
-        .select("user_id", "server_id", "cutoff")
+        .selectExpr("user_id", "server_id", "pmod(xxhash64(user_id), shards) AS shard", "cutoff")
+    )
+    per_shard = recent.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
+    candidates = (
+        contributing.join(per_shard.hint("merge"), ["server_id", "shard"])
+        .where("cutoff IS NULL OR sent_at >= cutoff")
+        .repartition("user_id")
     )
-    candidates = contributing.join(recent, "server_id").where("cutoff IS NULL OR sent_at >= cutoff")
     return top_k(candidates, ["user_id"], newest_first, k, rank="position").select(
         "user_id", "position", "message_id", "server_id", "author", "sent_at"
     )

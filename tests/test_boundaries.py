@@ -50,6 +50,25 @@ def test_ties_in_the_feed_go_to_the_later_message_and_hidden_ones_take_no_place(
     assert feed == Counter([(8, 1, 3, "u1"), (8, 2, 2, "u2")])
 
 
+def test_a_large_servers_readers_are_spread_before_their_feeds_are_sorted(
+    spark, export, limit_task_rows, late_broadcasts, capsys
+):
+    limit_task_rows(10)
+    source = export(
+        users=[user(1)],
+        servers=[server(1)],
+        users_in_servers=[member(n, 1) for n in range(40)],
+        messages_in_servers=[message(n, 1, 1, n) for n in range(5)],
+    )
+    feed = home_feed(spark, source, k=2)
+    feed.explain()
+    after_join, join = capsys.readouterr().out.split("Join", 1)
+    assert "shard" in join.splitlines()[0]
+    assert after_join.rindex("Sort [") < after_join.index("Exchange")
+    expected = Counter((n, position, 5 - position) for n in range(40) for position in (1, 2))
+    assert bag(feed, "user_id", "position", "message_id") == expected
+
+
 def test_ties_among_top_posters_go_to_the_smaller_id(spark, export):
     posts = [message(n, author, 1) for n, author in enumerate([3, 3, 2, 1])]
     source = export(users=[*map(user, (1, 2, 3))], servers=[server(1)], messages_in_servers=posts)
