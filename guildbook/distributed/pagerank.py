@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from guildbook.distributed.workspace import materialize, measure, task_rows
-from guildbook.functions.expressions import fan_out, named
+from guildbook.functions.expressions import fan_out, named, with_columns
 
 ITERATIONS_PER_JOB = 6
 RESULTS_COMBINED = 6
@@ -26,17 +27,17 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     Stops when a job changes no score by more than the fraction ``tolerance`` of itself.
     """
-    nodes, links = _prepare(materialize(edges), damping)
+    nodes, links, hubs = _prepare(materialize(edges), damping)
     state, guess, kept = nodes, "1D", []
     products: dict[tuple[int, int], float] = {}
     last_error = float("inf")
     for job in range(MAX_JOBS):
         kept = [*kept[1 - RESULTS_COMBINED :], job]
         history = [f"{part}_{earlier}" for earlier in kept[:-1] for part in ("x", "error")]
-        state = state.selectExpr("node", "shards", *history, f"{guess} AS guess")
+        state = state.selectExpr("node", *history, f"{guess} AS guess")
         state, figures = measure(
-            _iterate(state, links).selectExpr(
-                "node", "shards", *history, f"x AS x_{job}", f"x - guess AS error_{job}"
+            _iterate(state, links, hubs).selectExpr(
+                "node", *history, f"x AS x_{job}", f"x - guess AS error_{job}"
             ),
             total=f"sum(x_{job})",
             change=f"max(abs(error_{job}) / greatest(x_{job}, 1D))",
@@ -56,43 +57,54 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _prepare(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and the links with the share that each carries.
+def _prepare(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The nodes, the links with the share that each carries, and the hubs if there are any.
 
-    A node's outgoing links are dealt over as many shards as they need, so that no join key is hot.
+    A hub has more outgoing links than suit one task. They are dealt over as many ``shards`` as they
+    need, so that no join key is hot.
     """
     ends = fan_out("node, sent", "source, weight", "target, NULL")
     shards = f"int(count(sent) DIV {task_rows(edges.sparkSession)}) + 1"
-    nodes = materialize(
-        edges.selectExpr(ends).groupBy("node").agg(*named(sent="sum(sent)", shards=shards))
+    nodes, found = measure(
+        edges.selectExpr(ends).groupBy("node").agg(*named(sent="sum(sent)", shards=shards)),
+        hubs="count_if(shards > 1)",
     )
-    links = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    return nodes, materialize(
-        links.selectExpr(
-            "node",
-            "pmod(hash(target), shards) AS shard",
-            "target",
-            f"{damping!r}D * weight / sent AS share",
-        )
+    links = edges.withColumnRenamed("source", "node").join(nodes.hint("shuffle_hash"), "node")
+    links = links.selectExpr(
+        "node",
+        "pmod(hash(target), shards) AS shard",
+        "target",
+        f"{damping!r}D * weight / sent AS share",
     )
+    hubs = materialize(nodes.where("shards > 1").drop("sent")) if found["hubs"] else None
+    return nodes, materialize(links), hubs
 
 
-def _iterate(state: DataFrame, links: DataFrame) -> DataFrame:
-    """The state with ``x``, the result of iterating from its ``guess``."""
-    own_units = state.selectExpr("node", "shards", "1D AS x")
-    sums = named(shards="max(shards)", x="sum(x)")
+def _iterate(state: DataFrame, links: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """The state with ``x``, the result of iterating from its ``guess``.
 
-    def inflow(scores: DataFrame) -> DataFrame:
-        return (
-            scores.selectExpr("node", "x", "explode(sequence(0, shards - 1)) AS shard")
-            .join(links, ["node", "shard"])
-            .selectExpr("target AS node", "0 AS shards", "share * x AS x")
+    The links are shuffled once for all iterations and never sorted. Without hubs, a score is summed
+    in the very task that passes it on, so an iteration is one shuffle. A node that receives nothing
+    has the score 1 and needs no row.
+    """
+    scores, keys = state.selectExpr("node", "guess AS x"), ["node"]
+    for _ in range(ITERATIONS_PER_JOB):
+        if hubs is not None:
+            scores, keys = _per_shard(scores, hubs), ["node", "shard"]
+        scores = (
+            links.join(scores.hint("shuffle_hash"), keys, "left")
+            .selectExpr("target AS node", "share * coalesce(x, 1D) AS inflow")
+            .groupBy("node")
+            .agg(*named(x="1D + sum(inflow)"))
         )
+    iterated = state.join(scores.hint("shuffle_hash"), "node", "left")
+    return with_columns(iterated, x="coalesce(x, 1D)")
 
-    scores = state.selectExpr("node", "shards", "guess AS x")
-    for _ in range(ITERATIONS_PER_JOB):
-        scores = own_units.union(inflow(scores)).groupBy("node").agg(*sums)
-    return state.join(scores.drop("shards"), "node")
+
+def _per_shard(scores: DataFrame, hubs: DataFrame) -> DataFrame:
+    return scores.join(F.broadcast(hubs), "node", "left").selectExpr(
+        "node", "x", "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
+    )
 
 
 def _cancelling_weights(products: np.ndarray) -> list[float]:

@@ -139,6 +139,14 @@ def test_influence_solves_the_pagerank_equations(spark, export, limit_task_rows)
     assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-6)
 
 
+def test_influence_neither_sorts_nor_broadcasts_its_links(spark, export, written_plans):
+    source = export(points_transactions=transfers([(1, 2, 1), (1, 3, 3), (2, 3, 5)]))
+    x = np.array([1, 1 + 0.85 / 4, 1 + 0.85 * (3 / 4 + 1 + 0.85 / 4)])
+    scores = column_by(points_influence(spark, source), "user_id", "score")
+    assert scores == pytest.approx(dict(enumerate(x / x.sum(), 1)), rel=1e-9)
+    assert not any("Sort" in plan or "Broadcast" in plan for plan in written_plans)
+
+
 @pytest.mark.parametrize(("jaccard", "max_hubs"), [(True, 1024), (False, 1024), (False, 2)])
 def test_best_matches_through_many_hubs(spark, monkeypatch, jaccard, max_hubs):
     """More hubs than one mask word holds, and items that must pass over the first candidates."""
