@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from guildbook.catalog import MAX_BALANCE_CENTS, TABLES
 from guildbook.distributed.ordered import top_k
-from guildbook.distributed.workspace import materialize
+from guildbook.distributed.workspace import materialize, shuffled_if_many
 from guildbook.functions.expressions import fan_out, named, one_of, union_all, with_columns
 from guildbook.functions.points import from_cents, gift_price, storable, to_cents
 from guildbook.operators.change import Change
@@ -71,7 +71,7 @@ def settle_calls(
     calls = calls.where(one_of("kind", kinds))
     screened = _screen(snapshot, calls)
     accounts = materialize(_accounts(snapshot, calls, screened))
-    calls = materialize(_as_moves(screened, accounts))
+    calls = materialize(_as_moves(screened, shuffled_if_many(accounts)))
     touches_account = "(payer IS NOT NULL OR payee IS NOT NULL)"
     settled = settle(calls.where(touches_account), debits_only=set(kinds) == {"gift"})
     judged = _judge(union_all([settled, calls.where(f"NOT {touches_account}")]))
@@ -109,7 +109,7 @@ def _balances_after(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     totals = legs.groupBy("user_id").agg(*named(**{name: f"sum({name})" for name in figures}))
     opened = _opened_rows(calls, "payee_received", "payee_n_received")
     rows = union_all([snapshot["points_balance"], opened]).join(
-        materialize(totals), "user_id", "left"
+        shuffled_if_many(materialize(totals)), "user_id", "left"
     )
     touched = rows.where("seq IS NOT NULL OR n_debits IS NOT NULL").fillna(0, figures)
     further = "payee_received IS NOT NULL"
@@ -133,8 +133,9 @@ def _opened_rows(calls: DataFrame, *extra: str) -> DataFrame:
 
 def _screen(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     """Price the calls and apply the guards that come before any look at a balance."""
-    rows = snapshot.lookup(calls, "users", {"user_id": "id"}, verified="verified")
-    rows = snapshot.lookup(rows, "users", {"other_id": "id"}, receiver="id")
+    rows, n_users = calls, snapshot["users"].count()
+    for party, wanted in (("user_id", {"verified": "verified"}), ("other_id", {"receiver": "id"})):
+        rows = snapshot.lookup(shuffled_if_many(rows, n_users), "users", {party: "id"}, **wanted)
     rows = with_columns(
         rows,
         points=f"if(kind = 'gift', {gift_price()}, {storable('amount')})",
@@ -171,7 +172,7 @@ def _accounts(snapshot: Snapshot, calls: DataFrame, screened: DataFrame) -> Data
                 second_row="max(if(rank = 2, seq, NULL))",
             )
         )
-        .join(parties, "user_id", "left_semi")
+        .join(parties.hint("merge"), "user_id", "left_semi")
     )
 
 

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import REQUEST_LOGS, STORED_TABLES
+from guildbook.distributed.workspace import shuffled_if_many
 from guildbook.functions.expressions import named, union_all
 from guildbook.sources.folders import Folder
 from guildbook.sources.schema_check import verify_schema
@@ -40,7 +41,8 @@ class TableFiles:
         rows = self.scan(spark, *self.parts)
         if not self.patches:
             return rows
-        unpatched = rows.join(self.scan(spark, *self.patches), list(self.key), "left_anti")
+        patches = shuffled_if_many(self.scan(spark, *self.patches))
+        unpatched = rows.join(patches, list(self.key), "left_anti")
         patched = self.newest([self.scan(spark, patch) for patch in self.patches])
         return unpatched.unionByName(patched).selectExpr(*rows.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.distributed.ordered import Slicing
-from guildbook.distributed.workspace import aggregate, materialize
+from guildbook.distributed.workspace import aggregate, materialize, shuffled_if_many
 from guildbook.functions.expressions import named, union_all
 from guildbook.functions.points import total
 from guildbook.operators.validation import refuse
@@ -53,6 +53,7 @@ def stream_settle_ledger(
     snapshot = Snapshot.open(spark, output)
     counts = {"n_debits": "sum(n_debits)", "n_credits": "sum(n_credits)"}
     activity = snapshot["balance_activity"].groupBy("id").agg(*named(**counts))
+    activity = shuffled_if_many(activity, snapshot["balance_activity"].count())
     balances = snapshot["points_balance"].select("id", "user_id", "balance")
     return balances.join(activity, "id", "left").fillna(0, list(counts))
 

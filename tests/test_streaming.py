@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from guildbook.distributed import workspace
 from guildbook.jobs import all_jobs
 from guildbook.plain_sql import plain_sql
 from guildbook.sources.folders import Folder
@@ -86,6 +87,18 @@ def test_the_ledger_resumes_within_a_batch(spark, odd_export, tmp_path, stop_in_
         assert bag(snapshot[log]) == bag(model.tables[log])
 
 
+def test_the_ledger_broadcasts_no_table_of_many_rows(spark, export, monkeypatch, written_plans):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0, raising=False)
+    source = export(
+        users=[user(1), user(2)],
+        points_balance=balances((1, 10), (2, 0)),
+        procedure_calls=in_order(request("transfer", user_id=1, other_id=2, amount=4)),
+    )
+    closing = workspace.materialize(ledger.stream_settle_ledger(spark, source))
+    assert bag(closing) == Counter([(1, 1, 6, 1, 0), (2, 2, 4, 0, 1)])
+    assert "BroadcastExchange" not in "".join(written_plans)
+
+
 def test_a_published_batch_is_not_counted_again(spark, export, tmp_path, stop_in_second_batch):
     source = export(messages_in_servers=[message(n, n % 2, 1, n) for n in range(9)])
     stop_in_second_batch(after_publishing=True)
