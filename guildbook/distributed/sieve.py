@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from guildbook.functions.expressions import named
 
 BITMAP_WORDS = 1 << 21
+# For jobs that hold several bitmaps at a time.
+SMALL_BITMAP_WORDS = 1 << 19
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str, n_words: int = BITMAP_WORDS) -> DataFrame:

@@ -44,4 +44,20 @@ class Change:
 
     def applied_to(self, snapshot: Snapshot) -> Snapshot:
         """The snapshot that the next operator should see. Nothing is written."""
-        return snapshot.with_tables({t: self.table_after(snapshot, t) for t in self.tables})
+        return _Changed(snapshot, self)
+
+
+class _Changed(Snapshot):
+    """A snapshot after a change. It sieves stored rows before they are joined to their updates."""
+
+    def __init__(self, before: Snapshot, change: Change):
+        changed = {table: change.table_after(before, table) for table in change.tables}
+        super().__init__(before.spark, before.files, {**before.frames, **changed})
+        self._before, self._change = before, change
+
+    def sieved(self, name: str, wanted: DataFrame) -> DataFrame:
+        rows = self._before.sieved(name, wanted)
+        if name not in self._change.tables:
+            return rows
+        rows = self._change.table_after(self.with_tables({name: rows}), name)
+        return self.with_tables({name: rows}).sieved(name, wanted)

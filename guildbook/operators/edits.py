@@ -46,9 +46,10 @@ def apply_updates(
     rows = materialize(with_outcome(rows, SKIPPED_REASONS))
     accepted = rows.where("reason IS NULL")
     outcomes = with_columns(rows, **{c: f"if(reason IS NULL, NULL, {c})" for c in editable})
+    stored = snapshot.sieved(table, accepted)
     return Change(
         outcomes.drop(*SECRET_COLUMNS),
-        updated={table: materialize(_merge(snapshot[table], accepted, earlier, editable))},
+        updated={table: materialize(_merge(stored, accepted, earlier, editable))},
         edits={table: accepted},
     )
 

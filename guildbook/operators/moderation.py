@@ -56,7 +56,8 @@ def soft_delete(snapshot: Snapshot, calls: DataFrame) -> Change:
     """
     checked = [field.name for field in _AUDIT_REFERENCES]
     change = insert_rows(snapshot, judge_deletions(snapshot, calls), "audit_logs", checked)
-    named_ids = change.inserted["audit_logs"].selectExpr("message_id AS id").distinct()
-    hidden = snapshot["messages_in_servers"].where("NOT is_deleted").join(named_ids, "id", "semi")
+    named_ids = change.inserted["audit_logs"].selectExpr("message_id AS id")
+    messages = snapshot.sieved("messages_in_servers", named_ids)
+    hidden = messages.where("NOT is_deleted").join(named_ids.distinct(), "id", "semi")
     flagged = materialize(with_columns(hidden, is_deleted="true"))
     return replace(change, updated={"messages_in_servers": flagged})

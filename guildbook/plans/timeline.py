@@ -29,7 +29,7 @@ class Timeline(Snapshot):
     ):
         final = final or stored
         super().__init__(final.spark, final.files, final.frames)
-        self._stored, self._changes = stored, changes
+        self._stored, self._changes, self._final = stored, changes, final
         self._created = {t: rows for change in changes for t, rows in change.inserted.items()}
         self._edits = {t: rows for change in changes for t, rows in change.edits.items()}
 
@@ -37,6 +37,9 @@ class Timeline(Snapshot):
         """Add a change. Each table may get new rows from one change, and edits from one."""
         return Timeline(self._stored, [*self._changes, change], change.applied_to(self))
 
+    def sieved(self, name: str, wanted: DataFrame) -> DataFrame:
+        return self._final.sieved(name, wanted)
+
     def lookup(
         self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str
     ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import REQUEST_LOGS
+from guildbook.distributed.sieve import SMALL_BITMAP_WORDS, sieve
 from guildbook.distributed.workspace import aggregate
 from guildbook.sources.folders import Folder
 from guildbook.sources.manifest import Manifest, TableFiles, export_files
@@ -83,6 +84,10 @@ class Snapshot:
                 return greatest
         return 0
 
+    def sieved(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``id`` is wanted, and some others, found without shuffling the table."""
+        return sieve(self[name], wanted, "bigint(id)", SMALL_BITMAP_WORDS)
+
     def lookup(
         self, rows: DataFrame, table: str, on: Mapping[str, str], /, **columns: str
     ) -> DataFrame:

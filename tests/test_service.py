@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from guildbook.catalog import STORED_TABLES
+from guildbook.plans import steps
 from guildbook.plans.ingestion import register_users
 from guildbook.plans.service import REPORTS, replay_requests_in_order, run_request_batch
 from guildbook.reports.directory import server_members, user_friends, user_servers
 from guildbook.sources.manifest import Manifest
 from guildbook.sources.snapshot import Snapshot
+from tests.support.plans import message_shuffles
 from tests.support.serial_service import STAGES, SerialService
-from tests.support.tables import bag, in_order, read_export, reasons, request, server, user
+from tests.support.tables import bag, in_order, message, read_export, reasons, request, server, user
 
 OUTCOME = ("seq", "kind", "outcome", "reason", "new_id")
 
@@ -136,6 +138,28 @@ def test_a_community_from_its_first_signup_to_its_reports(spark, export, tmp_pat
     assert set(bag(after["message_feed"], "message")) == {(f"m{n}",) for n in (1, 2, 3, 4, 6, 7, 8)}
 
 
+def test_edits_and_deletions_sieve_the_messages_they_fetch(
+    spark, export, late_broadcasts, written_plans
+):
+    logs = both_logs(
+        request("edit_message", message_id=1, message="new"),
+        request("delete", user_id=1, message_id=1, server_id=1),
+    )
+    source = export(
+        users=[user(1)],
+        servers=[server(1)],
+        users_in_servers=[{"user_id": 1, "server_id": 1, "role_id": 3}],
+        messages_in_servers=[message(n, 1, 1) for n in (1, 2)],
+        **logs,
+    )
+    state = Snapshot.open(spark, source)
+    for step in (steps.MESSAGE_EDITS, steps.DELETIONS):
+        state = step.apply(state, step.pending(state)).applied_to(state)
+    messages = bag(state["messages_in_servers"], "id", "message", "is_deleted")
+    assert messages == Counter([(1, "new", True), (2, "m2", False)])
+    assert message_shuffles(written_plans) == []
+
+
 def test_a_second_day_counts_only_its_own_requests(spark, export, tmp_path):
     run_request_batch(spark, export(row_writes=in_order(signup("a"), signup("b"))), str(tmp_path))
     next_day = export(row_writes=in_order(signup("a"), signup("c"), first=3))
