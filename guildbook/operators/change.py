@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from guildbook.catalog import TABLES
 from guildbook.sources.snapshot import Snapshot
-from guildbook.sources.tables import overlay
+from guildbook.sources.tables import clustered_overlay, overlay
 
 
 @dataclass(frozen=True)
@@ -61,3 +61,13 @@ class _Changed(Snapshot):
             return rows
         rows = self._change.table_after(self.with_tables({name: rows}), name)
         return self.with_tables({name: rows}).sieved(name, wanted)
+
+
+def rewritten(snapshot: Snapshot, table: str, changes: Sequence[Change]) -> DataFrame:
+    """The whole table after the changes, clustered. It is shuffled once, however many they are."""
+    rows = snapshot[table]
+    for change in changes:
+        if table in change.inserted:
+            rows = rows.unionByName(change.new_rows(table))
+    updates = [change.updated[table] for change in changes if table in change.updated]
+    return clustered_overlay([rows, *updates], table)

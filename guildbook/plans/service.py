@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from guildbook.catalog import REQUEST_LOGS, STORED_TABLES
 from guildbook.distributed.workspace import concurrently, temporary_steps
 from guildbook.functions.expressions import named, union_all
-from guildbook.operators.change import Change
+from guildbook.operators.change import Change, rewritten
 from guildbook.plans import steps
 from guildbook.plans.timeline import Timeline
 from guildbook.reports.messages import audit_report, message_feed
 from guildbook.reports.points import gifts_log, points_log, user_balances
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.sources.tables import clustered
 
 # A step consults only what earlier waves change, so the steps of one wave run side by side.
 WAVES = (
@@ -61,9 +60,9 @@ def _run(
     target = Output(spark, Snapshot.open(spark, source).with_requests(requests), output)
     has_history = any(step.outcomes in target.snapshot for wave in WAVES for step in wave)
     with temporary_steps(spark):
-        state = _apply_logs(target, in_order)
+        changes = _apply_logs(target, in_order)
         for table in STORED_TABLES:
-            target.replace(table, clustered(state[table], table))
+            target.replace(table, rewritten(target.snapshot, table, changes))
         written = target.flush()
     for report in REPORTS:
         target.replace(report.__name__, report(spark, written))
@@ -75,19 +74,21 @@ def _run(
     return outcomes.join(given, ["seq", "kind"], "left_semi")
 
 
-def _apply_logs(target: Output, in_order: bool) -> Snapshot:
-    """Queue every step's outcomes, and return the tables as the last step leaves them."""
+def _apply_logs(target: Output, in_order: bool) -> list[Change]:
+    """Queue every step's outcomes, and return the changes in the order in which they apply."""
 
     def apply(step: steps.Step, state: Snapshot) -> Change:
         return step.apply(state, step.pending(state))
 
     state = Timeline(target.snapshot) if in_order else target.snapshot
+    applied = []
     for wave in WAVES:
         changes = concurrently(target.spark, *((apply, step, state) for step in wave))
         for step, change in zip(wave, changes):
             target.append(step.outcomes, change.outcomes)
             state = state.after(change) if in_order else change.applied_to(state)
-    return state
+        applied += changes
+    return applied
 
 
 def _outcomes(snapshot: Snapshot, step: steps.Step) -> DataFrame:

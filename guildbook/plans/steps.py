@@ -12,7 +12,7 @@ from guildbook.catalog import TABLES
 from guildbook.distributed.workspace import temporary_steps
 from guildbook.functions.expressions import one_of
 from guildbook.operators import inserts, moderation, social
-from guildbook.operators.change import Change
+from guildbook.operators.change import Change, rewritten
 from guildbook.operators.edits import apply_updates
 from guildbook.operators.ledger.calls import (
     CALL_COLUMNS,
@@ -22,7 +22,6 @@ from guildbook.operators.ledger.calls import (
 )
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
-from guildbook.sources.tables import clustered
 
 # Tables that grow without bound. New rows are appended to them, never copied along with the old.
 LOG_TABLES = frozenset(
@@ -82,7 +81,7 @@ class Step:
         output.append(self.outcomes, change.outcomes)
         for table in change.tables:
             if rewrite and (table in change.updated or table not in LOG_TABLES):
-                output.replace(table, clustered(change.table_after(output.snapshot, table), table))
+                output.replace(table, rewritten(output.snapshot, table, [change]))
                 continue
             if table in change.updated:
                 output.upsert(table, change.updated[table], TABLES[table].key)

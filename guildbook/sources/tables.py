@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import GIFT_PRICES, ROLES, TABLES
-from guildbook.functions.expressions import literal
+from guildbook.functions.expressions import literal, union_all
 from guildbook.sources.schema_check import verify_schema
 
 
@@ -40,11 +40,34 @@ def clustered(frame: DataFrame, name: str, first: Sequence[str] = ()) -> DataFra
     Parquet statistics then let a lookup skip most files. The primary key comes last in the
     ordering, which spreads the rows of a hot server or sender over as many files as they need.
     """
-    table = TABLES[name]
-    order = list(dict.fromkeys([*first, *table.cluster_by, *table.key]))
+    order = _cluster_order(name, first)
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def clustered_overlay(layers: Sequence[DataFrame], name: str) -> DataFrame:
+    """Cluster a table given as layers, each of whose rows supersede those of the earlier ones.
+
+    No update changes a lookup key, so the versions of a row meet in the one shuffle that clusters
+    the table, and it needs no join.
+    """
+    if len(layers) == 1:
+        return clustered(layers[0], name)
+    order = _cluster_order(name)
+    age = f"rank() OVER (PARTITION BY {', '.join(order)} ORDER BY _layer DESC) AS _age"
+    return (
+        union_all(rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(layers))
+        .repartitionByRange(*order)
+        .selectExpr("*", age)
+        .where("_age = 1")
+        .select(*layers[0].columns)
+        .sortWithinPartitions(*order)
+    )
+
+
+def _cluster_order(name: str, first: Sequence[str] = ()) -> list[str]:
+    return list(dict.fromkeys([*first, *TABLES[name].cluster_by, *TABLES[name].key]))
+
+
 def write_table(frame: DataFrame, path: str, name: str) -> None:
     """Write one table into a new folder, clustered on its lookup keys."""
     clustered(frame.select(*TABLES[name].columns), name).write.parquet(path)

@@ -174,3 +174,14 @@ def test_a_rewritten_table_stays_clustered(spark, export, tmp_path):
     files = sorted((tmp_path / "users").rglob("*.parquet"))
     names = [name for file in files for name in pq.read_table(file)["username"].to_pylist()]
     assert names == ["a", "u1", "u2", "z"]
+
+
+def test_a_rewritten_table_is_shuffled_once(spark, export, late_broadcasts, written_plans):
+    source = export(
+        messages_in_servers=[message(1, 1, 2), message(2, 1, None), message(3, 1, 1)],
+        row_writes=in_order(*(request("edit_message", message_id=n, message="x") for n in (1, 2))),
+    )
+    files = steps.MESSAGE_EDITS.run(spark, source, None)["messages_in_servers"].inputFiles()
+    written = [row for file in sorted(files) for row in pq.read_table(file).to_pylist()]
+    assert [(row["id"], row["message"]) for row in written] == [(2, "x"), (3, "m3"), (1, "x")]
+    assert message_shuffles(p for p in written_plans if "rangepartitioning" in p) == ["range"]
