@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import STORED_TABLES, Field, Table
+from guildbook.distributed.sieve import SMALL_BITMAP_WORDS, sieve
 from guildbook.distributed.workspace import concurrently
 from guildbook.functions.expressions import named, one_of, union_all
 from guildbook.sources.output import Output
@@ -38,8 +39,7 @@ def diff_snapshots(
     target = Output(spark, None, output)
     changes = target.replace("changes", union_all(found), split_by="table_name").flush()["changes"]
     for name, table in STORED_TABLES.items():
-        rows = new[name].join(_keys(changes, table, "insert", "update"), [*table.key], "left_semi")
-        target.replace(f"{name}_upserts", rows.select(*table.columns))
+        target.replace(f"{name}_upserts", _upserts(new[name], changes, table))
         target.replace(f"{name}_deletes", _keys(changes, table, "delete"))
     target.publish()
     return changes.select("table_name", "key_1", "key_2", "change", "changed_columns")
@@ -94,6 +94,15 @@ def _comparable(field: Field) -> str:
     return f"if({short}, binary({field.name}), unhex(sha2({field.name}, 256)))"
 
 
+def _upserts(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The inserted and updated rows in full. Most unchanged texts are dropped before the join."""
+    keys = _keys(changes, table, "insert", "update")
+    if any(field.max_length for field in table.fields):
+        key = ", ".join(f"bigint({name})" for name in table.key)
+        rows = sieve(rows, keys, key, SMALL_BITMAP_WORDS)
+    return rows.join(keys, [*table.key], "left_semi").select(*table.columns)
+
+
 def _keys(changes: DataFrame, table: Table, *kinds: str) -> DataFrame:
     """The keys of a table's changes of some kinds, under the names of its key columns."""
     rows = changes.where(f"table_name = '{table.name}' AND {one_of('change', kinds)}")

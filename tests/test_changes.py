@@ -3,6 +3,7 @@ from guildbook.cli import main
 from guildbook.plans.changes import apply_changes, diff_snapshots
 from guildbook.sources.snapshot import Snapshot
 from tests.support.odd_rows import odd_tables
+from tests.support.plans import message_shuffles
 from tests.support.tables import bag, edges, member, message, read_export, user
 
 
@@ -53,3 +54,11 @@ def test_the_changes_turn_the_old_snapshot_into_the_new(spark, odd_export, expor
         assert bag(copy[name], *columns) == bag(expected[name], *columns)
     assert read_export(odd_export) == before
     assert diff_snapshots(spark, copy, new).collect() == []
+
+
+def test_unchanged_texts_are_not_shuffled(spark, export, tmp_path, late_broadcasts, written_plans):
+    old, new = (export(messages_in_servers=[message(n, 1, 7) for n in range(k)]) for k in (3, 4))
+    diff_snapshots(spark, old, new, str(tmp_path))
+    upserts = Snapshot.open(spark, str(tmp_path))["messages_in_servers_upserts"]
+    assert bag(upserts, "id", "message") == {(3, "m3"): 1}
+    assert message_shuffles(written_plans) == []
