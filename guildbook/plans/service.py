@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.catalog import REQUEST_LOGS, STORED_TABLES
-from guildbook.distributed.workspace import concurrently, temporary_steps
+from guildbook.distributed.workspace import concurrently, materialize, temporary_steps
 from guildbook.functions.expressions import named, union_all
 from guildbook.operators.change import Change, rewritten
 from guildbook.plans import steps
@@ -16,14 +18,24 @@ from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
 
 # A step consults only what earlier waves change, so the steps of one wave run side by side.
-WAVES = (
+_EARLY_WAVES = (
     (steps.SIGNUPS, steps.NEW_SERVERS),
     (steps.USER_EDITS, steps.SERVER_EDITS, steps.POSTS),
+)
+# These change no user or server, and consult only the server messages that their requests name.
+_LATE_WAVES = (
     (steps.JOINS, steps.MESSAGE_EDITS, steps.DIRECT_MESSAGES),
     (steps.DELETIONS, steps.FRIENDSHIPS, steps.LEDGER),
 )
+WAVES = _EARLY_WAVES + _LATE_WAVES
 REPORTS = (message_feed, user_balances, points_log, gifts_log, audit_report)
 
+_WRITTEN_EARLY = ("users", "servers")
+_MESSAGES = "messages_in_servers"
+_MESSAGE_ID_COLUMNS = {steps.MESSAGE_EDITS: "id", steps.DELETIONS: "message_id"}
+
+_Requests = Mapping[steps.Step, DataFrame]
+
 
 def run_request_batch(
     spark: SparkSession, source: Source, output: str | None = None, requests: Source | None = None
@@ -59,10 +71,11 @@ def _run(
     """Nothing is visible until it is all published, so a stopped run can simply start again."""
     target = Output(spark, Snapshot.open(spark, source).with_requests(requests), output)
     has_history = any(step.outcomes in target.snapshot for wave in WAVES for step in wave)
+    # Steps that open a log side by side would each check its files.
+    pending = {step: step.pending(target.snapshot) for wave in WAVES for step in wave}
+    apply = _apply_in_order if in_order else _apply_by_kind
     with temporary_steps(spark):
-        changes = _apply_logs(target, in_order)
-        for table in STORED_TABLES:
-            target.replace(table, rewritten(target.snapshot, table, changes))
+        apply(target, pending)
         written = target.flush()
     for report in REPORTS:
         target.replace(report.__name__, report(spark, written))
@@ -74,21 +87,56 @@ def _run(
     return outcomes.join(given, ["seq", "kind"], "left_semi")
 
 
-def _apply_logs(target: Output, in_order: bool) -> list[Change]:
-    """Queue every step's outcomes, and return the changes in the order in which they apply."""
+def _apply_in_order(target: Output, pending: _Requests) -> None:
+    """Queue all outcomes and tables, each request having seen only those of a lower seq."""
+    _, changes = _apply_logs(target, Timeline(target.snapshot), WAVES, pending)
+    for table in STORED_TABLES:
+        target.replace(table, rewritten(target.snapshot, table, changes))
+
+
+def _apply_by_kind(target: Output, pending: _Requests) -> None:
+    """Write or queue all outcomes and tables, each kind having seen all the kinds before it.
+
+    Users and servers are written as soon as they are final, so that the many later lookups do not
+    each merge the edits again. Edits and deletions share one fetch of their messages.
+    """
+    kept = concurrently(target.spark, *((materialize, pending[s]) for s in _MESSAGE_ID_COLUMNS))
+    pending = {**pending, **dict(zip(_MESSAGE_ID_COLUMNS, kept))}
+
+    state, early = _apply_logs(target, target.snapshot, _EARLY_WAVES, pending)
+    for table in _WRITTEN_EARLY:
+        target.replace(table, rewritten(target.snapshot, table, early))
+    written, messages = concurrently(
+        target.spark, (target.flush,), (_named_messages, state, pending)
+    )
+    state = state.with_tables({_MESSAGES: messages, **{t: written[t] for t in _WRITTEN_EARLY}})
+
+    _, late = _apply_logs(target, state, _LATE_WAVES, pending)
+    for table in STORED_TABLES:
+        if table not in _WRITTEN_EARLY:
+            target.replace(table, rewritten(target.snapshot, table, early + late))
+
+
+def _named_messages(state: Snapshot, pending: _Requests) -> DataFrame:
+    """The stored or newly posted messages that some edit or deletion names."""
+    ids = union_all(
+        pending[step].selectExpr(f"{column} AS id") for step, column in _MESSAGE_ID_COLUMNS.items()
+    )
+    return materialize(state.sieved(_MESSAGES, ids).join(ids.distinct(), "id", "left_semi"))
 
-    def apply(step: steps.Step, state: Snapshot) -> Change:
-        return step.apply(state, step.pending(state))
 
-    state = Timeline(target.snapshot) if in_order else target.snapshot
+def _apply_logs(
+    target: Output, state: Snapshot, waves: Sequence[Sequence[steps.Step]], pending: _Requests
+) -> tuple[Snapshot, list[Change]]:
+    """Queue the waves' outcomes. Returns the state after them, and their changes in order."""
     applied = []
-    for wave in WAVES:
-        changes = concurrently(target.spark, *((apply, step, state) for step in wave))
+    for wave in waves:
+        changes = concurrently(target.spark, *((step.apply, state, pending[step]) for step in wave))
         for step, change in zip(wave, changes):
             target.append(step.outcomes, change.outcomes)
-            state = state.after(change) if in_order else change.applied_to(state)
+            state = state.after(change) if isinstance(state, Timeline) else change.applied_to(state)
         applied += changes
-    return applied
+    return state, applied
 
 
 def _outcomes(snapshot: Snapshot, step: steps.Step) -> DataFrame:

@@ -80,3 +80,16 @@ def written_plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return plans
+
+
+@pytest.fixture
+def written_inputs(monkeypatch):
+    """The name of each file, once for every frame that reads it and is written as Parquet."""
+    names, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        names.extend([os.path.basename(file) for file in writer._df.inputFiles()])
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return names

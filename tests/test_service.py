@@ -160,6 +160,68 @@ def test_edits_and_deletions_sieve_the_messages_they_fetch(
     assert message_shuffles(written_plans) == []
 
 
+def test_a_batch_fetches_messages_once_and_merges_profile_edits_once(
+    spark, export, tmp_path, written_inputs
+):
+    logs = both_logs(
+        request("edit_user", user_id=1, verified=True),
+        request("post", user_id=1, server_id=1, message="m3"),
+        *(request("edit_message", message_id=n, message="new") for n in (1, 3)),
+        request("delete", user_id=1, message_id=3, server_id=1),
+        request("open", user_id=1, amount=5),
+    )
+    source = export(
+        users=[user(1, verified=False)],
+        servers=[server(1)],
+        messages_in_servers=[message(n, 1, 1) for n in (1, 2)],
+        **logs,
+    )
+    run_request_batch(spark, source, str(tmp_path))
+    after = Snapshot.open(spark, str(tmp_path))
+    assert bag(after["messages_in_servers"], "id", "message", "is_deleted") == Counter(
+        [(1, "new", False), (2, "m2", False), (3, "new", True)]
+    )
+    assert bag(after["user_balances"]) == Counter([("u1", 5)])
+    # One fetch, and the rewrite.
+    assert written_inputs.count("messages_in_servers.parquet") == 2
+    # New names, posts, checking and merging the edits, and the rewrite.
+    assert written_inputs.count("users.parquet") == written_inputs.count("servers.parquet") == 5
+
+
+def test_a_batch_copes_with_null_unknown_and_repeated_ids(spark, export, tmp_path):
+    # The messages and the broken rows are made up for the test.
+    logs = both_logs(
+        request("edit_user", user_id=2, bio="new"),
+        request("dm", user_id=1, receiver_id=2, message="hello"),
+        *(request("edit_message", message_id=n, attachment="a.png") for n in (1, 1, None, 99)),
+        *(request("delete", user_id=1, message_id=n, server_id=1) for n in (2, None, 99)),
+    )
+    source = export(
+        users=[user(1), user(2), user(2), user(None)],
+        servers=[server(1)],
+        messages_in_servers=[
+            *(message(1, 1, 1), message(1, 1, 2, message=None)),
+            *(message(2, None, None), message(3, 1, 1), message(3, 1, 1), message(None, 1, 1)),
+        ],
+        **logs,
+    )
+    summary = run_request_batch(spark, source, str(tmp_path))
+    assert set(bag(summary, "kind", "outcome", "n_requests")) == {
+        *(("edit_user", "accepted", 2), ("dm", "accepted", 2)),
+        *(("edit_message", "accepted", 4), ("edit_message", "skipped", 2)),
+        *(("delete", "accepted", 2), ("delete", "rejected", 1)),
+    }
+    after = Snapshot.open(spark, str(tmp_path))
+    assert bag(after["users"], "id", "bio") == {(1, None): 1, (2, "new"): 2, (None, None): 1}
+    assert bag(after["messages_in_servers"], "id", "message", "attachment", "is_deleted") == {
+        (1, "m1", "a.png", False): 1,
+        (1, None, "a.png", False): 1,
+        (2, "m2", None, True): 1,
+        (3, "m3", None, False): 2,
+        (None, "mNone", None, False): 1,
+    }
+
+
 def test_a_second_day_counts_only_its_own_requests(spark, export, tmp_path):
     run_request_batch(spark, export(row_writes=in_order(signup("a"), signup("b"))), str(tmp_path))
     next_day = export(row_writes=in_order(signup("a"), signup("c"), first=3))
