stream_server_activity: total each batch once and patch only stored hours

Symptom: Shuffle grew faster than the messages. Every hour after the first batch was written as a patch, so reading the summary shuffled all of it once the patches outgrew a broadcast, and each batch was aggregated up to four times.
Evidence: From 150,000 to 1.5 million messages shuffle rose from 3.6 to 39.0 MB, a power of 1.05, and the last read of the summary alone from 0.6 to 9.9 MB. CPU rose from 2.7 to 15.7 s, a power of 0.78.
Fix: A batch is totalled once by poster and then by hour, noting what is stored already. New hours are appended and only changed ones become patches. The counts are unchanged.
Effect: at 1 GB of input CPU 344 -> 335 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.78 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 936 -> 678 s, shuffle 2.58 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 440 -> 237 MB; with hot keys, at 1 GB of input CPU 412 -> 302 s, shuffle 0.51 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.82 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 134 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.analytics.activity import number_sessions
-from guildbook.distributed.workspace import measure
+from guildbook.distributed.workspace import materialize, measure
 from guildbook.functions.expressions import named, union_all, with_columns
 from guildbook.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_number, utc_hour
 from guildbook.plans.steps import DELETIONS
@@ -24,23 +24,44 @@ _POSTS = Feed("messages_in_servers", "id", ("user_id", "server_id", "sent_at"))
 
 
 def count_server_hours(messages: DataFrame, source: Source | None, output: str) -> DataStreamWriter:
-    """Keep ``server_hours`` current: messages, posters and attachments per server and hour."""
+    """Keep ``server_hours`` current: messages, posters and attachments per server and hour.
+
+    New hours are appended, and only those already stored are written as patches. So a reader has
+    to merge the hours that later messages changed, not the whole table.
+    """
     hour = ["server_id", "hour_start"]
+    poster = [*hour, "user_id"]
     counts = ("n_messages", "n_posters", "n_attachments")
+    sums = {count: f"sum({count})" for count in counts}
+
+    def count_by_poster(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+        """``n_posters`` is 1 for a user who is not yet known to have posted in that hour."""
+        totals = rows.groupBy(*poster).agg(
+            *named(n_messages="sum(n_messages)", n_attachments="sum(n_attachments)")
+        )
+        is_new = "user_id IS NOT NULL"
+        if known is not None:
+            totals = totals.join(with_columns(known, known="true"), poster, "left")
+            is_new += " AND known IS NULL"
+        return materialize(with_columns(totals, n_posters=f"int({is_new})").drop("known"))
 
     def handle(target: Output, batch: Batch) -> None:
-        posters = batch.rows.where("user_id IS NOT NULL").select(*hour, "user_id").distinct()
-        parts = [batch.rows]
         if "server_hours" in target.snapshot:
             touched = between("hour_start", batch.first, batch.last)
             known = target.snapshot["server_hour_posters"].where(touched)
-            posters = posters.join(known, [*hour, "user_id"], "left_anti")
-            so_far = target.snapshot["server_hours"].where(touched)
-            parts.append(so_far.join(batch.rows.select(*hour).distinct(), hour, "left_semi"))
-        parts.append(posters.selectExpr(*hour, "1 AS n_posters"))
-        sums = named(**{count: f"nvl(sum({count}), 0)" for count in counts})
-        target.upsert("server_hours", union_all(parts).groupBy(*hour).agg(*sums), hour)
-        target.append("server_hour_posters", posters)
+            so_far = with_columns(target.snapshot["server_hours"].where(touched), stored="true")
+            posters = count_by_poster(batch.rows, known)
+            totals = named(**sums, is_new="count(stored) = 0", in_batch="count(stored) < count(*)")
+            hours = materialize(
+                union_all([posters, so_far]).groupBy(*hour).agg(*totals).where("in_batch")
+            )
+            target.upsert("server_hours", hours.where("NOT is_new").select(*hour, *counts), hour)
+            new_hours = hours.where("is_new").select(*hour, *counts)
+        else:
+            posters = count_by_poster(batch.rows, None)
+            new_hours = posters.groupBy(*hour).agg(*named(**sums))
+        target.append("server_hours", new_hours)
+        target.append("server_hour_posters", posters.where("n_posters = 1").select(*poster))
 
     rows = messages.where("server_id IS NOT NULL AND sent_at IS NOT NULL").selectExpr(
         "server_id",

@@ -108,6 +108,34 @@ def test_a_published_batch_is_not_counted_again(spark, export, tmp_path, stop_in
     assert bag(hours) == Counter([(1, at(0), 9, 2, 0)])
 
 
+def test_only_stored_hours_that_change_become_patches(spark, feed):
+    first = [message(n, 1, 1, 3600 * n) for n in range(3)]
+    second = [message(3, 2, 1, 5), message(4, 1, 1, 3600 * 4), message(5, 1, 2, 3600)]
+    after = feed(activity.count_server_hours, "messages_in_servers", None, first, second)
+    files = after.files["server_hours"]
+    assert bag(files.scan(spark, *files.patches)) == Counter([(1, at(0), 2, 2, 0)])
+    assert after["server_hours"].count() == 5
+
+
+def test_hours_stay_exact_with_nulls_repeats_and_empty_batches(feed, export, monkeypatch):
+    monkeypatch.setattr("guildbook.sources.output.WRITES_PER_MERGE", 2)
+    # The broken rows are made up for the test.
+    batches = (
+        [message(1, 1, None), message(2, 1, 1, sent_at=None)],
+        [message(3, 1, 1), message(3, 1, 1), message(4, None, 1, 3600, attachment="")],
+        [message(3, 1, 1), message(None, 2, 1, message=None), message(5, None, 2, 7200)],
+        [],
+        [message(6, None, 1, 3601), message(7, 2, 1, 1), message(8, 2, 2, 7201, attachment="a")],
+    )
+    after = feed(activity.count_server_hours, "messages_in_servers", None, *batches)
+    source = export(messages_in_servers=[row for batch in batches for row in batch])
+    expected = ask_duckdb(source, plain_sql(activity.stream_server_activity))
+    assert bag(after["server_hours"]) == bag(expected)
+    assert bag(after["server_hour_posters"]) == Counter(
+        [(1, at(0), 1), (1, at(0), 2), (2, at(7200), 2)]
+    )
+
+
 def test_a_finished_backfill_adds_nothing_when_run_again(spark, export, tmp_path):
     source = export(row_writes=in_order(*[request("join", username="u1", server_name="s1")] * 4))
     for _ in range(2):
