@@ -2,7 +2,7 @@
 
 A folder of changes holds two tables for each stored table: ``<table>_upserts`` with the inserted
 and updated rows in full, and ``<table>_deletes`` with the keys of the deleted rows. The table
-``changes`` lists them all.
+``changes`` lists them all, in one subfolder per table and kind of change.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from guildbook.catalog import STORED_TABLES, Field, Table
 from guildbook.distributed.sieve import SMALL_BITMAP_WORDS, sieve
 from guildbook.distributed.workspace import concurrently
 from guildbook.functions.expressions import named, one_of, union_all
+from guildbook.sources.manifest import TableFiles
 from guildbook.sources.output import Output
 from guildbook.sources.snapshot import Snapshot, Source
 from guildbook.sources.tables import clustered
@@ -20,6 +21,9 @@ from guildbook.sources.tables import clustered
 # Added by the export; the database does not hold it.
 _NOT_COMPARED = ("opened_with",)
 _DIGEST_BYTES = 32
+_CHANGES_DDL = (
+    "key_1 bigint, key_2 bigint, changed_columns array<string>, table_name string, change string"
+)
 
 
 def diff_snapshots(
@@ -32,14 +36,22 @@ def diff_snapshots(
     alphabetical order. Text is compared byte for byte and null equals only null. ``opened_with``
     is not compared. Neither snapshot is touched.
 
-    Long texts meet as SHA-256 digests, so the comparison shuffles only narrow rows.
+    Long texts meet as SHA-256 digests, so the comparison shuffles only narrow rows. A table
+    without free text is read a second time only if some of its rows were updated.
     """
     old, new = Snapshot.open(spark, source), Snapshot.open(spark, newer)
-    found = concurrently(spark, *((_compare, table, old, new) for table in STORED_TABLES.values()))
     target = Output(spark, None, output)
-    changes = target.replace("changes", union_all(found), split_by="table_name").flush()["changes"]
-    for name, table in STORED_TABLES.items():
-        target.replace(f"{name}_upserts", _upserts(new[name], changes, table))
+    folder = target.folder / target.new_entry("changes")
+
+    def write_changes(table: Table) -> DataFrame:
+        found, path = _compare(table, old, new), f"{folder}/table_name={table.name}"
+        found.write.parquet(path, partitionBy="change")
+        return spark.read.schema(found.schema).parquet(path)
+
+    written = concurrently(spark, *((write_changes, table) for table in STORED_TABLES.values()))
+    changes = target.link("changes", TableFiles(_CHANGES_DDL, [folder])).flush()["changes"]
+    for (name, table), found in zip(STORED_TABLES.items(), written):
+        target.replace(f"{name}_upserts", _upserts(new[name], changes, found, table))
         target.replace(f"{name}_deletes", _keys(changes, table, "delete"))
     target.publish()
     return changes.select("table_name", "key_1", "key_2", "change", "changed_columns")
@@ -67,11 +79,16 @@ def apply_changes(
 
 
 def _compare(table: Table, old: Snapshot, new: Snapshot) -> DataFrame:
-    columns = sorted({*table.columns} - {*table.key, *_NOT_COMPARED})
+    """A table's changes. Where it has no free text, an insert keeps its values in ``inserted``."""
+    columns = sorted({*table.columns} - {*table.key})
     values = f"struct({', '.join(f'{_comparable(table[name])} AS {name}' for name in columns)})"
     before = old[table.name].select(*table.key, *named(old=values))
     after = new[table.name].select(*table.key, *named(new=values))
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in columns)
+    differing = ", ".join(
+        f"if(old.{name} <=> new.{name}, NULL, '{name}')"
+        for name in columns
+        if name not in _NOT_COMPARED
+    )
     key_1, key_2, *_ = *table.key, "bigint(NULL)"
     compared = before.join(after, [*table.key], "full").select(
         *named(
@@ -80,30 +97,48 @@ def _compare(table: Table, old: Snapshot, new: Snapshot) -> DataFrame:
             change="nvl2(old, nvl2(new, 'update', 'delete'), 'insert')",
             changed_columns=f"""if(old IS NULL OR new IS NULL,
                 array(), array_compact(array({differing})))""",
-            table_name=f"'{table.name}'",
+            inserted="if(old IS NULL, new, NULL)",
         )
     )
-    return compared.where("change <> 'update' OR size(changed_columns) > 0")
+    found = compared.where("change <> 'update' OR size(changed_columns) > 0")
+    return found.drop("inserted") if _has_free_text(table) else found
+
+
+def _has_free_text(table: Table) -> bool:
+    return any(field.max_length for field in table.fields)
 
 
 def _comparable(field: Field) -> str:
-    """The value, or the digest of a text that is no shorter than one."""
-    if field.type != "string":
+    """The value, or the digest of a free text that is no shorter than one."""
+    if not field.max_length:
         return field.name
     short = f"octet_length({field.name}) < {_DIGEST_BYTES}"
     return f"if({short}, binary({field.name}), unhex(sha2({field.name}, 256)))"
 
 
-def _upserts(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The inserted and updated rows in full. Most unchanged texts are dropped before the join."""
-    keys = _keys(changes, table, "insert", "update")
-    if any(field.max_length for field in table.fields):
+def _upserts(rows: DataFrame, changes: DataFrame, found: DataFrame, table: Table) -> DataFrame:
+    """The inserted and updated rows in full, fetched from ``rows`` unless ``found`` holds them.
+
+    Most unchanged texts are dropped before the join. Updated rows are always fetched, since under
+    a repeated key the comparison has pairs of rows, not each new row once.
+    """
+    if _has_free_text(table):
+        keys = _keys(changes, table, "insert", "update")
         key = ", ".join(f"bigint({name})" for name in table.key)
         rows = sieve(rows, keys, key, SMALL_BITMAP_WORDS)
-    return rows.join(keys, [*table.key], "left_semi").select(*table.columns)
+        return rows.join(keys, [*table.key], "left_semi").select(*table.columns)
+    inserts = found.where("change = 'insert'").selectExpr(*_key_columns(table), "inserted.*")
+    upserts, updated = inserts.dropna(subset=table.key), _keys(changes, table, "update")
+    if not updated.isEmpty():
+        upserts = upserts.unionByName(rows.join(updated, [*table.key], "left_semi"))
+    return upserts.select(*table.columns)
 
 
 def _keys(changes: DataFrame, table: Table, *kinds: str) -> DataFrame:
     """The keys of a table's changes of some kinds, under the names of its key columns."""
     rows = changes.where(f"table_name = '{table.name}' AND {one_of('change', kinds)}")
-    return rows.selectExpr(*(f"key_{n} AS {name}" for n, name in enumerate(table.key, 1)))
+    return rows.selectExpr(*_key_columns(table))
+
+
+def _key_columns(table: Table) -> list[str]:
+    return [f"key_{n} AS {name}" for n, name in enumerate(table.key, 1)]

@@ -62,3 +62,53 @@ def test_unchanged_texts_are_not_shuffled(spark, export, tmp_path, late_broadcas
     upserts = Snapshot.open(spark, str(tmp_path))["messages_in_servers_upserts"]
     assert bag(upserts, "id", "message") == {(3, "m3"): 1}
     assert message_shuffles(written_plans) == []
+
+
+def test_narrow_tables_without_updates_are_read_once(spark, export, tmp_path, written_inputs):
+    # The overlong gift type is made up for the test.
+    gift = {"id": 1, "sender_id": 1, "receiver_id": None, "gift_type": "é" * 40}
+    accounts = [{"id": n, "user_id": n, "balance": 5, "opened_with": 9} for n in (1, 2)]
+    old = export(friends=edges([(1, 2), (3, 4)]), points_balance=[{**accounts[0], "balance": 9}])
+    new = export(
+        friends=edges([(1, 2), (2, 1)]), points_balance=accounts, gifts_transactions=[gift]
+    )
+    diff_snapshots(spark, old, new, str(tmp_path))
+    written = Snapshot.open(spark, str(tmp_path))
+    assert bag(written["friends_upserts"]) == {(2, 2, 1): 1}
+    assert bag(written["friends_deletes"]) == {(3, 4): 1}
+    assert bag(written["points_balance_upserts"]) == bag(accounts)
+    assert bag(written["gifts_transactions_upserts"]) == bag([gift])
+    for name in ("friends", "gifts_transactions"):
+        assert written_inputs.count(f"{name}.parquet") == 2, "once in each snapshot"
+
+
+def test_null_and_repeated_keys_give_each_new_row_at_most_once(spark, export, tmp_path):
+    # The broken rows are made up for the test.
+    old = export(
+        audit_logs=[{"id": 1, "server_id": 1}],
+        points_balance=[{"id": 1, "balance": 1}] * 2,
+        users_in_servers=[member(None, 7)],
+        friends=edges([(1, 2)]) * 2,
+    )
+    new = export(
+        audit_logs=[{"id": 1, "server_id": n} for n in (1, 2)],
+        points_balance=[{"id": 1, "balance": 2}],
+        users_in_servers=[member(None, 7), member(1, 7)],
+        friends=edges([(1, 2)]) * 2,
+        gifts_transactions=[{"id": 1}] * 2,
+    )
+    assert bag(diff_snapshots(spark, old, new, str(tmp_path)), "table_name", "key_1", "change") == {
+        ("audit_logs", 1, "update"): 1,
+        ("points_balance", 1, "update"): 2,
+        ("users_in_servers", None, "delete"): 1,
+        ("users_in_servers", None, "insert"): 1,
+        ("users_in_servers", 1, "insert"): 1,
+        ("gifts_transactions", 1, "insert"): 2,
+    }
+    written = Snapshot.open(spark, str(tmp_path))
+    assert bag(written["audit_logs_upserts"], "id", "server_id") == {(1, 1): 1, (1, 2): 1}
+    assert bag(written["points_balance_upserts"], "id", "balance") == {(1, 2): 1}
+    assert bag(written["users_in_servers_upserts"]) == {(1, 7, 2): 1}
+    assert bag(written["users_in_servers_deletes"]) == {(None, 7): 1}
+    assert bag(written["gifts_transactions_upserts"], "id", "gift_type") == {(1, None): 2}
+    assert not bag(written["friends_upserts"]) and not bag(written["points_transactions_upserts"])
